@@ -51,9 +51,14 @@ def ball_rows(tracking: DataFrame) -> DataFrame:
     return tracking.where(F.col("display_name") == BALL_NAME)
 
 
-def trajectory_window(extra_order=("time", "speed", "direction")):
-    """Rows of one trajectory ordered by frame, with tie-breaks so repeated frames are ordered."""
-    return Window.partitionBy(*TRAJECTORY).orderBy("frame_id", *extra_order)
+def trajectory_window():
+    """Rows of one trajectory ordered by frame, then time, speed and heading.
+
+    Copies of a row that differ only in the event tag put the tagged copy
+    first, so the tagged row keeps its acceleration and the copy gets 0.
+    """
+    return Window.partitionBy(*TRAJECTORY).orderBy(
+        "frame_id", "time", "speed", "direction", F.col("event").asc_nulls_last())
 
 
 def with_kinematics(rows: DataFrame, corrected: bool = False,
