@@ -76,3 +76,14 @@ def is_local(path: str) -> bool:
 def ensure_local_dir(path: str) -> None:
     if is_local(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+
+    Iterative jobs (Newton steps, boosting rounds) call this on their input and
+    every few rounds, so each step reads stored rows instead of replanning the
+    whole chain, and a lost executor recomputes from the checkpoint.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
