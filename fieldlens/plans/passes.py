@@ -97,7 +97,7 @@ def tracking_frame_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- pass view parts
 
-def _pass_rows(spark, base_dir, corrected=False) -> DataFrame:
+def pass_rows(spark, base_dir, corrected=False) -> DataFrame:
     return V.pass_view(_tables(spark, base_dir), corrected=corrected, dedupe_games=True)
 
 
@@ -110,7 +110,7 @@ STAGE_POSITION_COLUMNS = (
 
 def pass_player_stages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Players kept by the pass view with stage and ball positions, side and play direction."""
-    return _pass_rows(spark, base_dir).select(
+    return pass_rows(spark, base_dir).select(
         "gameplay_id", "game_id", "play_id", "nfl_id", "position", "player_side",
         *STAGE_POSITION_COLUMNS, "play_direction_multiplier")
 
@@ -140,10 +140,12 @@ def player_side_and_group(spark: SparkSession, base_dir: str) -> DataFrame:
                      C.position_group("position").alias("position_group"))
 
 
+BALL_DISTANCE_COLUMNS = ("snap_ball_distance", "pass_ball_distance", "arrived_ball_distance",
+                         "throw_distance", "time_to_pass", "time_to_arrival", "pass_air_time")
+
+
 def player_ball_distances(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _pass_rows(spark, base_dir).select(
-        *PLAYER_KEY, "snap_ball_distance", "pass_ball_distance", "arrived_ball_distance",
-        "throw_distance", "time_to_pass", "time_to_arrival", "pass_air_time")
+    return pass_rows(spark, base_dir).select(*PLAYER_KEY, *BALL_DISTANCE_COLUMNS)
 
 
 TARGET_COLUMNS = (*PLAYER_KEY, "player_side", "arrived_ball_distance", "min_arrived_ball_distance",
@@ -152,18 +154,18 @@ TARGET_COLUMNS = (*PLAYER_KEY, "player_side", "arrived_ball_distance", "min_arri
 
 def targeted_players(spark: SparkSession, base_dir: str) -> DataFrame:
     """The nearest offensive and defensive players to the ball at arrival; ties all flagged."""
-    return _pass_rows(spark, base_dir).select(*TARGET_COLUMNS)
+    return pass_rows(spark, base_dir).select(*TARGET_COLUMNS)
 
 
 def targeted_players_tiebroken(spark: SparkSession, base_dir: str) -> DataFrame:
     """As targeted_players, but only the smallest player id among tied nearest players is flagged."""
-    rows = _pass_rows(spark, base_dir).drop("targeted_receiver_flag", "targeted_defender_flag")
+    rows = pass_rows(spark, base_dir).drop("targeted_receiver_flag", "targeted_defender_flag")
     return S.with_target_flags(rows, tie_break=True).select(*TARGET_COLUMNS)
 
 
 def closest_defender_distances(spark: SparkSession, base_dir: str) -> DataFrame:
     defense = F.col("player_side") == "defense"
-    return _pass_rows(spark, base_dir).groupBy(*PLAY).agg(
+    return pass_rows(spark, base_dir).groupBy(*PLAY).agg(
         F.min(F.when(defense, F.col("pass_ball_distance"))).alias("closest_pass_rusher_distance"),
         F.min(F.when(defense, F.col("arrived_ball_distance"))).alias("closest_pass_defender_distance"))
 
@@ -175,7 +177,7 @@ def defenders_within_radius(spark: SparkSession, base_dir: str) -> DataFrame:
     def within(c, r):
         return F.count_if(defense & (F.col(c) < r)).cast("bigint")
 
-    return _pass_rows(spark, base_dir).groupBy(*PLAY).agg(
+    return pass_rows(spark, base_dir).groupBy(*PLAY).agg(
         within("pass_ball_distance", 1).alias("pass_rushers_1yd"),
         within("pass_ball_distance", 2).alias("pass_rushers_2yd"),
         within("pass_ball_distance", 3).alias("pass_rushers_3yd"),
@@ -185,32 +187,56 @@ def defenders_within_radius(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def throw_bearing(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _pass_rows(spark, base_dir).groupBy(*PLAY).agg(
+    return pass_rows(spark, base_dir).groupBy(*PLAY).agg(
         F.max("throw_direction_raw").alias("throw_direction_raw"),
         F.max("throw_direction").alias("throw_direction"),
         F.max("throw_distance").alias("throw_distance"))
 
 
 def field_boundary_distances(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _pass_rows(spark, base_dir).groupBy(*PLAY).agg(
+    return pass_rows(spark, base_dir).groupBy(*PLAY).agg(
         F.max("arrived_endline_distance").alias("arrived_endline_distance"),
         F.max("arrived_sideline_distance").alias("arrived_sideline_distance"),
         F.max(F.floor("arrived_ball_x").cast("double")).alias("arrived_x"),
         F.max(F.floor("arrived_ball_y").cast("double")).alias("arrived_y"))
 
 
-def predicted_arrival_position(spark: SparkSession, base_dir: str) -> DataFrame:
+PREDICTED_COLUMNS = ("arrived_pred_x", "arrived_pred_y", "arrived_pred_ball_distance")
+RELATIVE_COLUMNS = ("snap_x_rel", "pass_x_rel", "arrived_x_rel", "pass_ball_x_rel",
+                    "arrived_ball_x_rel", "snap_direction_rel", "pass_direction_rel",
+                    "arrived_direction_rel")
+
+
+def closest_predicted_defender():
+    """Per pass, the smallest predicted-arrival distance of a defender to the ball."""
     defense = F.col("player_side") == "defense"
-    closest = F.min(F.when(defense, F.col("arrived_pred_ball_distance"))).over(S.play_window())
-    return _pass_rows(spark, base_dir).select(
-        *PLAYER_KEY, "arrived_pred_x", "arrived_pred_y", "arrived_pred_ball_distance",
-        closest.alias("closest_pred_defender_distance"))
+    return F.min(F.when(defense, F.col("arrived_pred_ball_distance"))).over(S.play_window())
+
+
+def predicted_arrival_position(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pass_rows(spark, base_dir).select(
+        *PLAYER_KEY, *PREDICTED_COLUMNS,
+        closest_predicted_defender().alias("closest_pred_defender_distance"))
 
 
 def play_relative_coordinates(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _pass_rows(spark, base_dir).select(
-        *PLAYER_KEY, "snap_x_rel", "pass_x_rel", "arrived_x_rel", "pass_ball_x_rel",
-        "arrived_ball_x_rel", "snap_direction_rel", "pass_direction_rel", "arrived_direction_rel")
+    return pass_rows(spark, base_dir).select(*PLAYER_KEY, *RELATIVE_COLUMNS)
+
+
+def pass_player_features(rows: DataFrame) -> DataFrame:
+    """Stage positions, ball distances, target flags, relative coordinates and predicted
+    arrival of each player of the pass view, in one projection of the view's rows
+    (equal to joining those five outputs on the player key, without recomputing the view)."""
+    seen, cols = set(), []
+    groups = (("gameplay_id", "game_id", "play_id", "nfl_id", "position", "player_side",
+               *STAGE_POSITION_COLUMNS, "play_direction_multiplier"),
+              BALL_DISTANCE_COLUMNS, TARGET_COLUMNS, RELATIVE_COLUMNS, PREDICTED_COLUMNS)
+    for group in groups:
+        for c in group:
+            if c not in seen:
+                seen.add(c)
+                cols.append(F.col(c))
+    return rows.select(*cols, closest_predicted_defender().alias("closest_pred_defender_distance"))
 
 
 def _qb_throw(rows: DataFrame, corrected: bool) -> DataFrame:
@@ -226,12 +252,12 @@ def _qb_throw(rows: DataFrame, corrected: bool) -> DataFrame:
 
 def qb_throw_velocity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passer speed at release along and across the throw (degrees used as radians, as written)."""
-    return _qb_throw(_pass_rows(spark, base_dir), corrected=False)
+    return _qb_throw(pass_rows(spark, base_dir), corrected=False)
 
 
 def pass_role_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passer and targeted receiver lifted to play level, for conventional passes with a play value."""
-    rows = _pass_rows(spark, base_dir).where(
+    rows = pass_rows(spark, base_dir).where(
         (F.col("personnel_offense_type") == "conventional") & F.col("play_epa").isNotNull())
     qb = F.col("position") == "QB"
     target = F.col("targeted_receiver_flag") == 1
@@ -245,7 +271,7 @@ def pass_role_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def receiver_defender_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    pairs = S.target_pairs(_pass_rows(spark, base_dir))
+    pairs = S.target_pairs(pass_rows(spark, base_dir))
     return pairs.select("game_id", "play_id", "rec_nfl_id", "def_nfl_id", "rec_jersey_number",
                         "def_jersey_number", "diff_pass_x_rel", "diff_arrived_x_rel",
                         "diff_arrived_direction_rel")
@@ -253,7 +279,7 @@ def receiver_defender_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pass_geometry_corrected(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bearing, extrapolated arrival and passer velocity split under the corrected rules."""
-    rows = _pass_rows(spark, base_dir, corrected=True)
+    rows = pass_rows(spark, base_dir, corrected=True)
     throw = _qb_throw(rows, corrected=True).select(*PLAY, "qb_pass_velo_par", "qb_pass_velo_orth")
     return rows.join(throw, PLAY, "inner").select(
         *PLAYER_KEY, "throw_direction", "arrived_pred_x", "arrived_pred_y", "qb_pass_velo_par",
@@ -284,14 +310,14 @@ def runs_enhanced(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def expected_completion(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row of completion features per conventional pass with a play value (32 columns)."""
-    rows = _pass_rows(spark, base_dir).where(
+    rows = pass_rows(spark, base_dir).where(
         (F.col("personnel_offense_type") == "conventional") & F.col("play_epa").isNotNull())
     return S.attempt_summary(rows)
 
 
 def relative_speed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Targeted receiver and defender pairs with both states at pass and arrival (63 columns)."""
-    return S.target_pairs(_pass_rows(spark, base_dir))
+    return S.target_pairs(pass_rows(spark, base_dir))
 
 
 def downfield_pass_stages(spark: SparkSession, base_dir: str) -> DataFrame:
