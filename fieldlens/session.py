@@ -79,11 +79,15 @@ def ensure_local_dir(path: str) -> None:
 
 
 def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
-    Iterative jobs (Newton steps, boosting rounds) call this on their input and
-    every few rounds, so each step reads stored rows instead of replanning the
-    whole chain, and a lost executor recomputes from the checkpoint.
+    Iterative jobs (Newton steps, boosting rounds) and jobs that scan an
+    expensive intermediate several times call this, so each pass reads stored
+    rows instead of replanning the whole chain, and a lost executor recomputes
+    from the stored copy.  One write job, unlike an eager RDD checkpoint of an
+    uncached plan, which computes the plan twice.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_folder(spark, "stored")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
