@@ -277,10 +277,22 @@ def _grow(data: DataFrame, features, points, depth: int, stats: dict[str, Column
     return root
 
 
+def _store(data: DataFrame, previous: DataFrame | None = None) -> DataFrame:
+    """Write the rows to the checkpoint folder and keep the read-back copy in executor memory.
+
+    Every tree level scans these rows; a lost cached block is re-read from the
+    stored Parquet, never recomputed from the whole chain.
+    """
+    stored = materialize(data).persist()
+    if previous is not None:
+        previous.unpersist()
+    return stored
+
+
 def _prepare(train: DataFrame, features, label: str, bins: int):
     points = split_points(train, features, bins)
     data = with_buckets(train.select(*features, F.col(label).cast("double").alias("_y")), points)
-    return materialize(data), points
+    return _store(data), points
 
 
 def fit_boosted(train: DataFrame, features=FEATURES, label: str = LABEL, trees: int = 100,
@@ -305,6 +317,7 @@ def fit_boosted(train: DataFrame, features=FEATURES, label: str = LABEL, trees:
         share = min(max(share, 1e-12), 1 - 1e-12)
         base = math.log(share / (1 - share))
     model = Ensemble(base=base, rate=rate)
+    stored = data
     data = data.withColumn("_m", F.lit(base))
     p = sigmoid(F.col("_m"))
     stats = {"g": p - F.col("_y"), "h": p * (F.lit(1.0) - p), "n": F.lit(1.0)}
@@ -331,7 +344,9 @@ def fit_boosted(train: DataFrame, features=FEATURES, label: str = LABEL, trees:
         model.trees.append(tree)
         data = data.withColumn("_m", F.col("_m") + F.lit(rate) * tree.column())
         if (t + 1) % checkpoint_every == 0:
-            data = materialize(data)
+            data = _store(data, stored)
+            stored = data
+    stored.unpersist()
     return model
 
 
@@ -345,6 +360,7 @@ def fit_adaboost(train: DataFrame, features=FEATURES, label: str = LABEL, rounds
     ``0.5 ln(p / (1 - p))`` of its weighted completion share, clipped off 0 and 1.
     """
     data, points = _prepare(train, features, label, bins)
+    stored = data
     data = data.withColumn("_m", F.lit(0.0))
     signed = F.lit(2.0) * F.col("_y") - F.lit(1.0)
     w = F.exp(-signed * F.col("_m"))
@@ -369,5 +385,7 @@ def fit_adaboost(train: DataFrame, features=FEATURES, label: str = LABEL, rounds
         model.trees.append(stump)
         data = data.withColumn("_m", F.col("_m") + stump.column())
         if (r + 1) % checkpoint_every == 0:
-            data = materialize(data)
+            data = _store(data, stored)
+            stored = data
+    stored.unpersist()
     return model

@@ -138,7 +138,9 @@ def fit_confidence_bands(spark: SparkSession, base_dir: str, replicates: int = 1
         ((F.col("sy") - slope * F.col("sx")) / F.col("sw")).alias("b0"),
         F.lit(False).alias("logistic"))
 
-    rep_log = materialize(ST.with_replicates(log_long, keys, replicates, seed + 1))
+    # Replicate weights are re-derived from the hash on every Newton pass rather than
+    # stored: storing would write rows x fits x replicates, recomputing costs one explode.
+    rep_log = ST.with_replicates(log_long, keys, replicates, seed + 1)
     boot = ST.logistic_fits(rep_log, weight=F.col("w"), group_cols=("fit_name", "replicate"))
     log_params = spark.createDataFrame(
         [(g[0], g[1], v[2], v[1], True) for g, v in boot.items() if v[1] is not None],
