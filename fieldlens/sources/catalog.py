@@ -48,21 +48,26 @@ def replace_table(spark: SparkSession, name: str, rows: DataFrame, database: str
     rows.select(*columns).write.insertInto(target, overwrite=True)
 
 
-def write_partitioned(rows: DataFrame, name: str, partition_col: str, order_cols=(),
-                      database: str | None = None) -> None:
-    """Write ``rows`` as a table partitioned by ``partition_col``, replacing any earlier version.
+def spread_for_write(rows: DataFrame, partition_col: str) -> DataFrame:
+    """Group rows by the partition column for writing, splitting any value too large for one task.
 
-    Rows are range-partitioned on the partition column and ``order_cols``
-    first, so a hot partition value is spread over several tasks (each
-    writing one file for it) instead of landing in a single task.
+    The rebalance hint hash-partitions on the column and lets adaptive execution
+    split a skewed value (a game holding a third of all rows) over several
+    tasks and merge small ones, with no extra sampling pass over the input.
+    Each task then writes few files, and no task holds a whole hot partition.
     """
-    keyed = rows.repartitionByRange(F.col(partition_col), *[F.col(c) for c in order_cols])
-    (keyed.write.mode("overwrite").format("parquet").partitionBy(partition_col)
-     .saveAsTable(qualified(name, database)))
+    return rows.hint("rebalance", partition_col)
+
+
+def write_partitioned(rows: DataFrame, name: str, partition_col: str,
+                      database: str | None = None) -> None:
+    """Write ``rows`` as a table partitioned by ``partition_col``, replacing any earlier version."""
+    (spread_for_write(rows, partition_col).write.mode("overwrite").format("parquet")
+     .partitionBy(partition_col).saveAsTable(qualified(name, database)))
 
 
 def replace_partitions(spark: SparkSession, name: str, rows: DataFrame, partition_col: str,
-                       order_cols=(), database: str | None = None) -> None:
+                       database: str | None = None) -> None:
     """Overwrite only the partitions of ``name`` that occur in ``rows``; others are untouched.
 
     Rows are matched to the table's columns by name; rerunning with the same rows
@@ -70,8 +75,7 @@ def replace_partitions(spark: SparkSession, name: str, rows: DataFrame, partitio
     """
     target = qualified(name, database)
     columns = spark.table(target).columns
-    keyed = rows.select(*columns).repartitionByRange(F.col(partition_col),
-                                                     *[F.col(c) for c in order_cols])
+    keyed = spread_for_write(rows.select(*columns), partition_col)
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key, "static")
     spark.conf.set(key, "dynamic")

@@ -6,10 +6,11 @@ rows (accelerations need the previous frame; stage snapshots are minima over
 a player's tagged rows) are kept correct for late and out-of-order rows by
 recomputing, per micro-batch, only the games the batch touched:
 
-1. the batch's rows are stored under a folder named by the batch id (a
-   replayed batch overwrites its own folder, so nothing is stored twice);
-2. every stored row of the touched games is read back (a semi-join on the
-   batch's game ids, pushed to the Parquet scan as a filter);
+1. the batch's rows are stored under a folder named by the batch id and
+   split by game (a replayed batch overwrites its own folder, so nothing is
+   stored twice);
+2. every stored row of the touched games is read back, pruned to their game
+   folders by a partition filter on the batch's game ids;
 3. the result for those games replaces their partitions of the output table
    (dynamic partition overwrite), leaving every other game untouched.
 
@@ -24,6 +25,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldlens.operators import plays as P
@@ -35,24 +37,33 @@ from fieldlens.sources import schemas as S
 GAME = "game_id"
 
 
-def _write_games(spark: SparkSession, result: DataFrame, table: str, order_cols) -> None:
+def _write_games(spark: SparkSession, result: DataFrame, table: str) -> None:
     if spark.catalog.tableExists(table):
-        K.replace_partitions(spark, table, result, GAME, order_cols)
+        K.replace_partitions(spark, table, result, GAME)
     else:
-        K.write_partitioned(result, table, GAME, order_cols)
+        K.write_partitioned(result, table, GAME)
 
 
-def recompute_touched_games(compute: Callable[[DataFrame], DataFrame], history: str, table: str,
-                            order_cols=()) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function: store the batch, recompute its games from history, replace them."""
+def recompute_touched_games(compute: Callable[[DataFrame], DataFrame],
+                            history: str, table: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function: store the batch, recompute its games from history, replace them.
+
+    History is stored as ``batch_id=<n>/game_id=<g>`` folders, so reading the
+    touched games back prunes to their folders.  The touched game ids are one
+    small list per batch (at most the number of games), used as a partition filter.
+    """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{history}/batch_id={batch_id}")
-        touched = batch.select(GAME).distinct()
-        rows = (spark.read.parquet(history).drop("batch_id")
-                .join(F.broadcast(touched), GAME, "left_semi"))
-        _write_games(spark, compute(rows), table, order_cols)
+        (batch.write.mode("overwrite").partitionBy(GAME)
+         .parquet(f"{history}/batch_id={batch_id}"))
+        touched = [r[0] for r in batch.select(GAME).distinct().collect()]
+        if not touched:
+            return
+        schema = T.StructType([*batch.schema.fields, T.StructField("batch_id", T.LongType())])
+        rows = (spark.read.schema(schema).parquet(history)
+                .where(F.col(GAME).isin(touched)).drop("batch_id"))
+        _write_games(spark, compute(rows), table)
 
     return run
 
@@ -74,8 +85,7 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str, batch_fn) -> Streami
 
 def kinematics_stream(spark: SparkSession, source: str, table: str, work: str) -> StreamingQuery:
     """Keep ``table`` equal to the player kinematics of every tracking row seen so far."""
-    fn = recompute_touched_games(TR.player_kinematics, f"{work}/history", table,
-                                 ("play_id", "nfl_id", "frame_id"))
+    fn = recompute_touched_games(TR.player_kinematics, f"{work}/history", table)
     return run_until_caught_up(tracking_stream(spark, source), f"{work}/checkpoint", fn)
 
 
@@ -85,7 +95,7 @@ def snapshots_of(tracking: DataFrame) -> DataFrame:
 
 def snapshot_stream(spark: SparkSession, source: str, table: str, work: str) -> StreamingQuery:
     """Keep ``table`` equal to the stage snapshots of every tracking row seen so far."""
-    fn = recompute_touched_games(snapshots_of, f"{work}/history", table, ("play_id", "nfl_id"))
+    fn = recompute_touched_games(snapshots_of, f"{work}/history", table)
     return run_until_caught_up(tracking_stream(spark, source), f"{work}/checkpoint", fn)
 
 
@@ -100,15 +110,15 @@ def merge_pass_plays(table: str) -> Callable[[DataFrame, int], None]:
         spark = batch.sparkSession
         fresh = P.pass_plays(batch)
         if spark.catalog.tableExists(table):
-            stored = spark.table(table).join(
-                F.broadcast(fresh.select(GAME).distinct()), GAME, "left_semi")
+            touched = [r[0] for r in fresh.select(GAME).distinct().collect()]
+            stored = spark.table(table).where(F.col(GAME).isin(touched))
             both = stored.select(*fresh.columns).unionByName(fresh)
             aggs = [F.max(c).alias(c) for c in fresh.columns if c not in ("game_id", "play_id")]
             # the stored rows are read by the same write, so the merge is stored first
             merged = materialize(both.groupBy("game_id", "play_id").agg(*aggs).select(*fresh.columns))
         else:
             merged = fresh
-        _write_games(spark, merged, table, ("play_id",))
+        _write_games(spark, merged, table)
 
     return run
 

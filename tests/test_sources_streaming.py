@@ -68,7 +68,7 @@ def test_replace_table_refuses_missing_and_overwrites(spark):
 def test_replace_partitions_touches_only_delivered(spark):
     spark.sql("DROP TABLE IF EXISTS part_check")
     rows = spark.createDataFrame([(g, i) for g in (1, 2, 3) for i in range(g * 2)], "game_id bigint, v bigint")
-    K.write_partitioned(rows, "part_check", "game_id", ("v",))
+    K.write_partitioned(rows, "part_check", "game_id")
     delivery = spark.createDataFrame([(2, 100)], "game_id bigint, v bigint")
     for _ in range(2):
         K.replace_partitions(spark, "part_check", delivery, "game_id")
