@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fieldlens.operators import learn as L
 from fieldlens.operators import metrics as M
+from fieldlens.operators.frames import side_by_side
 from fieldlens.plans import receivers as R
 from fieldlens.session import materialize
 from fieldlens.sources.tables import Tables
@@ -155,8 +156,7 @@ def newton_boosting_completion_model(spark: SparkSession, base_dir: str) -> Data
 def completion_models_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """All five classifiers on the same split: sizes, accuracy, AUC, precision and recall."""
     rows = feature_rows(spark, base_dir)
-    # single-row tables are joined on a constant key
-    sizes = L.holdout_split(rows).groupBy(F.lit(1).alias("k")).agg(
+    sizes = L.holdout_split(rows).agg(
         F.sum(F.when(F.col("split") == "train", 1).otherwise(0)).cast("bigint").alias("train_rows"),
         F.sum(F.when(F.col("split") == "test", 1).otherwise(0)).cast("bigint").alias("test_rows"))
     parts = []
@@ -165,14 +165,12 @@ def completion_models_report(spark: SparkSession, base_dir: str) -> DataFrame:
         c = M.confusion_counts(scored)
         tp, fp, fn, tn = (F.coalesce(F.col(k), F.lit(0)) for k in ("tp", "fp", "fn", "tn"))
         quality = c.select(
-            F.lit(1).alias("k"), F.lit(f"{model}_completion_model").alias("model"), F.lit(scaler).alias("scaler"),
+            F.lit(f"{model}_completion_model").alias("model"), F.lit(scaler).alias("scaler"),
             M.ratio(tp + tn, tp + fp + fn + tn).alias("accuracy"),
             M.ratio(tp, tp + fp).alias("precision"), M.ratio(tp, tp + fn).alias("recall"))
-        auc = M.auc_of(scored).withColumn("k", F.lit(1))
-        parts.append(quality.join(auc, "k", "left"))
+        parts.append(side_by_side(quality, M.auc_of(scored), sizes))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return (out.join(sizes, "k", "left")
-            .select("model", "scaler", "train_rows", "test_rows", "accuracy", "auc", "precision",
-                    "recall"))
+    return out.select("model", "scaler", "train_rows", "test_rows", "accuracy", "auc", "precision",
+                      "recall")
