@@ -61,15 +61,14 @@ def trajectory_window():
         "frame_id", "time", "speed", "direction", F.col("event").asc_nulls_last())
 
 
-def with_kinematics(rows: DataFrame, corrected: bool = False,
-                    frame_seconds: float = C.FRAME_SECONDS) -> DataFrame:
-    """Add ``velocity_x/y`` and ``accel_x/y`` to player rows.
+# Trajectories longer than this are treated as inflated by copied rows (a real one
+# has at most a few hundred frames) and have their exact copies collapsed first.
+# At most (all rows / this) trajectories can exceed it, which bounds the
+# broadcast list of hot keys: 10^12 rows give at most 10^6 keys, about 24 MB.
+HOT_TRAJECTORY_ROWS = 1_000_000
 
-    As written, acceleration is the change in velocity over one frame time even
-    across missing frames.  Corrected, it divides by the real gap and is 0
-    between two rows of the same frame.  The first row of a trajectory, or a
-    NULL velocity on either side, gives 0.
-    """
+
+def _kinematics(rows: DataFrame, corrected: bool, frame_seconds: float) -> DataFrame:
     vx, vy = C.velocity("speed", "direction", corrected=corrected)
     w = trajectory_window()
     df = rows.withColumns({"velocity_x": vx, "velocity_y": vy})
@@ -89,6 +88,43 @@ def with_kinematics(rows: DataFrame, corrected: bool = False,
                            "accel_y": F.coalesce(ay, F.lit(0.0))})
 
 
+def with_kinematics(rows: DataFrame, corrected: bool = False,
+                    frame_seconds: float = C.FRAME_SECONDS,
+                    hot_rows: int | None = HOT_TRAJECTORY_ROWS) -> DataFrame:
+    """Add ``velocity_x/y`` and ``accel_x/y`` to player rows.
+
+    As written, acceleration is the change in velocity over one frame time even
+    across missing frames.  Corrected, it divides by the real gap and is 0
+    between two rows of the same frame.  The first row of a trajectory, or a
+    NULL velocity on either side, gives 0.
+
+    A window cannot be pre-aggregated, so one trajectory inflated by copies of
+    its rows would run in a single task.  Trajectories with more than
+    ``hot_rows`` rows (found by a count over the key columns only) are therefore
+    collapsed to their distinct rows with a copy count first, which Spark
+    pre-aggregates before the shuffle; the window runs over the distinct rows
+    and each row is expanded back to its copies.  The first copy keeps the
+    computed acceleration and the others get 0, as the window gives a copy that
+    follows an identical row.  ``hot_rows=None`` skips the check.
+    """
+    if hot_rows is None:
+        return _kinematics(rows, corrected, frame_seconds)
+    sizes = F.broadcast(rows.groupBy(*TRAJECTORY).agg(F.count(F.lit(1)).alias("_rows"))
+                        .where(F.col("_rows") > hot_rows)
+                        .select(*[F.col(k).alias(f"_hot_{k}") for k in TRAJECTORY]))
+    same = [rows[k].eqNullSafe(sizes[f"_hot_{k}"]) for k in TRAJECTORY]
+    normal = _kinematics(rows.join(sizes, same, "left_anti"), corrected, frame_seconds)
+    hot = rows.join(sizes, same, "left_semi")
+    columns = hot.columns
+    distinct = hot.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    expanded = (_kinematics(distinct, corrected, frame_seconds)
+                .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))))
+    zero_after_first = {a: F.when(F.col("_copy") > 1, F.lit(0.0)).otherwise(F.col(a))
+                        for a in ("accel_x", "accel_y")}
+    hot_out = expanded.withColumns(zero_after_first).drop("_copies", "_copy")
+    return normal.unionByName(hot_out)
+
+
 def player_kinematics(tracking: DataFrame, corrected: bool = False) -> DataFrame:
     """Per player row: velocities and accelerations (repeated rows kept)."""
     return with_kinematics(player_rows(tracking), corrected).select(*KINEMATIC_COLUMNS)

@@ -178,3 +178,23 @@ def test_hull_area_matches_brute_force_and_ignores_order(spark):
         assert r.a == pytest.approx(expected, abs=1e-6)
         assert r.b == pytest.approx(r.a, abs=1e-9)
         assert r.c == pytest.approx(r.a, abs=1e-6)
+
+
+def test_kinematics_collapse_copies_of_hot_trajectories(spark):
+    from fieldlens.operators import trajectory as TR
+    import datetime as dt
+    t0 = dt.datetime(2030, 1, 1)
+    rows = []
+    # made-up trajectory whose frames are copied many times, next to an ordinary one
+    for f in range(1, 6):
+        row = (7, 1, 100, f, t0 + dt.timedelta(seconds=f / 10), 1.0 + f, 2.0 * f, 90.0 + 10 * f, None)
+        rows += [row] * (1 + (f % 3) * 4)
+        rows.append((7, 1, 200, f, t0 + dt.timedelta(seconds=f / 10), 0.5 * f, 1.0, 45.0, None))
+    df = spark.createDataFrame(rows, "game_id bigint, play_id bigint, nfl_id bigint, frame_id bigint, "
+                                     "time timestamp, speed double, x double, direction double, event string")
+    cols = ["game_id", "play_id", "nfl_id", "frame_id", "velocity_x", "velocity_y", "accel_x", "accel_y"]
+    for corrected in (False, True):
+        plain = TR.with_kinematics(df, corrected, hot_rows=None).select(*cols)
+        split = TR.with_kinematics(df, corrected, hot_rows=6).select(*cols)
+        assert split.count() == plain.count() == len(rows)
+        assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
