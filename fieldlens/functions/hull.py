@@ -50,39 +50,43 @@ def _hull(coords: str) -> str:
 
 
 def _edge_sum(hull: str, term: str) -> str:
-    """Sum over hull edges (p, nx) of ``term``; nx is the next vertex, cyclically."""
-    nx = f"element_at(h, (i + 1) % size(h) + 1)"
+    """Sum over the edges (p, nx) of the vertex array ``hull`` of ``term``; nx is the next vertex."""
+    nx = f"element_at({hull}, (i + 1) % size({hull}) + 1)"
     body = term.replace("NX", nx)
-    return (f"aggregate(transform(h, (p, i) -> {body}), CAST(0 AS DOUBLE), (acc, v) -> acc + v)")
+    return (f"aggregate(transform({hull}, (p, i) -> {body}), CAST(0 AS DOUBLE), (acc, v) -> acc + v)")
 
 
-def _with_hull(coords: str, body: str) -> str:
-    """Bind the hull to ``h`` once, then evaluate ``body``."""
-    return f"aggregate(array({_hull(coords)}), CAST(NULL AS DOUBLE), (unused, h) -> {body})"
+_TWICE_AREA = "(p.x * NX.y - NX.x * p.y)"
 
 
-def hull_area(coords: str = "coords") -> Column:
-    """Area in square yards of the convex hull of the distinct points in ``coords``."""
-    w = _edge_sum("h", "(p.x * NX.y - NX.x * p.y)")
-    expr = _with_hull(coords, f"abs({w}) / 2.0 / {SCALE * SCALE}")
+def hull_points(coords: str = "coords") -> Column:
+    """The hull's vertices of the distinct points in ``coords``, counter-clockwise, in hundredths."""
+    return F.expr(_hull(coords))
+
+
+def area_from_hull(hull: str, coords: str) -> Column:
+    """Area in square yards from a ``hull_points`` column; lists under three points give 0."""
+    expr = f"abs({_edge_sum(hull, _TWICE_AREA)}) / 2.0 / {SCALE * SCALE}"
     return F.when(F.size(F.col(coords)) < 3, F.lit(0.0)).otherwise(F.expr(expr))
 
 
-def _centroid(coords: str, axis: str) -> Column:
-    w = _edge_sum("h", "(p.x * NX.y - NX.x * p.y)")
-    m = _edge_sum("h", f"(p.{axis} + NX.{axis}) * (p.x * NX.y - NX.x * p.y)")
-    body = f"CASE WHEN {w} = 0 THEN CAST(NULL AS DOUBLE) ELSE {m} / (3.0 * {w}) / {SCALE} END"
-    return F.expr(_with_hull(coords, body))
+def _centroid_from_hull(hull: str, axis: str) -> Column:
+    w = _edge_sum(hull, _TWICE_AREA)
+    m = _edge_sum(hull, f"(p.{axis} + NX.{axis}) * {_TWICE_AREA}")
+    return F.expr(f"CASE WHEN {w} = 0 THEN CAST(NULL AS DOUBLE) ELSE {m} / (3.0 * {w}) / {SCALE} END")
 
 
-def hull_center(coords: str = "coords") -> Column:
-    """Centre of a formation as ``struct<x, y>`` (see the module notes for degenerate lists)."""
+def center_from_hull(hull: str, coords: str) -> Column:
+    """Centre of a formation as ``struct<x, y>`` from its point list and its ``hull_points`` column.
+
+    See the module notes for degenerate lists.
+    """
     c = F.col(coords)
     n = F.size(c)
     first, second = F.element_at(c, 1), F.element_at(c, 2)
     extremes = F.array_sort(F.array_distinct(c))
     lo, hi = F.element_at(extremes, 1), F.element_at(extremes, -1)
-    cx, cy = _centroid(coords, "x"), _centroid(coords, "y")
+    cx, cy = _centroid_from_hull(hull, "x"), _centroid_from_hull(hull, "y")
 
     def mid(a, b, axis):
         return (a[axis] + b[axis]) / F.lit(2.0)
@@ -92,3 +96,13 @@ def hull_center(coords: str = "coords") -> Column:
     y = (F.when(n == 1, first["y"]).when(n == 2, mid(first, second, "y"))
          .when(cy.isNotNull(), cy).when(n > 2, mid(lo, hi, "y")))
     return F.struct(x.alias("x"), y.alias("y"))
+
+
+def hull_area(coords: str = "coords") -> Column:
+    """Area in square yards of the convex hull of the distinct points in ``coords``."""
+    return area_from_hull(f"({_hull(coords)})", coords)
+
+
+def hull_center(coords: str = "coords") -> Column:
+    """Centre of a formation as ``struct<x, y>`` (see the module notes for degenerate lists)."""
+    return center_from_hull(f"({_hull(coords)})", coords)

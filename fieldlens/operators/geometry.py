@@ -65,11 +65,13 @@ def play_formations(runners: DataFrame) -> DataFrame:
 
 
 def with_hulls(formations: DataFrame) -> DataFrame:
+    """Hull area and centre per stage; each stage's hull is built once and read twice."""
+    hulls = formations.withColumns({f"_{s}_hull": H.hull_points(f"{s}_coords") for s in STAGES})
     cols = {}
     for s in STAGES:
-        cols[f"{s}_coord_area"] = H.hull_area(f"{s}_coords")
-        cols[f"{s}_coord_center"] = H.hull_center(f"{s}_coords")
-    df = formations.withColumns(cols)
+        cols[f"{s}_coord_area"] = H.area_from_hull(f"_{s}_hull", f"{s}_coords")
+        cols[f"{s}_coord_center"] = H.center_from_hull(f"_{s}_hull", f"{s}_coords")
+    df = hulls.withColumns(cols).drop(*[f"_{s}_hull" for s in STAGES])
     more = {}
     for s in STAGES:
         more[f"{s}_coord_center_x"] = F.col(f"{s}_coord_center.x")
