@@ -2,9 +2,11 @@
 
 A trajectory is one entity's rows within one play, ordered by ``frame_id``.
 Frame-to-frame work (velocity, acceleration) is a window partitioned by
-``(game_id, play_id, nfl_id)``; the per-player stage snapshots then group by
-the same key, so Spark reuses the window's exchange and the tracking rows are
-shuffled once.  The ball's rows are collapsed per play and frame separately.
+``(game_id, play_id, nfl_id)``, so the tracking rows are shuffled once by
+trajectory; trajectories inflated by copied rows are collapsed first (see
+``with_kinematics``).  The per-player stage snapshots aggregate only tagged
+rows, partially before their shuffle.  The ball's rows are collapsed per play
+and frame separately.
 
 Stages are named sets of event tags.  A tagged frame carries the same tag on
 every entity of that frame, but dirty data can drop an entity at a tagged
