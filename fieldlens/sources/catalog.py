@@ -9,7 +9,6 @@ present in the new rows, and both can be rerun with the same result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fieldlens.session import materialize
 from fieldlens.sources import schemas as S
