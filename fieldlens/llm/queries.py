@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlens.llm import decontamination, language, packing, secret_scan, sharding
+from fieldlens.llm import decontamination, language, near_duplicates, packing, secret_scan, sharding, vectors
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -69,3 +69,13 @@ def document_secrets(spark: SparkSession, base: str) -> DataFrame:
     found = docs.select("doc_id", secret_scan.find_secrets(F.col("text"), secret_scan.learn_models(docs)).alias("found"))
     return found.select("doc_id", "found.n_assign", "found.n_access", "found.n_hex",
                         F.sha2("found.base", 256).alias("base_sha256"), "found.spans")
+
+
+def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's group of near duplicates, by shingles of four words."""
+    return near_duplicates.near_duplicates(read(spark, base, "documents"), shingle_words=4)
+
+
+def near_duplicate_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Every embedding's links to others of its label, and its group."""
+    return vectors.near_vectors(read(spark, base, "embeddings"))
