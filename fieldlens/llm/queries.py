@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlens.llm import decontamination, language, near_duplicates, packing, secret_scan, sharding, vectors
+from fieldlens.llm import (decontamination, language, near_duplicates, packing, repeats, secret_scan, sharding,
+                           vectors)
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -79,3 +80,10 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """Every embedding's links to others of its label, and its group."""
     return vectors.near_vectors(read(spark, base, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Every document without the passages of 35 words that occur more than once."""
+    docs = read(spark, base, "documents").select("doc_id", "text")
+    found = repeats.remove_repeats(docs, window=35)
+    return found.select("doc_id", "repeats.n_words", "repeats.n_removed", F.sha2("repeats.kept", 256).alias("kept_sha256"))

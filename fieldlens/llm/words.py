@@ -145,16 +145,27 @@ def slices(column: pa.Array, values: np.ndarray) -> Iterator[Words]:
         i = j
 
 
-def run_hashes(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of the ``length`` words from each word on, and whether they lie within one text.
+def span_hashes(words: Words, length: int | None = None, first: np.ndarray | None = None,
+                end: np.ndarray | None = None) -> np.ndarray:
+    """Hash of the words from each ``first`` to before each ``end``, or of ``length`` words from every word on.
 
-    Where they do not, the hash means nothing.
+    The hash is that of the words in order, wherever they stand.  A span over the end of
+    the slice has a hash without meaning.
     """
     n = len(words.hashes)
     powers, inverses = _WORD_POWERS.upto(n + 1)
-    sums = np.zeros(n + length + 1, np.uint64)
+    sums = np.zeros(n + (length or 0) + 1, np.uint64)
     np.cumsum(words.hashes * powers[:n], out=sums[1:n + 1])
+    if length is None:
+        return mix((sums[end] - sums[first]) * inverses[first])
     sums[n + 1:] = sums[n]
-    hashes = mix((sums[length:length + n] - sums[:n]) * inverses[:n])
-    within = np.arange(n) + length <= np.repeat(words.offsets[1:], np.diff(words.offsets))
-    return hashes, within
+    return mix((sums[length:length + n] - sums[:n]) * inverses[:n])
+
+
+def run_hashes(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of the ``length`` words from each word on, and whether they lie within one text.
+
+    Where they do not, the hash means nothing.
+    """
+    within = np.arange(len(words.hashes)) + length <= np.repeat(words.offsets[1:], np.diff(words.offsets))
+    return span_hashes(words, length), within
