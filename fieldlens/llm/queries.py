@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlens.llm import (decontamination, language, near_duplicates, packing, repeats, secret_scan, sharding,
-                           vectors)
+from fieldlens.llm import (decontamination, language, near_duplicates, packing, pages, repeats, secret_scan,
+                           sharding, vectors)
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -87,3 +87,9 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     docs = read(spark, base, "documents").select("doc_id", "text")
     found = repeats.remove_repeats(docs, window=35)
     return found.select("doc_id", "repeats.n_words", "repeats.n_removed", F.sha2("repeats.kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Every page's main text and its length in code points."""
+    found = pages.extract_text(read(spark, base, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
