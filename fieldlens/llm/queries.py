@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlens.llm import (decontamination, language, near_duplicates, packing, pages, repeats, secret_scan,
-                           sharding, vectors)
+from fieldlens.llm import (decontamination, hidden_markov, language, near_duplicates, packing, pages, repeats,
+                           secret_scan, sharding, vectors)
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -93,3 +93,11 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
     """Every page's main text and its length in code points."""
     found = pages.extract_text(read(spark, base, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's probability under a model of four fifths of the documents."""
+    docs = read(spark, base, "documents").withColumn("held_out", id_remainder("doc_id", 5) == 1)
+    scores = hidden_markov.score_texts(docs, "NOT held_out")
+    return scores.select("doc_id", (id_remainder("doc_id", 5) == 1).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
