@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 #: Documents sampled for each language's dictionary, and the characters taken from each.
-SAMPLE_DOCUMENTS = 64
-SAMPLE_CHARACTERS = 500
+SAMPLE_DOCUMENTS = 128
+SAMPLE_CHARACTERS = 1000
 #: Texts are compressed in pieces, so that a long text is judged by the dictionaries throughout.
 PIECE_BYTES = 4096
 #: Least saving against the runner-up, as a share of its size.
-NARROW_MARGIN = 0.01
+NARROW_MARGIN = 0.005
 #: A text of fewer bytes says too little for a narrow margin to mean a foreign language.
 LEAST_EVIDENCE = 400
 
@@ -70,7 +70,7 @@ def letters(text: str) -> bytes:
 @functools.lru_cache(maxsize=4)
 def _compressors(dictionaries: tuple[tuple[str, bytes], ...]) -> list[zstandard.ZstdCompressor]:
     settings = zstandard.ZstdCompressionParameters(
-        window_log=15, hash_log=14, chain_log=14, search_log=3, min_match=4,
+        window_log=18, hash_log=16, chain_log=16, search_log=3, min_match=4,
         strategy=zstandard.STRATEGY_GREEDY, write_checksum=False, write_content_size=False)
     found = []
     for _, sample in dictionaries:
