@@ -110,22 +110,22 @@ def _without(texts: pa.Array, repeated: pa.Array) -> pa.Array:
 def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``(node, first, end)``: word ranges of ``docs (node, text)`` in which every window occurs more than once."""
     found = materialize(docs.select("node", F.explode(_anchors(window)("text")).alias("a")).select("node", "a.*"))
-    twice = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Tables of distinct keys are stored before a join: only then can Spark split the rows of a very common key.
+    twice = materialize(found.groupBy("anchor").count().where("count > 1").select("anchor"))
     shared = materialize(found.join(twice, "anchor"))
 
-    contexts = shared.groupBy("anchor", "context").agg(
-        F.count("*").alias("n"), F.min(F.struct("node", "first", "last")).alias("one"))
-    contexts = materialize(contexts)
+    contexts = materialize(shared.groupBy("anchor", "context").agg(
+        F.count("*").alias("n"), F.min(F.struct("node", "first", "last")).alias("one")))
     whole = shared.join(contexts.where("n > 1").select("anchor", "context"), ["anchor", "context"]).select(
         "node", "first", (F.col("last") + window).alias("end"))
 
-    differing = contexts.groupBy("anchor").count().where("count > 1").select("anchor")
+    differing = materialize(contexts.groupBy("anchor").count().where("count > 1").select("anchor"))
     served = (contexts.join(differing, "anchor").select("one.*", "anchor", (F.col("n") == 1).alias("open"))
               .groupBy("node").agg(F.collect_list(F.struct("anchor", "first", "last", "open")).alias("served")))
     windows = materialize(served.join(docs, "node").select("node", F.explode(_windows(window)("text", "served")).alias("w"))
                           .select("node", "w.*"))
-    again = windows.groupBy("anchor", "hash").agg(F.count_distinct("node", "at").alias("n")).where("n > 1").select(
-        "anchor", "hash")
+    again = materialize(windows.groupBy("anchor", "hash").agg(
+        F.count_distinct("node", "at").alias("n")).where("n > 1").select("anchor", "hash"))
     single = windows.where("open").join(again, ["anchor", "hash"]).select(
         "node", F.col("at").alias("first"), (F.col("at") + window).alias("end"))
     return whole.union(single)
