@@ -29,7 +29,8 @@ def connected(links: DataFrame) -> DataFrame:
                 stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
         seen = state
         both = stars.union(stars.select("b", "a"))
-        least = both.groupBy(F.col("a").alias("n")).agg(F.least(F.col("n"), F.min("b")).alias("m"))
+        # Stored before the join, so that Spark can split the links of a node with very many.
+        least = materialize(both.groupBy("a").agg(F.least("a", F.min("b")).alias("m")).withColumnRenamed("a", "n"))
         large = (both.join(least, F.col("a") == F.col("n")).where("b > a AND b != m")
                  .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
         least = large.groupBy(F.col("a").alias("n")).agg(F.min("b").alias("m"))

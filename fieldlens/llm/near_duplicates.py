@@ -169,11 +169,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     docs = docs.select(F.col(key).alias("node"), F.col(text).alias("text"))
     sketches = materialize(docs.select("node", _sketch(shingle_words)("text").alias("s")).select("node", "s.*"))
     same = ["n_shingles", "set_sum", "set_mix"]
-    first = sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("node").alias("first"))
+    # Tables of distinct keys are stored before a join, so that Spark can split the rows of a very common key.
+    first = materialize(sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("node").alias("first")))
     chosen = materialize(sketches.join(first.select(F.col("first").alias("node")), "node", "left_semi"))
 
     members = chosen.select("node", F.explode("bands").alias("band"))
-    leaders = members.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1")
+    leaders = materialize(members.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
+                          .where("n > 1").drop("n"))
     pairs = members.join(leaders, "band").where("node != leader").select(F.col("node").alias("a"), F.col("leader").alias("b"))
     group = connected(pairs)
 
