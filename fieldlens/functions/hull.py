@@ -3,9 +3,9 @@
 The hull is Andrew's monotone chain run inside ``aggregate``: points are sorted
 by (x, y) and each new point drops the top of the chain back to the last
 strict left turn, so the lower and upper chains together give the hull in
-counter-clockwise order.  Coordinates are scaled to integer hundredths of a
-yard before the cross products, so every product and sum is an exact integer
-in a double and the area and centroid come out the same in any engine.
+counter-clockwise order.  Coordinates are used as given; a turn no larger than
+the rounding error of its two products counts as straight.  Points that lack a
+coordinate are left out.
 
 Degenerate lists follow fixed rules: fewer than three points or points on one
 line have area 0; the centre of one point is the point, of two listed points
@@ -18,31 +18,34 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SCALE = 100.0
+ROUNDING = 1e-12
 _POINT = "struct<x:double,y:double>"
 
 
-def _cross(o: str, a: str, b: str) -> str:
-    return (f"(({a}.x - {o}.x) * ({b}.y - {o}.y) - ({a}.y - {o}.y) * ({b}.x - {o}.x))")
+def _turns_left(o: str, a: str, b: str) -> str:
+    """Whether the path from ``o`` by ``a`` to ``b`` turns left by more than rounding error."""
+    first = f"({a}.x - {o}.x) * ({b}.y - {o}.y)"
+    second = f"({a}.y - {o}.y) * ({b}.x - {o}.x)"
+    return f"{first} - {second} > {ROUNDING} * (abs({first}) + abs({second}))"
 
 
 def _chain(points: str) -> str:
     """One monotone chain over an already sorted point array."""
     keep = (f"CASE WHEN size(s) < 2 THEN size(s) ELSE coalesce(array_max(filter("
-            f"sequence(2, size(s)), i -> {_cross('element_at(s, i - 1)', 'element_at(s, i)', 'p')}"
-            f" > 0)), 1) END")
+            f"sequence(2, size(s)), i -> {_turns_left('element_at(s, i - 1)', 'element_at(s, i)', 'p')}"
+            f")), 1) END")
     return (f"aggregate({points}, CAST(array() AS array<{_POINT}>), "
             f"(s, p) -> concat(slice(s, 1, {keep}), array(p)))")
 
 
-def _scaled_points(coords: str) -> str:
-    return (f"array_sort(array_distinct(transform({coords}, q -> named_struct("
-            f"'x', CAST(round(q.x * {SCALE}, 0) AS DOUBLE), "
-            f"'y', CAST(round(q.y * {SCALE}, 0) AS DOUBLE)))))")
+def _complete(coords: str) -> str:
+    """The points that have both coordinates, as doubles."""
+    return (f"transform(filter({coords}, q -> q.x IS NOT NULL AND q.y IS NOT NULL), "
+            f"q -> named_struct('x', CAST(q.x AS DOUBLE), 'y', CAST(q.y AS DOUBLE)))")
 
 
 def _hull(coords: str) -> str:
-    pts = _scaled_points(coords)
+    pts = f"array_sort(array_distinct({_complete(coords)}))"
     lower = _chain(pts)
     upper = _chain(f"reverse({pts})")
     return (f"concat(slice({lower}, 1, greatest(size({lower}) - 1, 0)), "
@@ -60,20 +63,20 @@ _TWICE_AREA = "(p.x * NX.y - NX.x * p.y)"
 
 
 def hull_points(coords: str = "coords") -> Column:
-    """The hull's vertices of the distinct points in ``coords``, counter-clockwise, in hundredths."""
+    """The hull's vertices of the distinct points in ``coords``, counter-clockwise."""
     return F.expr(_hull(coords))
 
 
 def area_from_hull(hull: str, coords: str) -> Column:
     """Area in square yards from a ``hull_points`` column; lists under three points give 0."""
-    expr = f"abs({_edge_sum(hull, _TWICE_AREA)}) / 2.0 / {SCALE * SCALE}"
-    return F.when(F.size(F.col(coords)) < 3, F.lit(0.0)).otherwise(F.expr(expr))
+    expr = f"abs({_edge_sum(hull, _TWICE_AREA)}) / 2.0"
+    return F.when(F.size(F.expr(_complete(coords))) < 3, F.lit(0.0)).otherwise(F.expr(expr))
 
 
 def _centroid_from_hull(hull: str, axis: str) -> Column:
     w = _edge_sum(hull, _TWICE_AREA)
     m = _edge_sum(hull, f"(p.{axis} + NX.{axis}) * {_TWICE_AREA}")
-    return F.expr(f"CASE WHEN {w} = 0 THEN CAST(NULL AS DOUBLE) ELSE {m} / (3.0 * {w}) / {SCALE} END")
+    return F.expr(f"CASE WHEN {w} = 0 THEN CAST(NULL AS DOUBLE) ELSE {m} / (3.0 * {w}) END")
 
 
 def center_from_hull(hull: str, coords: str) -> Column:
@@ -81,11 +84,11 @@ def center_from_hull(hull: str, coords: str) -> Column:
 
     See the module notes for degenerate lists.
     """
-    c = F.col(coords)
+    c = F.expr(_complete(coords))
     n = F.size(c)
-    first, second = F.element_at(c, 1), F.element_at(c, 2)
+    first, second = F.get(c, F.lit(0)), F.get(c, F.lit(1))
     extremes = F.array_sort(F.array_distinct(c))
-    lo, hi = F.element_at(extremes, 1), F.element_at(extremes, -1)
+    lo, hi = F.get(extremes, F.lit(0)), F.get(extremes, F.size(extremes) - 1)
     cx, cy = _centroid_from_hull(hull, "x"), _centroid_from_hull(hull, "y")
 
     def mid(a, b, axis):

@@ -167,41 +167,48 @@ def _solve2(h00, h01, h11, g0, g1):
     return ((h11 * g0 - h01 * g1) / det, (h00 * g1 - h01 * g0) / det)
 
 
-def logistic_fits(long: DataFrame, max_iter: int = 50, tol: float = 1e-10,
-                  weight=None, group_cols=("feature",)) -> dict:
+def _has_maximum(low0, high0, low1, high1) -> bool:
+    """Whether a logistic curve has a finite best fit: both outcomes occur, and no point parts them."""
+    if None in (low0, high0, low1, high1):
+        return False
+    return low0 < high1 and low1 < high0
+
+
+def logistic_fits(long: DataFrame, tol: float = 1e-10, weight=None, group_cols=("feature",)) -> dict:
     """Unpenalized one-variable logistic regression with intercept per group, by Newton's method.
 
     ``long`` has the group columns, ``x`` and binary ``y``.  Each iteration is
     one aggregate of gradient and Hessian sums per group; x is centred and
-    scaled per group first.  Returns ``{group: (n, intercept, slope, loglik)}``
-    with NULL parameters when the data are separated (no finite maximum).
+    scaled per group first.  A step that lowers the likelihood is halved until
+    it does not, so the fit ends at the maximum from any start.  Returns
+    ``{group: (n, intercept, slope, loglik)}`` with NULL parameters when there
+    is no finite maximum: one outcome is missing, or the outcomes are separated.
     """
     keys = list(group_cols)
     w = F.lit(1.0) if weight is None else weight
     base = long.select(*keys, F.col("x").cast("double").alias("x"),
                        F.col("y").cast("double").alias("y"), w.alias("w"))
-    scale_rows = base.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.avg("x").alias("mu"), F.stddev_pop("x").alias("sd")).collect()
-    info = {tuple(r[k] for k in keys): (r["n"], r["mu"], r["sd"] or 1.0) for r in scale_rows}
-    params = {g: [0.0, 0.0] for g in info}
-    done = {g: False for g in info}
-    loglik = {g: None for g in info}
+    ranges = [f(F.when(F.col("y") == side, F.col("x"))).alias(f"{name}{side}")
+              for side in (0, 1) for name, f in (("low", F.min), ("high", F.max))]
+    info = {tuple(r[k] for k in keys): r for r in base.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("x").alias("mu"), F.stddev_pop("x").alias("sd"), *ranges).collect()}
+    active = {g for g, r in info.items() if _has_maximum(r["low0"], r["high0"], r["low1"], r["high1"])}
+    fitted = {g: (r["n"], None, None, None) for g, r in info.items()}
+    # The best parameters so far with their likelihood, and the step being tried from there.
+    best = {g: (0.0, 0.0, -math.inf) for g in active}
+    step = {g: (0.0, 0.0) for g in active}
     spark = long.sparkSession
     key_types = {f.name: f.dataType.simpleString() for f in base.schema.fields}
     schema = ", ".join([f"{k} {key_types[k]}" for k in keys]
                        + ["b0 double", "b1 double", "mu double", "sd double"])
-    for _ in range(max_iter):
-        active = [g for g in info if not done[g]]
-        if not active:
-            break
+    while active:
         # One parameter row per group being fitted: bounded by the number of groups.
-        ptab = spark.createDataFrame(
-            [(*g, params[g][0], params[g][1], info[g][1], info[g][2]) for g in active], schema)
-        z = F.col("b0") + F.col("b1") * (F.col("x") - F.col("mu")) / F.col("sd")
+        tried = {g: (best[g][0] + step[g][0], best[g][1] + step[g][1]) for g in active}
+        ptab = spark.createDataFrame([(*g, *tried[g], info[g]["mu"], info[g]["sd"]) for g in active], schema)
         xs = (F.col("x") - F.col("mu")) / F.col("sd")
-        p = _sigmoid(z)
-        r = (base.join(ptab, keys, "inner")
-             .select(*keys, "y", "w", xs.alias("xs"), p.alias("p"), z.alias("z")))
+        z = F.col("b0") + F.col("b1") * xs
+        r = (base.join(F.broadcast(ptab), keys, "inner")
+             .select(*keys, "y", "w", xs.alias("xs"), _sigmoid(z).alias("p"), z.alias("z")))
         q = F.col("p") * (F.lit(1.0) - F.col("p")) * F.col("w")
         resid = (F.col("y") - F.col("p")) * F.col("w")
         # log-likelihood in a stable form: y z - log(1 + e^z)
@@ -214,28 +221,21 @@ def logistic_fits(long: DataFrame, max_iter: int = 50, tol: float = 1e-10,
             F.sum(q * F.col("xs") * F.col("xs")).alias("h11"), F.sum(ll).alias("ll")).collect()
         for row in sums:
             g = tuple(row[k] for k in keys)
-            loglik[g] = row["ll"]
-            step = _solve2(row["h00"], row["h01"], row["h11"], row["g0"], row["g1"])
-            if step is None:
-                done[g] = True
-                params[g] = None
-                continue
-            params[g][0] += step[0]
-            params[g][1] += step[1]
-            if abs(params[g][1]) > 50 or abs(params[g][0]) > 50:
-                done[g] = True
-                params[g] = None
+            small = sum(map(abs, step[g])) <= tol * (1 + abs(tried[g][0]) + abs(tried[g][1]))
+            if row["ll"] < best[g][2] and not small:
+                step[g] = (step[g][0] / 2, step[g][1] / 2)
                 continue
-            if abs(step[0]) + abs(step[1]) < tol:
-                done[g] = True
-    out = {}
-    for g, (n, mu, sd) in info.items():
-        if params[g] is None or not done[g]:
-            out[g] = (n, None, None, None)
-            continue
-        b0, b1 = params[g]
-        out[g] = (n, b0 - b1 * mu / sd, b1 / sd, loglik[g])
-    return out
+            first = best[g][2] == -math.inf
+            best[g] = (*tried[g], row["ll"])
+            onward = _solve2(row["h00"], row["h01"], row["h11"], row["g0"], row["g1"])
+            if onward is None or small and not first:
+                b0, b1, loglik = best[g]
+                slope = b1 / info[g]["sd"]
+                fitted[g] = (info[g]["n"], b0 - slope * info[g]["mu"], slope, loglik)
+                active.discard(g)
+            else:
+                step[g] = onward
+    return fitted
 
 
 # ------------------------------------------------------------------ bootstrap

@@ -3,8 +3,7 @@
 A trajectory is one entity's rows within one play, ordered by ``frame_id``.
 Frame-to-frame work (velocity, acceleration) is a window partitioned by
 ``(game_id, play_id, nfl_id)``, so the tracking rows are shuffled once by
-trajectory; trajectories inflated by copied rows are collapsed first (see
-``with_kinematics``).  The per-player stage snapshots aggregate only tagged
+trajectory; copied rows are collapsed first (see ``with_kinematics``).  The per-player stage snapshots aggregate only tagged
 rows, partially before their shuffle.  The ball's rows are collapsed per play
 and frame separately.
 
@@ -63,11 +62,8 @@ def trajectory_window():
         "frame_id", "time", "speed", "direction", F.col("event").asc_nulls_last())
 
 
-# Trajectories longer than this are treated as inflated by copied rows (a real one
-# has at most a few hundred frames) and have their exact copies collapsed first.
-# At most (all rows / this) trajectories can exceed it, which bounds the
-# broadcast list of hot keys: 10^12 rows give at most 10^6 keys, about 24 MB.
-HOT_TRAJECTORY_ROWS = 1_000_000
+# Copies of a row are listed in pieces of at most so many.
+COPIES_AT_ONCE = 100_000
 
 
 def _kinematics(rows: DataFrame, corrected: bool, frame_seconds: float) -> DataFrame:
@@ -92,7 +88,7 @@ def _kinematics(rows: DataFrame, corrected: bool, frame_seconds: float) -> DataF
 
 def with_kinematics(rows: DataFrame, corrected: bool = False,
                     frame_seconds: float = C.FRAME_SECONDS,
-                    hot_rows: int | None = HOT_TRAJECTORY_ROWS) -> DataFrame:
+                    copies: int | None = None) -> DataFrame:
     """Add ``velocity_x/y`` and ``accel_x/y`` to player rows.
 
     As written, acceleration is the change in velocity over one frame time even
@@ -100,31 +96,27 @@ def with_kinematics(rows: DataFrame, corrected: bool = False,
     between two rows of the same frame.  The first row of a trajectory, or a
     NULL velocity on either side, gives 0.
 
-    A window cannot be pre-aggregated, so one trajectory inflated by copies of
-    its rows would run in a single task.  Trajectories with more than
-    ``hot_rows`` rows (found by a count over the key columns only) are therefore
-    collapsed to their distinct rows with a copy count first, which Spark
-    pre-aggregates before the shuffle; the window runs over the distinct rows
-    and each row is expanded back to its copies.  The first copy keeps the
-    computed acceleration and the others get 0, as the window gives a copy that
-    follows an identical row.  ``hot_rows=None`` skips the check.
+    A window cannot be pre-aggregated, so exact copies of a row are counted
+    first, which Spark does before the shuffle, and the window runs over
+    distinct rows.  The first copy then has the computed acceleration and the
+    others 0, as they follow an identical row.  At most ``copies`` of each row
+    are returned, or all if it is ``None``: minima over a play need two, and
+    the earliest row of a stage needs the first only.
     """
-    if hot_rows is None:
-        return _kinematics(rows, corrected, frame_seconds)
-    sizes = F.broadcast(rows.groupBy(*TRAJECTORY).agg(F.count(F.lit(1)).alias("_rows"))
-                        .where(F.col("_rows") > hot_rows)
-                        .select(*[F.col(k).alias(f"_hot_{k}") for k in TRAJECTORY]))
-    same = [rows[k].eqNullSafe(sizes[f"_hot_{k}"]) for k in TRAJECTORY]
-    normal = _kinematics(rows.join(sizes, same, "left_anti"), corrected, frame_seconds)
-    hot = rows.join(sizes, same, "left_semi")
-    columns = hot.columns
-    distinct = hot.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    expanded = (_kinematics(distinct, corrected, frame_seconds)
-                .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))))
-    zero_after_first = {a: F.when(F.col("_copy") > 1, F.lit(0.0)).otherwise(F.col(a))
-                        for a in ("accel_x", "accel_y")}
-    hot_out = expanded.withColumns(zero_after_first).drop("_copies", "_copy")
-    return normal.unionByName(hot_out)
+    distinct = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    moving = _kinematics(distinct, corrected, frame_seconds)
+    if copies == 1:
+        return moving.drop("_copies")
+    if copies:
+        listed = moving.withColumn("_copy", F.explode(
+            F.sequence(F.lit(1), F.least("_copies", F.lit(copies)))))
+    else:
+        pieces = F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / COPIES_AT_ONCE))
+        first = F.col("_piece") * COPIES_AT_ONCE + 1
+        listed = moving.withColumn("_piece", F.explode(pieces)).withColumn("_copy", F.explode(
+            F.sequence(first, F.least("_copies", first + COPIES_AT_ONCE - 1)))).drop("_piece")
+    still = {a: F.when(F.col("_copy") > 1, F.lit(0.0)).otherwise(F.col(a)) for a in ("accel_x", "accel_y")}
+    return listed.withColumns(still).drop("_copies", "_copy")
 
 
 def player_kinematics(tracking: DataFrame, corrected: bool = False) -> DataFrame:
@@ -211,16 +203,18 @@ def ball_track(tracking: DataFrame) -> DataFrame:
 def attach_ball(players: DataFrame, ball: DataFrame, stages) -> DataFrame:
     """Add ``{stage}_ball_x/y``: the ball at each of the player's stage frames.
 
-    Inner joins on play and frame, so a player whose stage frame has no ball row
-    is dropped.
+    The ball's positions are gathered by frame for each play, at most one for each
+    frame, so one join serves every stage.  A player with a stage frame that has no
+    ball row is dropped.
     """
-    out = players
-    for stage in stages:
-        b = ball.select(*PLAY, F.col("frame_id").alias(f"{stage}_frame"),
-                        F.col("ball_x").alias(f"{stage}_ball_x"),
-                        F.col("ball_y").alias(f"{stage}_ball_y"))
-        out = out.join(b, PLAY + [f"{stage}_frame"], "inner")
-    return out
+    frames = ball.groupBy(*PLAY).agg(F.map_from_entries(F.collect_list(F.struct(
+        F.col("frame_id"), F.struct("ball_x", "ball_y")))).alias("_ball"))
+    out = players.join(frames, PLAY, "inner")
+    at = {stage: F.try_element_at("_ball", F.col(f"{stage}_frame")) for stage in stages}
+    for place in at.values():
+        out = out.where(place.isNotNull())
+    return out.withColumns({f"{stage}_ball_{axis}": place[f"ball_{axis}"]
+                            for stage, place in at.items() for axis in ("x", "y")}).drop("_ball")
 
 
 def frame_gaps(tracking: DataFrame) -> DataFrame:

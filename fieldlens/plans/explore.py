@@ -130,10 +130,11 @@ def fit_confidence_bands(spark: SparkSession, base_dir: str, replicates: int = 1
     sums = rep_lin.groupBy("fit_name", "replicate").agg(
         F.sum(w).alias("sw"), F.sum(w * F.col("x")).alias("sx"), F.sum(w * F.col("y")).alias("sy"),
         F.sum(w * F.col("x") * F.col("x")).alias("sxx"),
-        F.sum(w * F.col("x") * F.col("y")).alias("sxy"))
+        F.sum(w * F.col("x") * F.col("y")).alias("sxy"),
+        F.min("x").alias("lowest"), F.max("x").alias("highest"))
     var = F.col("sxx") - F.col("sx") * F.col("sx") / F.col("sw")
     slope = (F.col("sxy") - F.col("sx") * F.col("sy") / F.col("sw")) / var
-    lin_params = sums.where(var > 1e-12).select(
+    lin_params = sums.where("lowest < highest").select(
         "fit_name", "replicate", slope.alias("b1"),
         ((F.col("sy") - slope * F.col("sx")) / F.col("sw")).alias("b0"),
         F.lit(False).alias("logistic"))

@@ -106,7 +106,7 @@ def stage_players(tables: Tables, spec: ViewSpec, corrected: bool = False,
     play_keys = plays.select(*PLAY)
     tracking = tables.tracking.select(*TRACKING_COLUMNS).join(play_keys, PLAY, "left_semi")
 
-    kin = TR.with_kinematics(TR.player_rows(tracking), corrected=corrected)
+    kin = TR.with_kinematics(TR.player_rows(tracking), corrected=corrected, copies=1 if corrected else 2)
     snaps = TR.wide_snapshots(kin, spec.stage_tags, earliest_row=corrected)
     if corrected:
         # The direction of attack is voted on the snap heading minima in both rule sets.

@@ -180,7 +180,7 @@ def test_hull_area_matches_brute_force_and_ignores_order(spark):
         assert r.c == pytest.approx(r.a, abs=1e-6)
 
 
-def test_kinematics_collapse_copies_of_hot_trajectories(spark):
+def test_kinematics_return_every_copy(spark):
     from fieldlens.operators import trajectory as TR
     import datetime as dt
     t0 = dt.datetime(2030, 1, 1)
@@ -194,7 +194,22 @@ def test_kinematics_collapse_copies_of_hot_trajectories(spark):
                                      "time timestamp, speed double, x double, direction double, event string")
     cols = ["game_id", "play_id", "nfl_id", "frame_id", "velocity_x", "velocity_y", "accel_x", "accel_y"]
     for corrected in (False, True):
-        plain = TR.with_kinematics(df, corrected, hot_rows=None).select(*cols)
-        split = TR.with_kinematics(df, corrected, hot_rows=6).select(*cols)
-        assert split.count() == plain.count() == len(rows)
-        assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
+        every = [tuple(r) for r in TR.with_kinematics(df, corrected).select(*cols).collect()]
+        assert len(every) == len(rows)
+        for frame in range(2, 6):
+            copies = [r for r in every if r[2:4] == (100, frame)]
+            before = next(r for r in every if r[2:4] == (100, frame - 1))
+            moved = pytest.approx((copies[0][4] - before[4]) / 0.1)
+            assert len(copies) == 1 + (frame % 3) * 4
+            assert [r[6] for r in copies if r[6] != 0] == [moved]
+        two = TR.with_kinematics(df, corrected, copies=2).where("nfl_id = 100").groupBy("frame_id").count()
+        assert {r["frame_id"]: r["count"] for r in two.collect()} == {1: 2, 2: 2, 3: 1, 4: 2, 5: 2}
+
+
+def test_hull_uses_points_as_given_and_skips_incomplete_ones(spark):
+    points = [([(0.0, 0.0), (0.333, 0.0), (0.0, 1.0)], 0.1665), ([(0.0, 0.0), (0.004, 0.0), (0.0, 0.004)], 8e-6),
+              ([(0.0, 0.0), (None, 9.0), (4.0, 0.0), (0.0, 3.0)], 6.0), ([(0.1, 0.1), (0.2, 0.2), (0.7, 0.7)], 0.0)]
+    df = spark.createDataFrame([(p,) for p, _ in points], "coords array<struct<x:double,y:double>>")
+    for row, (_, area) in zip(df.select(H.hull_area("coords").alias("a"), H.hull_center("coords").alias("c")).collect(), points):
+        assert row.a == pytest.approx(area, abs=1e-12)
+        assert row.c.x is not None and row.c.y is not None

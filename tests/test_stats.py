@@ -117,6 +117,16 @@ def test_logistic_fits_separated_data_give_nulls(spark):
     assert b0 is None and b1 is None
 
 
+def test_logistic_fits_steep_curves_are_finite(spark):
+    # outcomes that overlap in a narrow middle only, far steeper than x is wide
+    data = [("f", v / 1000, float(v > 0)) for v in range(-2000, 2001) if v] + [("f", 0.001, 0.0), ("f", -0.001, 1.0)]
+    df = spark.createDataFrame(data, "feature string, x double, y double")
+    _, b0, b1, loglik = ST.logistic_fits(df)[("f",)]
+    x, y = np.array([r[1] for r in data]), np.array([r[2] for r in data])
+    p = 1 / (1 + np.exp(-np.clip(b0 + b1 * x, -700, 700)))
+    assert b1 > 200 and abs(np.sum(y - p)) < 1e-4 and abs(np.sum((y - p) * x)) < 1e-4 and loglik < 0
+
+
 def test_poisson_weights_have_mean_one(spark):
     df = spark.range(2000).select(F.col("id").alias("k"))
     rep = ST.with_replicates(df, ["k"], 5, seed=9)
