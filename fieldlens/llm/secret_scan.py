@@ -74,7 +74,7 @@ def learn_models(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Mo
     """Train on reproducible random strings and on identifiers from a bounded sample of ``docs``.
 
     The sample has at most ``SAMPLE_DOCUMENTS`` documents, chosen by key hash, and
-    ``SAMPLE_IDENTIFIERS`` words from each.  Words that a pattern calls secret are left out.
+    ``SAMPLE_IDENTIFIERS`` words from each.  Words that may be secrets themselves are left out.
     """
     hashed = F.xxhash64(key)
     chosen = [r["hash"] for r in docs.groupBy(F.pmod(hashed, F.lit(SAMPLE_DOCUMENTS)).alias("slot"))
@@ -82,7 +82,8 @@ def learn_models(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Mo
     words = F.slice(F.regexp_extract_all(text, F.lit(r"([A-Za-z0-9+/_-]{4,})"), 1), 1, SAMPLE_IDENTIFIERS)
     rows = docs.where(hashed.isin(chosen)).select(words.alias("words")).limit(2 * SAMPLE_DOCUMENTS).collect() \
         if chosen else []
-    ordinary = [w for r in rows for w in r["words"] or () if not _LONG_HEXADECIMAL.search(w) and not ACCESS_KEY.search(w)]
+    ordinary = [w for r in rows for w in r["words"] or ()
+                if not (_JUDGED.search(w) or _LONG_HEXADECIMAL.search(w) or ACCESS_KEY.search(w))]
     return train_models([*((w, False) for w in ordinary), *((w, True) for w in random_strings())])
 
 
