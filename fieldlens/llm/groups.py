@@ -17,8 +17,8 @@ def connected(links: DataFrame) -> DataFrame:
 
     Links are rewired in turn to the smallest neighbour of each node, first for the
     larger and then for the smaller neighbours, until nothing changes.  Each step is a
-    partial minimum and a join on the node, so a node with very many links is no task
-    of its own, and each is stored, so a lost executor repeats one step.
+    partial minimum and a join on the node, which holds no list of neighbours, and is
+    stored, so a lost executor repeats one step.
     """
     stars, seen = materialize(links.where("a != b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()), None
@@ -29,8 +29,7 @@ def connected(links: DataFrame) -> DataFrame:
                 stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
         seen = state
         both = stars.union(stars.select("b", "a"))
-        # Stored before the join, so that Spark can split the links of a node with very many.
-        least = materialize(both.groupBy("a").agg(F.least("a", F.min("b")).alias("m")).withColumnRenamed("a", "n"))
+        least = both.groupBy(F.col("a").alias("n")).agg(F.least(F.col("n"), F.min("b")).alias("m"))
         large = (both.join(least, F.col("a") == F.col("n")).where("b > a AND b != m")
                  .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
         least = large.groupBy(F.col("a").alias("n")).agg(F.min("b").alias("m"))
