@@ -24,7 +24,7 @@ SAMPLE_CHARACTERS = 1000
 #: Texts are compressed in pieces, so that a long text is judged by the dictionaries throughout.
 PIECE_BYTES = 4096
 #: Least saving against the runner-up, as a share of its size.
-NARROW_MARGIN = 0.005
+NARROW_MARGIN = 0.001
 #: A text of fewer bytes says too little for a narrow margin to mean a foreign language.
 LEAST_EVIDENCE = 400
 
