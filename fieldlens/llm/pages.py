@@ -18,6 +18,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldlens.session import materialize
+
 #: Elements that never hold article text, and those whose content is not markup.
 NOISE_TAGS = frozenset("aside button dialog footer form head iframe menu nav noscript object script select style svg "
                        "template textarea title".split())
@@ -199,7 +201,8 @@ def extract_text(pages: DataFrame, url: str = "url", source: str = "html", name:
     a usable address form one site.
     """
     hosted = pages.withColumn("site_host", host_of(F.col(url)))
-    removed = unimportant_branches(hosted, "site_host", source)
+    # Stored before the join, so that Spark can split the pages of a very large site over tasks.
+    removed = materialize(unimportant_branches(hosted, "site_host", source))
     joined = hosted.join(removed, hosted["site_host"] == removed["host"], "left")
     text = F.arrow_udf(_extract, "string")(hosted[source], removed["unimportant"])
     return joined.select(*(hosted[c] for c in pages.columns if c != name), text.alias(name))
