@@ -11,6 +11,8 @@ training and test rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from fieldlens.operators import metrics as M
 from fieldlens.operators.frames import side_by_side
 from fieldlens.plans import receivers as R
 from fieldlens.session import materialize
+from fieldlens.sources.catalog import register_tables
 from fieldlens.sources.tables import Tables
 
 SCALER_OF = {
@@ -29,6 +32,14 @@ SCALER_OF = {
     "newton_boosting": "standard",
 }
 
+# The quality tables that the report of all models publishes, by view name.
+QUALITY_VIEWS = {
+    "completion_class_errors": M.class_prediction_error,
+    "completion_class_reports": M.classification_report,
+    "completion_roc_curves": M.roc_curve,
+    "completion_precision_recall_curves": M.precision_recall_curve,
+}
+
 
 def feature_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Model rows (keys, five features, label), stored once for the repeated passes over them."""
@@ -153,15 +164,26 @@ def newton_boosting_completion_model(spark: SparkSession, base_dir: str) -> Data
     return _model_scores(feature_rows(spark, base_dir), "newton_boosting")
 
 
+def quality_tables(scores: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Each quality table over the held-out scores of all models, with the model's name in front."""
+    return {view: reduce(DataFrame.unionByName, [
+        table(scored).select(F.lit(model).alias("model"), "*") for model, scored in scores.items()])
+        for view, table in QUALITY_VIEWS.items()}
+
+
 def completion_models_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All five classifiers on the same split: sizes, accuracy, AUC, precision and recall."""
+    """All five classifiers on the same split: sizes, accuracy, AUC, precision and recall.
+
+    The class errors, per-class reports, ROC and precision-recall curves of every model
+    are published as the temporary views of ``QUALITY_VIEWS``.
+    """
     rows = feature_rows(spark, base_dir)
     sizes = L.holdout_split(rows).agg(
         F.sum(F.when(F.col("split") == "train", 1).otherwise(0)).cast("bigint").alias("train_rows"),
         F.sum(F.when(F.col("split") == "test", 1).otherwise(0)).cast("bigint").alias("test_rows"))
-    parts = []
+    parts, scores = [], {}
     for model, scaler in SCALER_OF.items():
-        scored = materialize(_model_scores(rows, model))
+        scored = scores[f"{model}_completion_model"] = materialize(_model_scores(rows, model))
         c = M.confusion_counts(scored)
         tp, fp, fn, tn = (F.coalesce(F.col(k), F.lit(0)) for k in ("tp", "fp", "fn", "tn"))
         quality = c.select(
@@ -169,8 +191,7 @@ def completion_models_report(spark: SparkSession, base_dir: str) -> DataFrame:
             M.ratio(tp + tn, tp + fp + fn + tn).alias("accuracy"),
             M.ratio(tp, tp + fp).alias("precision"), M.ratio(tp, tp + fn).alias("recall"))
         parts.append(side_by_side(quality, M.auc_of(scored), sizes))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    register_tables(quality_tables(scores))
+    out = reduce(DataFrame.unionByName, parts)
     return out.select("model", "scaler", "train_rows", "test_rows", "accuracy", "auc", "precision",
                       "recall")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fieldlens.operators import learn as L
 from fieldlens.operators import metrics as M
+from fieldlens.plans import models as P
 
 
 def scored(spark, pairs):
@@ -143,3 +144,20 @@ def test_learners_rank_held_out_rows(spark, kind):
         out = test.withColumn("score", L.sigmoid(ens.margin()))
     rows = out.select("score", L.LABEL).collect()
     assert auc_np([r.score for r in rows], [r[L.LABEL] for r in rows]) > 0.7
+
+
+def test_quality_tables_keep_models_apart(spark):
+    schema = "game_id long, play_id long, label int, score double, prediction int"
+    right = spark.createDataFrame([(1, 1, 1, 0.9, 1), (1, 2, 0, 0.2, 0), (1, 3, 1, 0.8, 1)], schema)
+    wrong = spark.createDataFrame([(1, 1, 1, 0.1, 0), (1, 2, 0, 0.7, 1), (1, 3, 1, 0.3, 0)], schema)
+    tables = P.quality_tables({"right": right, "wrong": wrong})
+    errors = {(r.model, r.actual_class, r.predicted_class): r.rows
+              for r in tables["completion_class_errors"].where("rows > 0").collect()}
+    assert errors == {("right", "complete", "complete"): 2, ("right", "not-complete", "not-complete"): 1,
+                      ("wrong", "complete", "not-complete"): 2, ("wrong", "not-complete", "complete"): 1}
+    accuracy = {r.model: r.precision
+                for r in tables["completion_class_reports"].where("class_name = 'accuracy'").collect()}
+    assert accuracy == {"right": 1.0, "wrong": 0.0}
+    areas = {r.model: r.auc for r in tables["completion_roc_curves"].where("curve = 'complete'").collect()}
+    assert areas == {"right": 1.0, "wrong": 0.0}
+    assert {r.model for r in tables["completion_precision_recall_curves"].collect()} == {"right", "wrong"}

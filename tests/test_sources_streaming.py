@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fieldlens.operators import trajectory as TR
 from fieldlens.sources import catalog as K
 from fieldlens.sources import csv as CSV
+from fieldlens.sources import ingest as I
 from fieldlens.sources import schemas as S
 from fieldlens.streaming import incremental as INC
 
@@ -65,6 +66,20 @@ def test_replace_table_refuses_missing_and_overwrites(spark):
     assert sorted(r.id for r in spark.table("replace_check.t").collect()) == [0, 1]
 
 
+def test_ingest_counts_missing_required_values(spark):
+    folder = tempfile.mkdtemp()
+    header = [c.original_name for c in S.PLAYERS]
+    blank = {h: "NA" for h in header}
+    given = [blank | {S.PLAYERS[0].original_name: "7"}, blank, blank]
+    write(os.path.join(folder, "players.csv"),
+          "\n".join([",".join(header), *(",".join(row[h] for h in header) for row in given)]) + "\n")
+    spark.sql("CREATE DATABASE IF NOT EXISTS counted")
+    (loaded,) = I.ingest_all(spark, {"players": folder}, "counted")
+    required = S.required_columns(S.PLAYERS)
+    assert (loaded.table_name, loaded.rows) == ("players", 3)
+    assert loaded.null_rows == {c: 2 if c == S.PLAYERS[0].name else 3 for c in required}
+
+
 def test_replace_partitions_touches_only_delivered(spark):
     spark.sql("DROP TABLE IF EXISTS part_check")
     rows = spark.createDataFrame([(g, i) for g in (1, 2, 3) for i in range(g * 2)], "game_id bigint, v bigint")
