@@ -183,8 +183,9 @@ def unimportant_branches(pages: DataFrame, host: str, source: str) -> DataFrame:
     nodes = (pages.select(F.col(host).alias("host"), F.explode(F.arrow_udf(
         _nodes, "array<struct<path: long, content: long, page: long>>")(source)).alias("n"))
         .select("host", "n.*").distinct().groupBy("host", "path", "content").count())
-    tree = nodes.groupBy("host", "path").agg(
-        F.sum("count").alias("pages"), F.sum(F.col("count") * F.log("count")).alias("together"))
+    # Stored, as it is read twice below and each reading would parse all pages.
+    tree = materialize(nodes.groupBy("host", "path").agg(
+        F.sum("count").alias("pages"), F.sum(F.col("count") * F.log("count")).alias("together")))
     entropy = F.log("pages") - F.col("together") / F.col("pages")
     roots = tree.where("path = 0").select("host", F.col("pages").alias("all_pages"))
     judged = tree.where((F.col("path") != 0) & (F.col("pages") >= LEAST_PAGES)
