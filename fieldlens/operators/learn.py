@@ -44,8 +44,8 @@ def model_rows(feats: DataFrame, features=FEATURES, label: str = LABEL) -> DataF
                                        F.col(label).cast("int").alias(label))
 
 
-def scale(rows: DataFrame, method: str, features=FEATURES) -> DataFrame:
-    """Scale each feature with statistics taken over all of ``rows``.
+def scale(rows: DataFrame, method: str, features=FEATURES, fit_on: DataFrame | None = None) -> DataFrame:
+    """Scale each feature with statistics taken over all of ``rows``, or over ``fit_on`` where given.
 
     ``standard``: (x - mean) / population sd; ``minmax``: (x - min) / (max - min);
     ``maxabs``: x / max|x|.  A feature with no spread (or all zeros) becomes 0.
@@ -61,7 +61,7 @@ def scale(rows: DataFrame, method: str, features=FEATURES) -> DataFrame:
             aggs += [F.max(F.abs(F.col(f))).alias(f"{f}__a")]
         else:
             raise ValueError(f"unknown scaling {method!r}")
-    stats = rows.agg(*aggs).first()
+    stats = (rows if fit_on is None else fit_on).agg(*aggs).first()
     out = []
     for f in features:
         x = F.col(f)

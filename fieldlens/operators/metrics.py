@@ -172,9 +172,3 @@ def precision_recall_curve(scored: DataFrame) -> DataFrame:
         F.when(F.count(F.col("step")) == 0, F.lit(None).cast("double"))
         .otherwise(F.sum("step")).alias("average_precision"))
     return pts.join(ap, "curve", "inner").select("threshold", "precision", "recall", "average_precision")
-
-
-def auc_of(scored: DataFrame) -> DataFrame:
-    """One row: the area under the 'complete' ROC curve."""
-    roc = roc_curve(scored)
-    return roc.where(F.col("curve") == CLASS_NAMES[1]).agg(F.first("auc").alias("auc"))

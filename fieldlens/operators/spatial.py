@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldlens.functions import columns as C
+from fieldlens.operators.trajectory import BALL_NAME
 
 PLAY = list(C.PLAY)
 
@@ -253,3 +254,61 @@ def target_pairs(df: DataFrame, corrected: bool = False) -> DataFrame:
     for prefix in ("rec", "def", "diff"):
         ordered += [f"{prefix}_{stage}_{m}" for stage in ("pass", "arrived") for m in PAIR_MEASURES]
     return pairs.select(*ordered)
+
+
+def separation_track(tracking: DataFrame, players: DataFrame) -> DataFrame:
+    """Per frame from pass to arrival, the targeted receiver's distance to the ball and to the nearest defender.
+
+    ``players`` has one row per attempt and player with side, pass and arrival frame and
+    ``targeted_receiver_flag``, set on at most one player of an attempt.  Only tracking rows of
+    those frames are shuffled.  A frame without the receiver gives no row.  A player's position
+    is the minimum x and y of their rows, so repeated rows change nothing.
+    """
+    flights = players.where("targeted_receiver_flag = 1").select(
+        *PLAY, F.col("nfl_id").alias("receiver_nfl_id"), "pass_frame", "arrived_frame")
+    defenders = players.where("player_side = 'defense'").select(*PLAY, "nfl_id", F.lit(True).alias("defends"))
+    is_ball = F.col("display_name") == BALL_NAME
+    places = (tracking.where(F.col("display_name").isNotNull())
+              .select(*PLAY, "frame_id", "x", "y", is_ball.alias("is_ball"), F.when(~is_ball, F.col("nfl_id")).alias("nfl_id"))
+              .join(flights, PLAY).where(F.col("frame_id").between(F.col("pass_frame"), F.col("arrived_frame")))
+              .groupBy(*PLAY, "frame_id", "receiver_nfl_id", "pass_frame", "is_ball", "nfl_id")
+              .agg(F.min("x").alias("x"), F.min("y").alias("y"))
+              .join(defenders, [*PLAY, "nfl_id"], "left"))
+    place = F.struct("x", "y")
+    # At most one position of each defender on the field is listed for a frame.
+    frames = places.groupBy(*PLAY, "frame_id", "receiver_nfl_id", "pass_frame").agg(
+        F.max(F.when(F.col("nfl_id") == F.col("receiver_nfl_id"), place)).alias("receiver"),
+        F.max(F.when(F.col("is_ball"), place)).alias("ball"),
+        F.collect_list(F.when(F.col("defends"), F.struct("nfl_id", "x", "y"))).alias("defenders"),
+    ).where(F.col("receiver").isNotNull())
+
+    def from_receiver(other):
+        return C.distance(F.col("receiver.x"), F.col("receiver.y"), other["x"], other["y"])
+
+    gaps = F.transform("defenders", lambda d: F.struct(from_receiver(d).alias("separation"), d["nfl_id"].alias("nfl_id")))
+    nearest = F.array_min(F.filter(gaps, lambda g: g["separation"].isNotNull()))
+    return frames.withColumn("nearest", nearest).select(
+        *PLAY, "frame_id", "receiver_nfl_id",
+        ((F.col("frame_id") - F.col("pass_frame")) / F.lit(10.0)).alias("seconds_since_pass"),
+        from_receiver(F.col("ball")).alias("ball_distance"), F.col("nearest.separation").alias("separation"),
+        F.col("nearest.nfl_id").alias("defender_nfl_id"))
+
+
+def run_summary(rows: DataFrame) -> DataFrame:
+    """One row per run: its carrier (the offensive player nearest the ball at the tackle, ties to the
+    smallest id), time and ball travel from handoff to tackle, nearest defender at the handoff and situation."""
+    rows = with_ball_distances(rows, ("handoff", "tackled"))
+    seen = F.col("tackled_ball_distance").isNotNull() & (F.col("player_side") == "offense")
+    carrier = F.min(F.when(seen, F.struct("tackled_ball_distance", "nfl_id", "position")))
+    travel = C.distance("handoff_ball_x", "handoff_ball_y", "tackled_ball_x", "tackled_ball_y")
+    situation = ("down", "yards_to_go", "yardline_true", "play_result", "play_epa")
+    return (rows.groupBy("event_id", *PLAY).agg(
+        carrier.alias("carrier"),
+        F.max((F.col("tackled_frame") - F.col("handoff_frame")) / F.lit(10.0)).alias("run_time"),
+        F.max(travel).alias("carry_distance"),
+        F.min(F.when(F.col("player_side") == "defense", F.col("handoff_ball_distance"))).alias(
+            "closest_handoff_defender_distance"),
+        *[F.max(c).alias(c) for c in situation])
+        .select("event_id", *PLAY, F.col("carrier.nfl_id").alias("carrier_nfl_id"),
+                F.col("carrier.position").alias("carrier_position"), "run_time", "carry_distance",
+                "closest_handoff_defender_distance", *situation))

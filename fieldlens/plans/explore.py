@@ -51,11 +51,15 @@ def feature_density(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feature_pair_bins(spark: SparkSession, base_dir: str) -> DataFrame:
-    """2-D bins of every pair of six features (three-plus receivers) and of three pairs over all rows."""
+    """2-D bins of every pair of six features (three-plus receivers) and of three pairs over all rows.
+
+    ``part`` tells the two sets of rows apart, as one pair is binned over both.
+    """
     rows = features_with_cohorts(spark, base_dir)
-    part_one = ST.pair_bins(rows.where("three_plus"), list(combinations(DENSITY_FEATURES, 2)))
-    part_two = ST.pair_bins(rows, list(HUE_PAIRS))
-    return part_one.unionByName(part_two)
+    three_plus = ST.pair_bins(rows.where("three_plus"), list(combinations(DENSITY_FEATURES, 2)))
+    every = ST.pair_bins(rows, list(HUE_PAIRS))
+    return (three_plus.select(F.lit("three_plus").alias("part"), "*")
+            .unionByName(every.select(F.lit("all").alias("part"), "*")))
 
 
 def _linear_specs():

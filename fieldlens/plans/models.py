@@ -11,6 +11,7 @@ training and test rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 
 from fieldlens.operators import learn as L
 from fieldlens.operators import metrics as M
-from fieldlens.operators.frames import side_by_side
+from fieldlens.operators import spatial as S
 from fieldlens.plans import receivers as R
+from fieldlens.plans import views as V
 from fieldlens.session import materialize
 from fieldlens.sources.catalog import register_tables
 from fieldlens.sources.tables import Tables
@@ -75,8 +77,11 @@ def _labelled(scored: DataFrame) -> DataFrame:
                          F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("prediction"))
 
 
-def _train_test(rows: DataFrame, method: str):
-    split = materialize(L.holdout_split(L.scale(rows, method)))
+def _train_test(rows: DataFrame, method: str | None, scale_on_training: bool = False):
+    split = L.holdout_split(rows)
+    if method:
+        split = L.scale(split, method, fit_on=split.where("split = 'train'") if scale_on_training else None)
+    split = materialize(split)
     return split.where(F.col("split") == "train"), split.where(F.col("split") == "test"), split
 
 
@@ -88,6 +93,10 @@ def _logistic(rows: DataFrame):
 def logistic_completion_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weights of the no-intercept L2 logistic model fitted on the training rows."""
     weights, _ = _logistic(feature_rows(spark, base_dir))
+    return _weights_table(spark, weights)
+
+
+def _weights_table(spark: SparkSession, weights: list[float]) -> DataFrame:
     data = [("intercept", 0.0)] + [(f, float(w)) for f, w in zip(L.FEATURES, weights)]
     return spark.createDataFrame(data, "term string, weight double")
 
@@ -130,11 +139,11 @@ def precision_recall_curve(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ tree and boosted models
 
-def _model_scores(rows: DataFrame, model: str) -> DataFrame:
+def _model_scores(rows: DataFrame, model: str, scaling: bool = True, scale_on_training: bool = False) -> DataFrame:
     """Test rows of ``model`` with label, score and prediction."""
+    train, test, _ = _train_test(rows, SCALER_OF[model] if scaling else None, scale_on_training)
     if model == "logistic":
-        return _logistic_scores(rows).where(F.col("split") == "test").drop("split")
-    train, test, _ = _train_test(rows, SCALER_OF[model])
+        return _labelled(test.withColumn("score", L.score_linear(L.fit_logistic(train))))
     if model == "random_forest":
         return _labelled(L.score_forest(L.fit_forest(train), test))
     if model == "adaboost":
@@ -164,6 +173,19 @@ def newton_boosting_completion_model(spark: SparkSession, base_dir: str) -> Data
     return _model_scores(feature_rows(spark, base_dir), "newton_boosting")
 
 
+def all_model_scores(rows: DataFrame, scaling: bool = True, scale_on_training: bool = False) -> dict[str, DataFrame]:
+    """Stored held-out scores of all five classifiers by model name.
+
+    The models are trained side by side: each runs many short jobs, which leave most of a cluster idle.
+    """
+    def score(model):
+        return materialize(_model_scores(rows, model, scaling, scale_on_training))
+
+    with ThreadPoolExecutor(len(SCALER_OF)) as pool:
+        found = {f"{model}_completion_model": pool.submit(score, model) for model in SCALER_OF}
+        return {name: scores.result() for name, scores in found.items()}
+
+
 def quality_tables(scores: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Each quality table over the held-out scores of all models, with the model's name in front."""
     return {view: reduce(DataFrame.unionByName, [
@@ -171,6 +193,29 @@ def quality_tables(scores: dict[str, DataFrame]) -> dict[str, DataFrame]:
         for view, table in QUALITY_VIEWS.items()}
 
 
+def _areas(tables: dict[str, DataFrame]) -> DataFrame:
+    """Area under the ROC curve of each model and class."""
+    return (tables["completion_roc_curves"].groupBy("model", F.col("curve").alias("class_name"))
+            .agg(F.first("auc").alias("auc")))
+
+
+def compare_models(rows: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per model from the quality tables: scaler, sizes, accuracy, AUC, precision and recall."""
+    sizes = {r["split"]: r["count"] for r in L.holdout_split(rows).groupBy("split").count().collect()}
+    reports = tables["completion_class_reports"]
+    scalers = rows.sparkSession.createDataFrame(
+        [(f"{model}_completion_model", scaler) for model, scaler in SCALER_OF.items()], "model string, scaler string")
+    accuracy = reports.where("class_name = 'accuracy'").select("model", F.col("precision").alias("accuracy"))
+    complete = reports.where("class_name = 'complete'").select("model", "class_name", "precision", "recall")
+    return (scalers.join(accuracy, "model").join(complete, "model").join(_areas(tables), ["model", "class_name"], "left")
+            .select("model", "scaler", F.lit(sizes.get("train", 0)).cast("bigint").alias("train_rows"),
+                    F.lit(sizes.get("test", 0)).cast("bigint").alias("test_rows"), "accuracy", "auc", "precision", "recall"))
+
+
+def _stored(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return {name: materialize(table) for name, table in tables.items()}
+
+
 def completion_models_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """All five classifiers on the same split: sizes, accuracy, AUC, precision and recall.
 
@@ -178,20 +223,68 @@ def completion_models_report(spark: SparkSession, base_dir: str) -> DataFrame:
     are published as the temporary views of ``QUALITY_VIEWS``.
     """
     rows = feature_rows(spark, base_dir)
-    sizes = L.holdout_split(rows).agg(
-        F.sum(F.when(F.col("split") == "train", 1).otherwise(0)).cast("bigint").alias("train_rows"),
-        F.sum(F.when(F.col("split") == "test", 1).otherwise(0)).cast("bigint").alias("test_rows"))
-    parts, scores = [], {}
-    for model, scaler in SCALER_OF.items():
-        scored = scores[f"{model}_completion_model"] = materialize(_model_scores(rows, model))
-        c = M.confusion_counts(scored)
-        tp, fp, fn, tn = (F.coalesce(F.col(k), F.lit(0)) for k in ("tp", "fp", "fn", "tn"))
-        quality = c.select(
-            F.lit(f"{model}_completion_model").alias("model"), F.lit(scaler).alias("scaler"),
-            M.ratio(tp + tn, tp + fp + fn + tn).alias("accuracy"),
-            M.ratio(tp, tp + fp).alias("precision"), M.ratio(tp, tp + fn).alias("recall"))
-        parts.append(side_by_side(quality, M.auc_of(scored), sizes))
-    register_tables(quality_tables(scores))
-    out = reduce(DataFrame.unionByName, parts)
-    return out.select("model", "scaler", "train_rows", "test_rows", "accuracy", "auc", "precision",
-                      "recall")
+    tables = _stored(quality_tables(all_model_scores(rows)))
+    register_tables(tables)
+    return compare_models(rows, tables)
+
+
+def completion_models_report_corrected(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The report of all models on the features as written and on the corrected ones, side by side.
+
+    On the corrected features, scalers take their statistics from training rows only.  The quality
+    tables of both are published as the views of ``QUALITY_VIEWS`` with ``_by_rules`` added to the name.
+    """
+    corrected = materialize(L.model_rows(R.corrected_features_frame(Tables.load(spark, base_dir))))
+    reports, views = [], []
+    for rules, rows in (("written", feature_rows(spark, base_dir)), ("corrected", corrected)):
+        tables = _stored(quality_tables(all_model_scores(rows, scale_on_training=rules == "corrected")))
+        named = F.lit(rules).alias("rules")
+        views.append({f"{name}_by_rules": table.select(named, "*") for name, table in tables.items()})
+        reports.append(compare_models(rows, tables).select(named, "*"))
+    register_tables({name: table.unionByName(views[1][name]) for name, table in views[0].items()})
+    return reports[0].unionByName(reports[1])
+
+
+def completion_models_evaluation(spark: SparkSession, base_dir: str, scaling: bool = True) -> DataFrame:
+    """Support, hits, precision, recall, F1 and areas of each classifier and class on the held-out rows.
+
+    The views of ``QUALITY_VIEWS`` hold the full tables of every model, and ``completion_logistic_weights``
+    the logistic model's coefficients.  With ``scaling`` off, the models are trained on the features as they are.
+    """
+    rows = feature_rows(spark, base_dir)
+    tables = _stored(quality_tables(all_model_scores(rows, scaling)))
+    train, _, _ = _train_test(rows, SCALER_OF["logistic"] if scaling else None)
+    register_tables({**tables, "completion_logistic_weights": _weights_table(spark, L.fit_logistic(train))})
+    predicted = tables["completion_class_errors"].groupBy("model", F.col("predicted_class").alias("class_name")).agg(
+        F.sum("rows").alias("predicted_rows"),
+        F.sum(F.when(F.col("actual_class") == F.col("predicted_class"), F.col("rows")).otherwise(0)).alias("correct_rows"))
+    average = tables["completion_precision_recall_curves"].groupBy("model").agg(
+        F.first("average_precision").alias("average_precision"))
+    return (tables["completion_class_reports"].join(predicted, ["model", "class_name"])
+            .join(_areas(tables), ["model", "class_name"], "left").join(average, "model", "left")
+            .select("model", "class_name", "support", "predicted_rows", "correct_rows", "precision", "recall", "f1",
+                    "auc", "average_precision"))
+
+
+def completion_over_expected(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per passer and per targeted receiver, completions against those the logistic model expected."""
+    tables = Tables.load(spark, base_dir)
+    view = S.with_target_flags(V.pass_view(tables, dedupe_games=True), tie_break=True)
+    roles = view.groupBy("game_id", "play_id").agg(
+        F.min(F.when(F.col("position") == "QB", F.col("nfl_id"))).alias("passer"),
+        F.min(F.when(F.col("targeted_receiver_flag") == 1, F.col("nfl_id"))).alias("receiver"))
+    return over_expected(completion_model_scores(spark, base_dir), roles, tables.tracking)
+
+
+def over_expected(scores: DataFrame, roles: DataFrame, tracking: DataFrame) -> DataFrame:
+    """Sum labels and scores of plays by role and player; ``roles`` has a column of player ids for each role."""
+    names = ("passer", "receiver")
+    each = F.explode(F.array(*[F.struct(F.lit(n).alias("role"), F.col(n).alias("nfl_id")) for n in names]))
+    totals = (scores.join(roles, ["game_id", "play_id"]).select("label", "score", each.alias("r"))
+              .where("r.nfl_id IS NOT NULL").groupBy("r.role", "r.nfl_id").agg(
+                  F.count(F.lit(1)).alias("plays"), F.sum("label").cast("bigint").alias("completions"),
+                  F.sum("score").alias("expected_completions")))
+    players = tracking.groupBy("nfl_id").agg(F.min("display_name").alias("player_name"))
+    return totals.join(players, "nfl_id", "left").select(
+        "role", "nfl_id", "player_name", "plays", "completions", "expected_completions",
+        (F.col("completions") - F.col("expected_completions")).alias("over_expected"))

@@ -16,6 +16,7 @@ from fieldlens.operators import plays as P
 from fieldlens.operators import spatial as S
 from fieldlens.operators import trajectory as TR
 from fieldlens.plans import views as V
+from fieldlens.session import materialize
 from fieldlens.sources.tables import Tables
 
 PLAY = list(C.PLAY)
@@ -308,16 +309,48 @@ def runs_enhanced(spark: SparkSession, base_dir: str) -> DataFrame:
     return V.run_view(_tables(spark, base_dir))
 
 
+def valued_attempts(rows: DataFrame) -> DataFrame:
+    """Pass view rows of conventional personnel whose play has a value."""
+    return rows.where((F.col("personnel_offense_type") == "conventional") & F.col("play_epa").isNotNull())
+
+
 def expected_completion(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row of completion features per conventional pass with a play value (32 columns)."""
-    rows = pass_rows(spark, base_dir).where(
-        (F.col("personnel_offense_type") == "conventional") & F.col("play_epa").isNotNull())
-    return S.attempt_summary(rows)
+    return S.attempt_summary(valued_attempts(pass_rows(spark, base_dir)))
+
+
+def expected_completion_corrected(spark: SparkSession, base_dir: str) -> DataFrame:
+    """As expected_completion, under the corrected angle, motion, snapshot and tie rules.
+
+    One receiver is targeted, so id and name are always those of the same player.
+    """
+    return S.attempt_summary(valued_attempts(pass_rows(spark, base_dir, corrected=True)), corrected=True)
 
 
 def relative_speed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Targeted receiver and defender pairs with both states at pass and arrival (63 columns)."""
-    return S.target_pairs(pass_rows(spark, base_dir))
+    """Targeted receiver and defender pairs with both states at pass and arrival (63 columns).
+
+    Both sides come from the published view, so a game listed k times gives each pair k * k times.
+    """
+    return S.target_pairs(passes_enhanced(spark, base_dir))
+
+
+def target_separation_track(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per frame of a pass in the air, the targeted receiver's distance to the ball and the nearest defender."""
+    t = _tables(spark, base_dir)
+    players = materialize(S.with_target_flags(V.pass_view(t, dedupe_games=True), tie_break=True).select(
+        *PLAYER_KEY, "player_side", "pass_frame", "arrived_frame", "targeted_receiver_flag"))
+    return S.separation_track(t.tracking, players)
+
+
+def run_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per designed run: ball carrier, time and distance from handoff to tackle, nearest defender, situation."""
+    t = _tables(spark, base_dir)
+    # A play's rows may disagree on who has the ball; sides go by all of them, not only those of the run filter.
+    possession = t.plays.groupBy(*PLAY).agg(F.max("possession_team").alias("possession_team"))
+    rows = V.run_view(t, dedupe_games=True).drop("possession_team").join(possession, PLAY, "left")
+    return S.run_summary(rows.withColumn(
+        "player_side", C.player_side("team", "possession_team", "home_team_abbr")))
 
 
 def downfield_pass_stages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fieldlens.functions import columns as C
 from fieldlens.functions import hull as H
 from fieldlens.operators import geometry as G
+from fieldlens.operators import plays as P
 from fieldlens.plans import views as V
 from fieldlens.sources.tables import Tables
 
@@ -32,6 +33,13 @@ def features_frame(tables: Tables) -> DataFrame:
     return G.completion_features(geometry_frame(tables))
 
 
+def corrected_features_frame(tables: Tables) -> DataFrame:
+    """The feature matrix from the corrected pass view, for attempts that are also downfield passes."""
+    downfield = P.filter_downfield_passes(tables.plays).select(*PLAY)
+    rows = V.pass_view(tables, corrected=True, dedupe_games=True).join(downfield, PLAY, "left_semi")
+    return G.completion_features(G.with_hulls(G.play_formations(G.route_runners(rows))))
+
+
 def route_runners(spark: SparkSession, base_dir: str) -> DataFrame:
     """Receivers who ran a route on each downfield pass."""
     rows = runner_rows(Tables.load(spark, base_dir))
@@ -74,7 +82,11 @@ def formation_center_shift(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def receiver_geometry(spark: SparkSession, base_dir: str) -> DataFrame:
     """The full per-play geometry row: context, extents, lists, point lists, hulls, centres."""
-    df = geometry_frame(Tables.load(spark, base_dir))
+    return geometry_table(Tables.load(spark, base_dir))
+
+
+def geometry_table(tables: Tables) -> DataFrame:
+    df = geometry_frame(tables)
     cols = ["game_id", "play_id", "down", "yards_to_go", "yardline_true", "snap_frame",
             "pass_frame", "snap_speed", "pass_speed", "pass_complete_flag", "play_epa",
             "play_comp_air_epa", "play_comp_yac_epa"]
@@ -93,5 +105,10 @@ def completion_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return features_frame(Tables.load(spark, base_dir))
 
 
+def completion_features_corrected(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The feature matrix under the corrected snapshot rules, to compare models under both rule sets."""
+    return corrected_features_frame(Tables.load(spark, base_dir))
+
+
 def play_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.play_cohorts(features_frame(Tables.load(spark, base_dir)))

@@ -100,6 +100,16 @@ def run_sql_text(spark: SparkSession, text: str, keep: bool = True) -> DataFrame
     return materialize(result) if keep else result
 
 
+def write_table(rows: DataFrame, name: str, database: str | None = None) -> None:
+    """Write ``rows`` as a table, replacing any earlier version with its columns."""
+    rows.write.mode("overwrite").format("parquet").saveAsTable(qualified(name, database))
+
+
+def publish_view(name: str, rows: DataFrame) -> None:
+    """Register the DataFrame as a temporary view in place of any earlier one of that name."""
+    rows.createOrReplaceTempView(name)
+
+
 def publish_views(spark: SparkSession, views: dict[str, DataFrame]) -> list[tuple[str, int]]:
     """Drop any earlier view of each name and register the DataFrame under it.
 
@@ -107,7 +117,6 @@ def publish_views(spark: SparkSession, views: dict[str, DataFrame]) -> list[tupl
     """
     out = []
     for name, df in views.items():
-        spark.catalog.dropTempView(name)
-        df.createOrReplaceTempView(name)
+        publish_view(name, df)
         out.append((name, spark.table(name).count()))
     return out

@@ -161,3 +161,21 @@ def test_quality_tables_keep_models_apart(spark):
     areas = {r.model: r.auc for r in tables["completion_roc_curves"].where("curve = 'complete'").collect()}
     assert areas == {"right": 1.0, "wrong": 0.0}
     assert {r.model for r in tables["completion_precision_recall_curves"].collect()} == {"right", "wrong"}
+
+
+def test_completions_over_expected(spark):
+    scores = spark.createDataFrame([(1, 1, 1, 0.75), (1, 2, 0, 0.5), (1, 3, 1, 0.5)],
+                                   "game_id long, play_id long, label int, score double")
+    roles = spark.createDataFrame([(1, 1, 10, 20), (1, 2, 10, None)],
+                                  "game_id long, play_id long, passer long, receiver long")
+    tracking = spark.createDataFrame([(10, "B"), (10, "A"), (10, None), (20, None)], "nfl_id long, display_name string")
+    found = {tuple(r) for r in P.over_expected(scores, roles, tracking).collect()}
+    assert found == {("passer", 10, "A", 2, 1, 1.25, -0.25), ("receiver", 20, None, 1, 1, 0.75, 0.25)}
+
+
+def test_scaling_by_training_rows(spark):
+    rows = spark.createDataFrame([(1, n, *[float(n)] * 5, 0) for n in (1, 2, 4)],
+                                 "game_id long, play_id long, " + ", ".join(f"{f} double" for f in L.FEATURES) + ", "
+                                 + L.LABEL + " int")
+    scaled = L.scale(rows, "maxabs", fit_on=rows.where("play_id < 4")).orderBy("play_id").collect()
+    assert [r[L.FEATURES[0]] for r in scaled] == [0.5, 1.0, 2.0]

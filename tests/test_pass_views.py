@@ -11,10 +11,12 @@ import os
 
 import pytest
 
-from fieldlens.plans import passes
+from fieldlens.operators import spatial
+from fieldlens.plans import pass_sql, passes, receivers, storage
 
 START = dt.datetime(2030, 1, 1)
 TAGS = {1: "ball_snap", 21: "pass_forward", 31: "pass_outcome_caught"}
+RUN_TAGS = {1: "ball_snap", 21: "handoff", 31: "tackle"}
 #: Positions at the snap, the pass and the arrival.
 PLACES = {
     1: ("home", "QB", (45.0, 25.0), (44.0, 25.0), (43.0, 25.0)),
@@ -25,9 +27,9 @@ PLACES = {
 BALL = ((50.0, 25.0), (44.0, 25.0), (70.0, 11.0))
 
 
-def tracking_of(play, without_ball_at=None, repeated=False, second_passer=False):
+def tracking_of(play, without_ball_at=None, repeated=False, second_passer=False, tags=TAGS):
     rows = []
-    for i, (frame, tag) in enumerate(TAGS.items()):
+    for i, (frame, tag) in enumerate(tags.items()):
         seen = {"frame_id": frame, "event": tag, "time": START + dt.timedelta(seconds=frame / 10),
                 "game_id": 1, "play_id": play, "speed": 0.0, "distance": 0.0}
         if frame != without_ball_at:
@@ -43,7 +45,7 @@ def tracking_of(play, without_ball_at=None, repeated=False, second_passer=False)
 
 @pytest.fixture(scope="module")
 def league(spark, sf001, tmp_path_factory):
-    """Play 1 is plain, 2 repeats all rows, 3 lacks the ball at the arrival, and 4 has a second quarterback."""
+    """Play 1 is plain, 2 repeats all rows, 3 lacks the ball at the arrival, 4 has a second quarterback, and 5 is a run."""
     folder = str(tmp_path_factory.mktemp("league"))
     play = {"game_id": 1, "quarter": 1, "game_clock": "10:00:00", "down": 1, "yards_to_go": 10.0, "possession_team": "AAA",
             "yardline_side": "AAA", "yardline_number": 40.0, "pass_result": "C", "pass_length": 20.0, "is_penalty": False,
@@ -52,8 +54,9 @@ def league(spark, sf001, tmp_path_factory):
         "games": [{"game_id": 1, "home_team_abbr": "AAA", "visitor_team_abbr": "BBB"}] * 2,
         "players": [{"nfl_id": n, "position_abbr": p[1], "height": "6-2", "weight": 200} for n, p in PLACES.items()]
                    + [{"nfl_id": 5, "position_abbr": "QB", "height": "74", "weight": 210}],
-        "plays": [{**play, "play_id": n} for n in (1, 2, 2, 3, 4)],
-        "tracking": (tracking_of(1) + tracking_of(2, repeated=True) + tracking_of(3, without_ball_at=31)
+        "plays": [{**play, "play_id": n} for n in (1, 2, 2, 3, 4)]
+                 + [{**play, "play_id": 5, "pass_result": None, "pass_length": None, "number_of_pass_rushers": None}] * 2,
+        "tracking": (tracking_of(5, repeated=True, tags=RUN_TAGS) + tracking_of(1) + tracking_of(2, repeated=True) + tracking_of(3, without_ball_at=31)
                      + tracking_of(4, second_passer=True)),
         "play_by_play": [{"game_id": 1, "play_id": n, "epa": 1.5} for n in (1, 2, 2, 3, 4)],
     }
@@ -122,3 +125,64 @@ def test_player_view_keeps_players_seen_at_every_stage(spark, league):
         "play_id", "nfl_id", "arrived_pred_x", "arrived_pred_y", "arrived_pred_ball_distance").distinct().collect()
     assert {(r["play_id"], r["nfl_id"]) for r in rows} == {(p, n) for p in COMPLETE for n in range(1, 6) if n < 5 or p == 4}
     assert {tuple(r)[2:] for r in rows if r["nfl_id"] == 3} == {(64.0, 13.0, 6.32)}
+
+
+def test_separation_while_the_pass_is_in_the_air(spark, league):
+    found = by_play(passes.target_separation_track(spark, league))
+    assert set(found) == COMPLETE
+    for rows in found.values():
+        assert {(r["frame_id"], r["receiver_nfl_id"], r["seconds_since_pass"], r["ball_distance"], r["separation"],
+                 r["defender_nfl_id"]) for r in rows} == {(21, 2, 0.0, 23.43, 3.61, 3), (31, 2, 1.0, 1.0, 2.24, 3)}
+        assert len(rows) == 2
+
+
+def test_run_features(spark, league):
+    (row,) = passes.run_features(spark, league).collect()
+    assert tuple(row) == ("1-5", 1, 5, 2, "WR", 1.0, 29.53, 5.0, 1, 10.0, 60.0, None, None)
+
+
+def test_corrected_completion_features(spark, league):
+    found = {r["gameplay_id"]: r for r in passes.expected_completion_corrected(spark, league).collect()}
+    assert {key: r["qb_nfl_id"] for key, r in found.items()} == {"1-1": 1, "1-2": 1, "1-4": 5}
+    for row in found.values():
+        assert (row["receiver_nfl_id"], row["receiver_name"]) == (2, "Player 2")
+        assert row["throw_direction"] == pytest.approx(118.3, abs=0.01)
+
+
+def test_corrected_features_follow_the_earliest_rows(spark, sf001):
+    """The spread of the route runners, worked out again in pandas from the snapshots and the pass view's players."""
+    stages = passes.pass_player_stages(spark, sf001).toPandas()
+    shots = passes.event_snapshots_earliest_row(spark, sf001).toPandas()
+    key = ["game_id", "play_id", "nfl_id"]
+    rows = stages.drop(columns=["snap_x", "snap_y", "pass_x", "pass_y"])
+    for stage in ("snap", "pass"):
+        rows = rows.merge(shots[shots.stage == stage][[*key, "x", "y"]].rename(
+            columns={"x": f"{stage}_x", "y": f"{stage}_y"}), on=key)
+    kinds = passes.play_personnel_types(spark, sf001).toPandas()
+    downfield = passes.pass_plays(spark, sf001).toPandas()[key[:2]]
+    rows = rows.merge(kinds[kinds.personnel_offense_type == "conventional"], on=key[:2]).merge(downfield, on=key[:2])
+    crossed = (rows.snap_x - rows.snap_ball_x) * (rows.pass_x - rows.snap_ball_x) < 0
+    runs = rows[(rows.player_side == "offense") & rows.position.isin(["RB", "WR", "FB", "TE"])
+                & (crossed | ((rows.pass_y - rows.snap_y).abs() > 5))]
+    expected = {k: (len(g), g.snap_y.max() - g.snap_y.min(), g.pass_x.max() - g.pass_x.min())
+                for k, g in runs.groupby(key[:2])}
+    found = {(r["game_id"], r["play_id"]): (r["receiver_count"], r["snap_y_diff"], r["pass_x_diff"])
+             for r in receivers.completion_features_corrected(spark, sf001).collect()}
+    assert found.keys() == expected.keys() and len(found) > 10
+    for play, values in found.items():
+        assert values == pytest.approx(expected[play])
+
+
+def test_sql_files_agree_with_the_jobs(spark, league):
+    def rows(df):
+        return sorted([tuple(round(v, 2) + 0.0 if isinstance(v, float) else v for v in r) for r in df.collect()], key=str)
+
+    counts = {r["table_name"]: tuple(r)[1:] for r in storage.run_pass_view_sql(spark, league).collect()}
+    # the game is listed twice, so each side of a pair is there twice
+    assert counts == {"expected_completion": (3, 3, 32), "relative_speed": (12, 3, 63)}
+    assert storage.run_pass_view_sql(spark, league).count() == 2
+    summary = passes.expected_completion(spark, league)
+    assert rows(spark.table("expected_completion").select(*summary.columns)) == rows(summary)
+    pairs = spatial.target_pairs(spark.table("passes_enhanced"))
+    assert spark.sql(pass_sql.read_sql("relative_speed")).columns == pairs.columns
+    assert rows(spark.table("relative_speed")) == rows(pairs)

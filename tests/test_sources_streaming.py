@@ -126,3 +126,14 @@ def test_streams_handle_late_rows_and_restarts(spark):
     want_s = INC.snapshots_of(full)
     got_s = spark.table(table_s).select(*want_s.columns)
     assert got_s.exceptAll(want_s).count() == 0 and want_s.exceptAll(got_s).count() == 0
+
+
+def test_column_types_follow_from_the_values(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('flag,whole,number,text,none,big\nTrue, 7 ,1.5,6-2,NA,1\nfalse,NA,-2,"say ""a, b""",,99999999999999999999\n')
+    (tmp_path / "b.csv").write_text("whole,flag,number,text,none,big\n-3,TRUE,1e3,7,NaN,2\n")
+    table, columns = CSV.read_csv_inferred(spark, CSV.list_files(spark, str(tmp_path)))
+    assert {c.column_name: (c.data_type, c.non_null_rows, c.rows) for c in columns} == {
+        "flag": ("boolean", 3, 3), "whole": ("bigint", 2, 3), "number": ("double", 3, 3),
+        "text": ("string", 3, 3), "none": ("string", 0, 3), "big": ("double", 3, 3)}
+    assert {tuple(r)[:4] for r in table.collect()} == {
+        (True, 7, 1.5, "6-2"), (False, None, -2.0, 'say "a, b"'), (True, -3, 1000.0, "7")}
