@@ -255,6 +255,11 @@ def completion_models_evaluation(spark: SparkSession, base_dir: str, scaling: bo
     tables = _stored(quality_tables(all_model_scores(rows, scaling)))
     train, _, _ = _train_test(rows, SCALER_OF["logistic"] if scaling else None)
     register_tables({**tables, "completion_logistic_weights": _weights_table(spark, L.fit_logistic(train))})
+    return class_quality(tables)
+
+
+def class_quality(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per model and class from the quality tables."""
     predicted = tables["completion_class_errors"].groupBy("model", F.col("predicted_class").alias("class_name")).agg(
         F.sum("rows").alias("predicted_rows"),
         F.sum(F.when(F.col("actual_class") == F.col("predicted_class"), F.col("rows")).otherwise(0)).alias("correct_rows"))

@@ -179,3 +179,21 @@ def test_scaling_by_training_rows(spark):
                                  + L.LABEL + " int")
     scaled = L.scale(rows, "maxabs", fit_on=rows.where("play_id < 4")).orderBy("play_id").collect()
     assert [r[L.FEATURES[0]] for r in scaled] == [0.5, 1.0, 2.0]
+
+
+def test_reports_are_read_from_the_quality_tables(spark):
+    schema = "label int, score double, prediction int"
+    right = spark.createDataFrame([(1, 0.9, 1), (0, 0.2, 0), (0, 0.1, 0)], schema)
+    mixed = spark.createDataFrame([(1, 0.9, 1), (0, 0.8, 1), (1, 0.7, 1)], schema)
+    tables = P.quality_tables({"logistic_completion_model": right, "adaboost_completion_model": mixed})
+    found = {(r["model"].split("_")[0], r["class_name"]): tuple(r)[2:] for r in P.class_quality(tables).collect()}
+    assert found == {
+        ("logistic", "complete"): (1, 1, 1, 1.0, 1.0, 1.0, 1.0, 1.0),
+        ("logistic", "not-complete"): (2, 2, 2, 1.0, 1.0, 1.0, 1.0, 1.0),
+        ("adaboost", "complete"): (2, 3, 2, 2 / 3, 1.0, 0.8, 0.5, pytest.approx(5 / 6)),
+        ("adaboost", "not-complete"): (1, 0, 0, 0.0, 0.0, 0.0, 0.5, pytest.approx(5 / 6))}
+    rows = spark.range(50).select(F.lit(1).alias("game_id"), F.col("id").alias("play_id"))
+    report = {r["model"].split("_")[0]: r for r in P.compare_models(rows, tables).collect()}
+    assert {m: tuple(r)[4:] for m, r in report.items()} == {
+        "logistic": (1.0, 1.0, 1.0, 1.0), "adaboost": (2 / 3, 0.5, 2 / 3, 1.0)}
+    assert all(r["train_rows"] + r["test_rows"] == 50 for r in report.values())
