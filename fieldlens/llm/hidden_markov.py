@@ -1,11 +1,12 @@
 """Scoring texts with a hidden Markov language model trained on the collection itself.
 
 Each token of a text is drawn by a latent state, which then passes to the next.  The
-model is trained by Baum-Welch: every task computes expected counts over its part of
-the corpus, Spark adds them up, and the sums give the next model.  Frequent words have a
-probability of their own in each state.  The others share one, which is divided among
-them by their smoothed counts over the whole corpus.  A text's score is its exact
-probability, from the scaled forward recursion over all its tokens.
+model is trained by Baum-Welch over every text.  Each word has a probability of its own
+in each state, so these are a Spark table of expected counts by word and state.  Texts
+are stored in blocks with their distinct words, and in each pass the words of a block
+meet their rows of that table.  Only the start and the moves of states are held by the
+driver.  A text's score is its exact probability, from the scaled forward recursion over
+all its tokens.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,260 +25,218 @@ from fieldlens.llm.words import WHITE_SPACE, byte_values, slices
 from fieldlens.session import materialize
 
 STATES = 8
-#: Words with a probability of their own in each state, and words whose counts every task holds.
-#: The counts of all others are met in a join.
-MODEL_WORDS, HELD_WORDS = 20_000, 400_000
-#: Passes over the whole corpus, after as many over a sample of about so many tokens to find starting values.
-PASSES, SAMPLE_PASSES, SAMPLE_TOKENS = 3, 20, 300_000
-#: Training reads a text in stretches of so many tokens; scoring reads it as a whole.
-STRETCH, STRETCHES = 64, 2048
+#: Texts are stored together until they have so many tokens.
+BLOCK_TOKENS = 1_000_000
+#: Share of a word's count that every state gives it, whatever the state's own expected count.
+COMMON_SHARE = 0.2
+#: Training ends when a pass raises the mean log10 probability of a token by less than this.
+LEAST_RISE = 0.001
 
 _VALUES = byte_values(WHITE_SPACE, fold_case=True)
 #: The token after the last word of every text.
 END = np.uint64(0x2545F4914F6CDD1D)
-_END = int(END.astype(np.int64))
-
-
-@dataclass
-class Counts:
-    """Counts of training tokens: totals, and the words that occur most, by hash."""
-
-    tokens: int
-    types: int
-    hashes: np.ndarray
-    counts: np.ndarray
-    #: The number of each held word in the model, or that of all other words.
-    symbols: np.ndarray
-    #: Number of the model's symbols; the last stands for all words without one of their own.
-    size: int
-    rare_tokens: int
-    rare_types: int
-
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return at, self.hashes[at] == hashes
+#: Expected counts are rows of one value for each state.  Those of a word have this cell;
+#: cell 0 has the first states, the next cells the moves from each state, the last the texts' log10 probability.
+WORD_CELL = -1
+COUNTS = "cell int, word long, times long, " + ", ".join(f"s{i} double" for i in range(STATES))
+_STATE_COLUMNS = [f"s{i}" for i in range(STATES)]
 
 
 @dataclass
 class Model:
+    """Start and moves of the states, and what turns expected counts of words into probabilities."""
+
     first: np.ndarray
-    resumed: np.ndarray
     moves: np.ndarray
-    words: np.ndarray
+    #: Expected tokens of each state, and the tokens and distinct words of all training texts.
+    totals: np.ndarray
+    tokens: int
+    types: int
 
+    @property
+    def mass(self) -> float:
+        """Sum of all smoothed counts: half a token more for each word, and for all unknown words together."""
+        return self.tokens + 0.5 * (self.types + 1)
 
-def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    for batch in batches:
-        for words in slices(batch.column("text"), _VALUES):
-            found, times = np.unique(words.hashes, return_counts=True)
-            hashes, counts = np.concatenate([hashes, found, [END]]), np.concatenate([counts, times, [len(words)]])
-            if len(hashes) > 4_000_000:
-                hashes, counts = _merged(hashes, counts)
-    hashes, counts = _merged(hashes, counts)
-    for i in range(0, len(hashes), 100_000):
-        yield pa.RecordBatch.from_arrays([pa.array(hashes[i:i + 100_000].view(np.int64)), pa.array(counts[i:i + 100_000])],
-                                         names=["word", "times"])
+    def common(self, times: np.ndarray) -> np.ndarray:
+        """The part of each word's probability that is the same in every state."""
+        return (0.5 + COMMON_SHARE * times) / self.mass
 
+    def words(self, times: np.ndarray, expected: np.ndarray) -> np.ndarray:
+        """Probability of each word (rows) in each state; those of all words and one unknown word add up to 1."""
+        own = (1 - COMMON_SHARE) * self.tokens / self.mass
+        return own * expected / np.maximum(self.totals, 1e-300) + self.common(times)[:, None]
 
-def _merged(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    found, at = np.unique(hashes, return_inverse=True)
-    return found, np.bincount(at, counts, len(found)).astype(np.int64)
 
+def _block(parts: list[tuple], nodes: pa.Array, training: bool, number: int) -> pa.RecordBatch:
+    hashes, lengths = (np.concatenate(column) for column in zip(*parts, strict=True))
+    words, symbols, uses = np.unique(hashes, return_inverse=True, return_counts=True)
+    values = [number, training, nodes, lengths, words.view(np.int64), uses, symbols.astype("<u4").tobytes()]
+    kinds = [pa.int64(), pa.bool_(), pa.list_(nodes.type), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int64()),
+             pa.large_binary()]
+    columns = [pa.array([v.to_pylist() if isinstance(v, pa.Array) else v], k) for v, k in zip(values, kinds, strict=True)]
+    columns[-1] = columns[-1].cast(pa.binary())
+    return pa.RecordBatch.from_arrays(columns, names=["block", "training", "nodes", "lengths", "words", "uses", "symbols"])
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """``(word, times)`` of every token of ``texts (text)``, by hash; the end of a text is one."""
-    return texts.select("text").mapInArrow(_count, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
 
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of texts that are either all for training or all not."""
+    number = TaskContext.get().partitionId() << 32
+    held: dict[bool, tuple[list, list]] = {True: ([], []), False: ([], [])}
+    for batch in batches:
+        chosen = batch.column("training").fill_null(False)
+        for training, (parts, nodes) in held.items():
+            rows = batch.filter(chosen if training else pc.invert(chosen))
+            for words in slices(rows.column("text"), _VALUES):
+                parts.append((np.insert(words.hashes, words.offsets[1:], END), np.diff(words.offsets) + 1))
+                nodes.append(rows.column("node").slice(words.first, len(words)))
+                if sum(len(hashes) for hashes, _ in parts) >= BLOCK_TOKENS:
+                    yield _block(parts, pa.concat_arrays(nodes), training, number)
+                    number += 1
+                    parts.clear(), nodes.clear()
+    for training, (parts, nodes) in held.items():
+        if parts:
+            yield _block(parts, pa.concat_arrays(nodes), training, number)
+            number += 1
+
+
+def block_schema(node: str) -> str:
+    """Columns of stored blocks whose texts have keys of type ``node``."""
+    return (f"block long, training boolean, nodes array<{node}>, lengths array<long>, words array<long>, uses array<long>, "
+            "symbols binary")
+
+
+def word_counts(blocks: DataFrame) -> DataFrame:
+    """``(word, times)`` of every token of ``blocks``, by hash; the end of a text is one."""
+    return (blocks.select(F.explode(F.arrays_zip("words", "uses")).alias("w"))
+            .groupBy(F.col("w.words").alias("word")).agg(F.sum("w.uses").alias("times")))
+
+
+class _Forward:
+    """The scaled forward recursion over whole texts side by side, the longest first.
+
+    Tokens are held in order of their place in the text, so that those of one place lie together.
+    """
 
-def _least_count(levels: list[tuple[int, int]], most: int) -> int:
-    """The lowest count from which on there are at most so many words."""
-    total, least = 0, levels[0][0] + 1 if levels else 1
-    for times, words in levels:
-        total += words
-        if total > most:
-            break
-        least = times
-    return least
-
-
-def frequent_words(counted: DataFrame) -> Counts:
-    """The totals of ``counted`` and its most frequent words, at most ``HELD_WORDS``; the end of text is one always."""
-    levels = sorted(((r["times"], r["words"]) for r in counted.groupBy("times").agg(F.count("*").alias("words")).collect()),
-                    reverse=True)
-    held = counted.where((F.col("times") >= _least_count(levels, HELD_WORDS)) | (F.col("word") == _END)).toArrow()
-    hashes, times = held["word"].to_numpy().view(np.uint64), held["times"].to_numpy()
-    order = np.argsort(hashes)
-    hashes, times = hashes[order], times[order]
-    own = (times >= _least_count(levels, MODEL_WORDS)) | (hashes == END)
-    symbols = np.where(own, np.cumsum(own) - 1, own.sum())
-    tokens, types = sum(t * w for t, w in levels), sum(w for _, w in levels)
-    if not len(hashes):
-        hashes, times, symbols = np.array([END]), np.zeros(1, np.int64), np.zeros(1, np.int64)
-        own = np.ones(1, bool)
-    return Counts(tokens, types, hashes, times, symbols, int(own.sum()) + 1, tokens - int(times[own].sum()), types - int((own & (times > 0)).sum()))
-
-
-ENCODED = "symbols binary, n_tokens long, n_known long, base double, rare double, others array<long>"
-
-
-def _encode(counts: Counts):
-    """A text's symbols, and its sums over words whose counts are held; the hashes of all others are listed."""
-    logs = np.log10(counts.counts + 0.5)
-
-    def encode(texts: pa.Array) -> pa.Array:
-        columns: list[list] = [[] for _ in range(6)]
-        for words in slices(texts, _VALUES):
-            hashes = np.insert(words.hashes, words.offsets[1:], END)
-            offsets = words.offsets + np.arange(len(words.offsets))
-            at, held = counts.find(hashes)
-            symbols = np.where(held, counts.symbols[at], counts.size - 1).astype("<u2")
-            rare = symbols == counts.size - 1
-            known = np.concatenate([[0], np.cumsum(held & (counts.counts[at] > 0))])
-            base = np.concatenate([[0], np.cumsum(np.where(held, logs[at], 0))])
-            shared = np.concatenate([[0], np.cumsum(np.where(held & rare, logs[at], 0))])
-            missing = np.flatnonzero(~held)
-            bounds = np.searchsorted(missing, offsets)
-            values = hashes[missing].view(np.int64)
-            columns[0] += [symbols[a:b].tobytes() for a, b in zip(offsets, offsets[1:])]
-            columns[1] += np.diff(offsets).tolist()
-            for column, sums in zip(columns[2:5], (known, base, shared), strict=True):
-                column += (sums[offsets[1:]] - sums[offsets[:-1]]).tolist()
-            columns[5] += [values[a:b] for a, b in zip(bounds, bounds[1:])]
-        kinds = [pa.binary(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64())]
-        return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-                                          names=["symbols", "n_tokens", "n_known", "base", "rare", "others"])
-
-    return F.arrow_udf(encode, ENCODED)
-
-
-def _stretches(texts: Iterable[bytes], blank: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Blocks of stretches as rows, filled up with ``blank``, and which of them begin a text."""
-    rows, begins = [], []
-    for text in texts:
-        symbols = np.frombuffer(text, "<u2")
-        padded = np.full(-(-len(symbols) // STRETCH) * STRETCH, blank, np.int64)
-        padded[:len(symbols)] = symbols
-        rows.append(padded.reshape(-1, STRETCH))
-        begins.append(np.arange(len(rows[-1])) == 0)
-        if sum(map(len, rows)) >= STRETCHES:
-            yield np.concatenate(rows), np.concatenate(begins)
-            rows, begins = [], []
-    if rows:
-        yield np.concatenate(rows), np.concatenate(begins)
-
-
-def expected_counts(model: Model, texts: Iterable[bytes]) -> np.ndarray:
-    """Expected counts of first states, resumed states, moves and words, as rows for each state."""
-    states, size = model.words.shape
-    words = np.vstack([model.words.T, np.ones(states)])
-    sums = np.zeros((states, 2 + states + size + 1))
-    for rows, begins in _stretches(texts, size):
-        for low in range(0, len(rows), STRETCHES):
-            part, start = rows[low:low + STRETCHES], begins[low:low + STRETCHES]
-            drawn = words[part.T]
-            ahead = np.empty_like(drawn)
-            state = np.where(start[:, None], model.first, model.resumed)
-            for t in range(STRETCH):
-                ahead[t] = state * drawn[t]
-                ahead[t] /= ahead[t].sum(axis=1, keepdims=True)
-                state = ahead[t] @ model.moves
-            back = np.ones_like(state)
-            for t in range(STRETCH - 1, -1, -1):
-                here = ahead[t] * back
-                ahead[t] = here / here.sum(axis=1, keepdims=True)
-                if t:
-                    onward = drawn[t] * back
-                    before = ahead[t - 1]
-                    reach = before @ model.moves
-                    weight = (part[:, t] != size) / (reach * onward).sum(axis=1)
-                    sums[:, 2:2 + states] += model.moves * ((before * weight[:, None]).T @ onward)
-                    back = onward @ model.moves.T
-                    back /= back.max(axis=1, keepdims=True)
-            sums[:, 0] += ahead[0][start].sum(axis=0)
-            sums[:, 1] += ahead[0][~start].sum(axis=0)
-            flat = part.T.ravel()
-            for s in range(states):
-                sums[s, 2 + states:] += np.bincount(flat, ahead[:, :, s].ravel(), size + 1)
-    return sums[:, :-1]
-
-
-def next_model(sums: np.ndarray, shares: np.ndarray) -> Model:
-    """The most likely model for these expected counts, smoothed by each word's share of all tokens."""
-    states = len(sums)
-    moves, words = sums[:, 2:2 + states] + 0.1, sums[:, 2 + states:] + 50 * shares
-    first, resumed = sums[:, 0] + 0.1, sums[:, 1] + 0.1
-    return Model(first / first.sum(), resumed / resumed.sum(), moves / moves.sum(axis=1, keepdims=True),
-                 words / words.sum(axis=1, keepdims=True))
-
-
-def _starting_model(sample: list[bytes], shares: np.ndarray) -> Model:
-    """Passes over a sample, from states that each lean to the words of one of its texts.
-
-    The texts are chosen one after the other, each the least like those before.
+    def __init__(self, model: Model, words: np.ndarray, symbols: np.ndarray, lengths: np.ndarray):
+        self.order = np.argsort(-lengths, kind="stable")
+        starts, sorted_lengths = (np.cumsum(lengths) - lengths)[self.order], lengths[self.order]
+        places = np.arange(int(lengths.max(initial=0)))
+        #: How many texts have a token at each place, and where the tokens of each place begin.
+        self.going = np.searchsorted(-sorted_lengths, -places, "left")
+        self.edges = np.concatenate([[0], np.cumsum(self.going)])
+        self.symbols = np.empty(len(symbols), np.int64)
+        for t, (n, at) in enumerate(zip(self.going, self.edges)):
+            self.symbols[at:at + n] = symbols[starts[:n] + t]
+        self.drawn = words[self.symbols]
+        self.states, self.scales = np.empty_like(self.drawn), np.empty(len(symbols))
+        sums = np.zeros(len(lengths))
+        state = np.broadcast_to(model.first, (len(lengths), len(model.first)))
+        for n, at in zip(self.going, self.edges):
+            here = state[:n] * self.drawn[at:at + n]
+            scale = here.sum(axis=1)
+            here /= scale[:, None]
+            self.states[at:at + n], self.scales[at:at + n] = here, scale
+            sums[:n] += np.log10(scale)
+            state = here @ model.moves
+        self.scores = np.empty(len(lengths))
+        self.scores[self.order] = sums
+
+
+def forward_scores(model: Model, words: np.ndarray, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The exact log10 probability of each whole text; ``symbols`` are rows of ``words``, text after text."""
+    return _Forward(model, words, symbols, lengths).scores
+
+
+def expected_counts(model: Model, words: np.ndarray, symbols: np.ndarray,
+                    lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """Expected counts of first states, moves and words (rows) over whole texts, and the texts' log10 probability."""
+    ahead = _Forward(model, words, symbols, lengths)
+    states, moves = ahead.states, np.zeros_like(model.moves)
+    back = np.ones((0, len(model.first)))
+    for t in range(len(ahead.going) - 1, -1, -1):
+        n, at = ahead.going[t], ahead.edges[t]
+        back = np.concatenate([back, np.ones((n - len(back), back.shape[1]))])
+        if t:
+            onward = ahead.drawn[at:at + n] * back / ahead.scales[at:at + n, None]
+            before = ahead.edges[t - 1]
+            moves += states[before:before + n].T @ onward
+        states[at:at + n] *= back
+        if t:
+            back = onward @ model.moves.T
+    first = states[:len(lengths)].sum(axis=0)
+    uses = np.stack([np.bincount(ahead.symbols, states[:, s], len(words)) for s in range(states.shape[1])], axis=1)
+    return first, moves * model.moves, uses, float(ahead.scores.sum())
+
+
+def _columns(table: pa.Table, names: list[str]) -> np.ndarray:
+    return np.stack([table.column(c).to_numpy() for c in names], axis=1)
+
+
+def _read_block(block: pa.Table, met: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A block's symbols and text lengths, and the hash, count and expected counts of each of its words."""
+    met = met.sort_by("slot")
+    return (np.frombuffer(block.column("symbols")[0].as_py(), "<u4"), block.column("lengths")[0].values.to_numpy(),
+            met.column("word").to_numpy(), met.column("times").to_numpy(), _columns(met, _STATE_COLUMNS))
+
+
+def _with_words(blocks: DataFrame, table: DataFrame):
+    """Each of ``blocks`` together with the rows of ``table`` for its words; unknown words have counts of 0."""
+    used = blocks.select(F.col("block").alias("home"), F.posexplode("words").alias("slot", "word"))
+    met = used.join(table, "word", "left").select(
+        "home", "slot", "word", F.coalesce("times", F.lit(0)).alias("times"),
+        *(F.coalesce(c, F.lit(0.0)).alias(c) for c in _STATE_COLUMNS))
+    return blocks.drop("words", "uses").groupBy("block").cogroup(met.groupBy("home"))
+
+
+def _one_pass(blocks: DataFrame, table: DataFrame, model: Model) -> DataFrame:
+    """The next table of expected counts, with the cells for the driver."""
+
+    def expect(block: pa.Table, met: pa.Table) -> pa.Table:
+        symbols, lengths, hashes, times, expected = _read_block(block, met)
+        words = model.words(times, expected)
+        first, moves, uses, score = expected_counts(model, words, symbols, lengths)
+        uses *= 1 - model.common(times)[:, None] / words
+        values = np.vstack([uses, first, moves, np.full(STATES, score)])
+        none = [None] * (STATES + 2)
+        return pa.table([pa.array([WORD_CELL] * len(hashes) + list(range(STATES + 2)), pa.int32()),
+                         pa.array(hashes.tolist() + none, pa.int64()), pa.array(times.tolist() + none, pa.int64()),
+                         *(pa.array(v) for v in values.T)], names=["cell", "word", "times", *_STATE_COLUMNS])
+
+    return materialize(_with_words(blocks, table).applyInArrow(expect, COUNTS).groupBy("cell", "word").agg(
+        F.max("times").alias("times"), *(F.sum(c).alias(c) for c in _STATE_COLUMNS)))
+
+
+def _starting_table(counted: DataFrame) -> DataFrame:
+    """Expected counts to begin with: every word leans to one state, by its hash."""
+    state = F.pmod(F.xxhash64("word"), F.lit(STATES))
+    return counted.select("word", "times", *(
+        (F.col("times") * F.when(state == i, 0.5 + 0.5 / STATES).otherwise(0.5 / STATES)).alias(c)
+        for i, c in enumerate(_STATE_COLUMNS)))
+
+
+def train(blocks: DataFrame, counted: DataFrame) -> tuple[Model, DataFrame]:
+    """Baum-Welch over all of ``blocks`` until their probability stops rising, with the table of expected counts.
+
+    ``counted (word, times)`` are the counts of all words of the blocks.
     """
-    states, size = STATES, len(shares)
-    uses = [np.bincount(np.frombuffer(t, "<u2"), minlength=size) for t in sorted(sample, key=len, reverse=True)[:200]]
-    leaning = np.zeros((states, size))
-    if uses:
-        profiles = np.sqrt(np.array([u / u.sum() for u in uses]))
-        chosen = [0]
-        while len(chosen) < min(states, len(uses)):
-            chosen.append(int((profiles @ profiles[chosen].T).max(axis=1).argmin()))
-        leaning[:len(chosen)] = [uses[i] for i in chosen]
-    words = leaning / np.maximum(1, leaning.sum(axis=1, keepdims=True)) + shares
-    moves = np.full((states, states), 0.05 / states) + 0.95 * np.eye(states)
-    even = np.full(states, 1 / states)
-    model = Model(even, even, moves / moves.sum(axis=1, keepdims=True), words / words.sum(axis=1, keepdims=True))
-    for _ in range(SAMPLE_PASSES):
-        model = next_model(expected_counts(model, sample), shares)
-    return model
-
-
-def train(encoded: DataFrame, counts: Counts) -> Model:
-    """Baum-Welch over every text of ``encoded (symbols)``, from starting values found on a bounded sample."""
-    shares = np.bincount(counts.symbols, counts.counts, counts.size)
-    shares[-1] = counts.rare_tokens
-    shares = (shares + 0.5) / (shares + 0.5).sum()
-    sample, left = [], SAMPLE_TOKENS
-    for row in encoded.select("symbols").limit(300).collect():
-        if left > 0:
-            sample.append(bytes(row["symbols"]))
-            left -= len(sample[-1]) // 2
-    model = _starting_model(sample, shares)
-    width = 2 + STATES + counts.size
-    for _ in range(PASSES):
-        def expected(batches: Iterable[pa.RecordBatch], model: Model = model) -> Iterator[pa.RecordBatch]:
-            sums = expected_counts(model, (t.as_py() for b in batches for t in b.column("symbols"))).ravel()
-            cells = np.flatnonzero(sums)
-            yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(sums[cells])], names=["cell", "value"])
-
-        added = (encoded.select("symbols").mapInArrow(expected, "cell long, value double")
-                 .groupBy("cell").agg(F.sum("value").alias("value")).toArrow())
-        sums = np.zeros(STATES * width)
-        sums[added["cell"].to_numpy()] = added["value"].to_numpy()
-        model = next_model(sums.reshape(STATES, width), shares)
-    return model
-
-
-def forward_scores(model: Model, texts: list[bytes]) -> np.ndarray:
-    """The exact log10 probability of each whole text's symbols, by the scaled forward recursion."""
-    lengths = np.array([len(t) // 2 for t in texts])
-    order = np.argsort(-lengths, kind="stable")
-    symbols = np.frombuffer(b"".join(texts), "<u2")
-    starts, lengths = (np.cumsum(lengths) - lengths)[order], lengths[order]
-    drawn = np.ascontiguousarray(model.words.T)
-    scores = np.zeros(len(texts))
-    state = np.broadcast_to(model.first, (len(texts), len(model.first)))
-    for t in range(int(lengths.max(initial=0))):
-        going = int(np.searchsorted(-lengths, -t, "left"))
-        state = state[:going] * drawn[symbols[starts[:going] + t]]
-        scale = state.sum(axis=1)
-        scores[:going] += np.log10(scale)
-        state = (state / scale[:, None]) @ model.moves
-    found = np.empty(len(texts))
-    found[order] = scores
-    return found
+    table = materialize(_starting_table(counted))
+    sums = table.agg(F.sum("times"), F.count("*"), *(F.sum(c) for c in _STATE_COLUMNS)).first()
+    tokens, types = sums[0] or 0, sums[1]
+    model = Model(np.full(STATES, 1 / STATES), np.full((STATES, STATES), 0.5 / STATES) + 0.5 * np.eye(STATES),
+                  np.array([s or 0.0 for s in sums[2:]]), tokens, types)
+    last = -np.inf
+    while tokens:
+        counts = _one_pass(blocks, table, model)
+        cells = counts.groupBy("cell").agg(*(F.sum(c).alias(c) for c in _STATE_COLUMNS)).orderBy("cell").toArrow()
+        values = _columns(cells, _STATE_COLUMNS)
+        first, moves, score = values[1] + 0.1, values[2:-1] + 0.1, values[-1][0] / tokens
+        table = counts.where(F.col("cell") == WORD_CELL).drop("cell")
+        model = Model(first / first.sum(), moves / moves.sum(axis=1, keepdims=True), values[0], tokens, types)
+        if score - last < LEAST_RISE:
+            break
+        last = score
+    return model, table
 
 
 def score_texts(docs: DataFrame, training: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -288,31 +249,21 @@ def score_texts(docs: DataFrame, training: str, key: str = "doc_id", text: str =
     tokens, and ``score`` that by the hidden Markov model.  Keys tell documents apart.
     """
     docs = docs.select(F.col(key).alias("node"), F.col(text).alias("text"), F.expr(training).alias("training"))
-    counted = materialize(word_counts(docs.where("training")))
-    counts = frequent_words(counted)
-    encoded = materialize(docs.select("node", "training", _encode(counts)("text").alias("e")).select("node", "training", "e.*"))
-    model = train(encoded.where("training"), counts)
-
-    others = encoded.select("node", F.explode("others").alias("word")).groupBy("node", "word").agg(
-        F.count("*").alias("uses"))
-    met = (others.join(counted, "word", "left").groupBy("node").agg(
-        F.sum(F.when(F.col("times").isNotNull(), F.col("uses")).otherwise(0)).alias("more_known"),
-        F.sum(F.col("uses") * F.log10(F.coalesce("times", F.lit(0)) + 0.5)).alias("more")))
-    forward = F.arrow_udf(lambda texts: pa.array(forward_scores(model, texts.to_pylist())), "double")
-    scored = encoded.select("node", "n_tokens", "n_known", "base", "rare", forward("symbols").alias("forward"),
-                            _rare_tokens(counts.size - 1)("symbols").alias("n_rare"))
-    all_mass = float(np.log10(counts.tokens + 0.5 * (counts.types + 1)))
-    rare_mass = float(np.log10(counts.rare_tokens + 0.5 * (counts.rare_types + 1)))
-    more = F.coalesce("more", F.lit(0.0))
-    return scored.join(met, "node", "left").select(
-        F.col("node").alias(key), "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        F.lit(counts.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + more - F.col("n_tokens") * all_mass).alias("base_score"),
-        (F.col("forward") + F.col("rare") + more - F.col("n_rare") * rare_mass).alias("score"))
-
-
-def _rare_tokens(rare: int):
-    def count(texts: pa.Array) -> pa.Array:
-        return pa.array([int((np.frombuffer(t, "<u2") == rare).sum()) for t in texts.to_pylist()], pa.int64())
-
-    return F.arrow_udf(count, "long")
+    kind = docs.schema["node"].dataType.simpleString()
+    blocks = materialize(docs.mapInArrow(_blocks, block_schema(kind)))
+    learned = blocks.where("training")
+    model, table = train(learned, word_counts(learned))
+
+    def score(block: pa.Table, met: pa.Table) -> pa.Table:
+        symbols, lengths, _, times, expected = _read_block(block, met)
+        starts = np.cumsum(lengths) - lengths
+        base = np.add.reduceat(np.log10((times + 0.5) / model.mass)[symbols], starts)
+        known = np.add.reduceat((times > 0)[symbols], starts, dtype=np.int64)
+        scores = forward_scores(model, model.words(times, expected), symbols, lengths)
+        return pa.table([block.column("nodes")[0].values, pa.array(lengths), pa.array(known),
+                         pa.array(np.full(len(lengths), model.tokens)), pa.array(base), pa.array(scores)],
+                        names=["node", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    return _with_words(blocks, table).applyInArrow(
+        score, f"node {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    ).withColumnRenamed("node", key)

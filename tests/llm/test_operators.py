@@ -122,16 +122,39 @@ def test_packed_documents_have_no_gaps(spark):
 def test_forward_recursion_equals_the_sum_over_all_state_paths():
     random_, states, size = np.random.default_rng(1), 3, 4
     share = lambda *shape: random_.dirichlet(np.ones(shape[-1]), shape[:-1])
-    model = hidden_markov.Model(share(states), share(states), share(states, states), share(states, size))
+    model, drawn = hidden_markov.Model(share(states), share(states, states), np.ones(states), 7, size), share(states, size).T
     texts = [[0, 3, 1, 1], [2], [1, 0]]
-    scores = hidden_markov.forward_scores(model, [np.array(t, "<u2").tobytes() for t in texts])
+    symbols, lengths = np.concatenate(texts), np.array([len(t) for t in texts])
+    scores = hidden_markov.forward_scores(model, drawn, symbols, lengths)
+    first, moves, uses = np.zeros(states), np.zeros((states, states)), np.zeros((size, states))
     for text, score in zip(texts, scores):
-        total = sum(model.first[path[0]] * model.words[path[0], text[0]] * np.prod(
-            [model.moves[a, b] * model.words[b, w] for a, b, w in zip(path, path[1:], text[1:])])
-            for path in itertools.product(range(states), repeat=len(text)))
+        paths = {path: model.first[path[0]] * drawn[text[0], path[0]] * np.prod(
+            [model.moves[a, b] * drawn[w, b] for a, b, w in zip(path, path[1:], text[1:])])
+            for path in itertools.product(range(states), repeat=len(text))}
+        total = sum(paths.values())
         assert 10 ** score == pytest.approx(total)
-    sums = hidden_markov.expected_counts(model, [np.array(t, "<u2").tobytes() for t in texts])
-    assert sums[:, 0].sum() == pytest.approx(3) and sums[:, 2:5].sum() == pytest.approx(4) and sums[:, 5:].sum() == pytest.approx(7)
+        for path, chance in paths.items():
+            first[path[0]] += chance / total
+            for a, b in zip(path, path[1:]):
+                moves[a, b] += chance / total
+            for w, a in zip(text, path):
+                uses[w, a] += chance / total
+    found = hidden_markov.expected_counts(model, drawn, symbols, lengths)
+    assert found[0].sum() == pytest.approx(3) and found[1].sum() == pytest.approx(4) and found[2].sum() == pytest.approx(7)
+    for counts, expected in zip(found, (first, moves, uses)):
+        assert counts == pytest.approx(expected)
+
+
+def test_every_word_has_its_own_probability_in_each_state(spark):
+    rows = [(i, " ".join(f"w{j}" for j in range(300 * i, 300 * i + 600)), "") for i in range(80)]
+    docs = frame(spark, rows).selectExpr("doc_id AS node", "text", "true AS training")
+    blocks = docs.mapInArrow(hidden_markov._blocks, hidden_markov.block_schema("bigint")).localCheckpoint()
+    model, table = hidden_markov.train(blocks, hidden_markov.word_counts(blocks))
+    found = table.toPandas()
+    assert len(found) == found["word"].nunique() == model.types == 300 * 81 + 1
+    words = model.words(found["times"].to_numpy(), found[[f"s{i}" for i in range(hidden_markov.STATES)]].to_numpy())
+    assert words.sum(axis=0) + 0.5 / model.mass == pytest.approx(1)
+    assert (words.max(axis=1) > 1.5 * words.min(axis=1)).mean() > 0.9
 
 
 def test_language_model_beats_single_words_on_held_out_texts(spark):
