@@ -2,7 +2,8 @@
 
 Words repeat, so each task keeps the ids of the words it has met and joins them.
 Texts with characters beyond Latin script go to the encoder whole; the ids are
-the same either way.
+the same either way.  Texts that contain a token added to the vocabulary, such as
+an end-of-text mark, go to the ``tokenizers`` library, which gives it its own id.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import re
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 #: How the vocabulary's encoder splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -25,9 +27,10 @@ REMEMBERED = 400_000
 
 
 class _Remembered(dict):
-    def __init__(self, encoding: tiktoken.Encoding):
+    def __init__(self, encoding: tiktoken.Encoding, added: set[str]):
         super().__init__()
         self.encoding = encoding
+        self.added = re.compile("|".join(map(re.escape, added)) or r"(?!)")
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
@@ -53,16 +56,23 @@ def _remembered(path: str) -> _Remembered:
         content = json.load(file)
     alphabet, special = _byte_alphabet(), {t["content"] for t in content.get("added_tokens", ())}
     ranks = {bytes(alphabet[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
-    return _Remembered(tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}))
+    return _Remembered(tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), special)
+
+
+@functools.lru_cache(maxsize=2)
+def _tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
 
 
 def token_bytes(text: str, path: str) -> bytes:
     """The ids of the whole text, each as four little-endian bytes.
 
     ``path`` is a vocabulary file of the ``tokenizers`` library, which must exist on
-    every node.  Strings of special tokens in a text are ordinary text.
+    every node.  A token added to the vocabulary has its own id wherever it stands in a text.
     """
     known = _remembered(path)
+    if known.added.search(text):
+        return _as_bytes(_tokenizer(path).encode(text, add_special_tokens=False).ids)
     if _LATIN.fullmatch(text):
         return b"".join(map(known.__getitem__, _LATIN_SPLIT.findall(text)))
     return _as_bytes(known.encoding.encode_ordinary(text))

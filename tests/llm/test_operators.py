@@ -9,10 +9,12 @@ import re
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from fieldlens.llm import (decontamination, groups, hidden_markov, language, near_duplicates, packing, pages, repeats,
                            secret_scan, sharding, vectors)
 from fieldlens.llm.queries import tokenizer_path
+from fieldlens.llm.tokens import token_bytes
 
 DOCS = "doc_id long, text string, shard string"
 ODD = [(900, None, "a"), (901, "", None), (902, " \n\t ", "b"), (903, "é", "c"), (904, "x" * 300_000, "d")]
@@ -109,6 +111,14 @@ def test_packing_plan_holds_every_piece_once(counts):
     assert sum(times for times, _ in runs) <= 1.02 * least + 1
 
 
+def test_tokens_added_to_the_vocabulary_keep_their_ids():
+    end, path = "<|endoftext|>", tokenizer_path()
+    whole = Tokenizer.from_file(path)
+    for text in (f"a {end} b", end, f"x{end}{end}  y", f"é {end}\n\n語", "a <|endoftext b", "it's  plain\n"):
+        ids = np.frombuffer(token_bytes(text, path), "<u4").tolist()
+        assert ids == whole.encode(text, add_special_tokens=False).ids and (50256 in ids) == (end in text)
+
+
 def test_packed_documents_have_no_gaps(spark):
     rows = [(i, sentence(i, 40 * i), "") for i in range(20)] + ODD
     packed = packing.pack_documents(frame(spark, rows), tokenizer_path()).toPandas()
