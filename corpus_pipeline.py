@@ -22,9 +22,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: that with the smallest id."""
-    groups = near_duplicates.near_duplicates(docs)
-    return docs.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi")
+    """One row of each group of near duplicates: that with the smallest id, and of those the first stored.
+
+    Rows are told apart by a key of their own.  So rows that repeat a document are near
+    duplicates like any others, and a document without an id stays unless its group has one with an id.
+    """
+    rows = materialize(docs.withColumn("row", F.monotonically_increasing_id()))
+    groups = near_duplicates.near_duplicates(rows, key="row").select("row", "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    kept = (groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id")
+            .agg(F.min(order)["row"].alias("row")).select("row"))
+    return rows.join(kept, "row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

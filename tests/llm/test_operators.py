@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from fieldlens.llm import (decontamination, groups, hidden_markov, language, near_duplicates, packing, pages, repeats,
                            secret_scan, sharding, vectors)
 from fieldlens.llm.queries import tokenizer_path
@@ -56,6 +57,14 @@ def test_near_duplicates_link_at_the_bar(spark):
     assert near_duplicates.near_duplicates(frame(spark, rows).limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_with_repeated_and_missing_ids(spark):
+    rows = [(1, sentence(1), "a"), (1, sentence(1), "a"), (1, sentence(2), "a"), (None, sentence(3), "b"), (None, sentence(3), "b"),
+            (None, sentence(4), "c"), (5, sentence(4), "d"), (3, sentence(4), "e"), (7, sentence(5), "f")]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, frame(spark, rows), "")
+    assert kept.columns == ["doc_id", "text", "shard"]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted({rows[i] for i in (0, 2, 3, 7, 8)}, key=str)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 20)] + [(100, 100 + i) for i in range(1, 50)] + [(7, 7)]
     found = {r.node: r.component for r in groups.connected(spark.createDataFrame(links, "a long, b long")).collect()}
