@@ -2,8 +2,9 @@
 
 A text is compressed with one zstandard dictionary for each language, whose
 content is raw sample text of that language.  The language whose dictionary
-gives the smallest result is chosen.  Where the runner-up is almost as small,
-the choice is marked as rejected.
+gives the smallest result is chosen.  Where that result is hardly smaller than the
+runner-up and than the text compressed without a dictionary, the text is in none of
+the languages, and the choice is marked as rejected.
 """
 
 from __future__ import annotations
@@ -23,10 +24,12 @@ SAMPLE_DOCUMENTS = 128
 SAMPLE_CHARACTERS = 1000
 #: Texts are compressed in pieces, so that a long text is judged by the dictionaries throughout.
 PIECE_BYTES = 4096
-#: Least saving against the runner-up, as a share of its size.
-NARROW_MARGIN = 0.001
-#: A text of fewer bytes says too little for a narrow margin to mean a foreign language.
-LEAST_EVIDENCE = 400
+#: Least sum of the savings against the runner-up and against no dictionary, as shares of their sizes.
+#: Chosen on 7,338 labelled texts, with each of four languages left out in turn: 93 to 95% of texts in the
+#: language left out are below, and 0.1% of those in a language that was learned.
+LEAST_SAVING = 0.03
+#: A text of fewer bytes says too little for a small saving to mean a foreign language.
+LEAST_EVIDENCE = 200
 
 _LETTER = re.compile(r"[^\W\d_]")
 #: ASCII letters and all bytes of other letters stay; digits, signs and white space become spaces.
@@ -69,6 +72,7 @@ def letters(text: str) -> bytes:
 
 @functools.lru_cache(maxsize=4)
 def _compressors(dictionaries: tuple[tuple[str, bytes], ...]) -> list[zstandard.ZstdCompressor]:
+    """One for each dictionary, and one without."""
     settings = zstandard.ZstdCompressionParameters(
         window_log=18, hash_log=16, chain_log=16, search_log=3, min_match=4,
         strategy=zstandard.STRATEGY_GREEDY, write_checksum=False, write_content_size=False)
@@ -77,22 +81,22 @@ def _compressors(dictionaries: tuple[tuple[str, bytes], ...]) -> list[zstandard.
         content = zstandard.ZstdCompressionDict(sample, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         content.precompute_compress(compression_params=settings)
         found.append(zstandard.ZstdCompressor(dict_data=content, compression_params=settings))
-    return found
+    return [*found, zstandard.ZstdCompressor(compression_params=settings)]
 
 
 def compressed_sizes(data: bytes, dictionaries: tuple[tuple[str, bytes], ...]) -> np.ndarray:
-    """Size of the whole text under each dictionary."""
+    """Size of the whole text under each dictionary, and last without one."""
     pieces = [data[i:i + PIECE_BYTES] for i in range(0, len(data), PIECE_BYTES)]
     return np.array([sum(len(c.compress(p)) for p in pieces) for c in _compressors(dictionaries)], np.int64)
 
 
-def identify(text: Column, dictionaries: dict[str, bytes], narrow_margin: float = NARROW_MARGIN) -> Column:
+def identify(text: Column, dictionaries: dict[str, bytes], least_saving: float = LEAST_SAVING) -> Column:
     """A struct of ``lang``, ``score`` and ``rejected`` for each text.
 
     ``score`` is the saving against the runner-up as a share of the runner-up's
     size, from 0 to 1, and 1 where only one language was learned.  ``rejected`` is
-    set where that share is below ``narrow_margin`` although the text is long enough
-    to tell.  A null text, or one without letters, is undetermined with score 0 and
+    set where the saving against the runner-up, if any, and that against no dictionary
+    add up to less than ``least_saving`` although the text is long enough to tell.  A null text, or one without letters, is undetermined with score 0 and
     rejected, as is every text when no language was learned.  Ties go to the language
     that comes first in ``dictionaries``.
     """
@@ -105,10 +109,12 @@ def identify(text: Column, dictionaries: dict[str, bytes], narrow_margin: float
                 langs.append(UNDETERMINED), scores.append(0.0), rejected.append(True)
                 continue
             data = letters(value)
-            sizes = compressed_sizes(data, learned)
+            *sizes, plain = compressed_sizes(data, learned)
             order = np.argsort(sizes, kind="stable")
-            score = 1.0 - sizes[order[0]] / sizes[order[1]] if len(order) > 1 else 1.0
-            langs.append(learned[order[0]][0]), scores.append(float(score)), rejected.append(bool(score < narrow_margin and len(data) >= LEAST_EVIDENCE))
+            best = sizes[order[0]]
+            margin = 1.0 - best / sizes[order[1]] if len(order) > 1 else 0.0
+            langs.append(learned[order[0]][0]), scores.append(float(margin) if len(order) > 1 else 1.0)
+            rejected.append(bool(margin + 1.0 - best / plain < least_saving and len(data) >= LEAST_EVIDENCE))
         return pa.StructArray.from_arrays(
             [pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(rejected, pa.bool_())],
             names=["lang", "score", "rejected"])

@@ -209,6 +209,17 @@ def test_language_by_compression(spark):
     assert all(found[i].l.lang == "und" and found[i].l.rejected for i in (800, 900, 901, 902))
 
 
+def test_texts_in_a_language_that_was_not_learned_are_rejected(spark):
+    speak = lambda seed, parts: " ".join("".join(random.Random(seed * 999 + i).choices(parts, k=3)) for i in range(30 + seed % 2 * 30))
+    tongues = {"xx": ["tha", "ing", "ou", "er"], "yy": ["ção", "mi", "lho", "ar"], "zz": ["sku", "vje", "dob", "ny"]}
+    texts = [(100 * n + i, speak(100 * n + i, parts), name) for n, (name, parts) in enumerate(tongues.items()) for i in range(40)]
+    labelled = frame(spark, texts, "doc_id long, text string, lang string")
+    for left_out in tongues:
+        learned = language.learn_dictionaries(labelled.where((F.col("lang") != left_out) & (F.col("doc_id") % 100 < 20)))
+        found = labelled.where("doc_id % 100 >= 20").select("lang", language.identify(F.col("text"), learned)["rejected"].alias("r")).collect()
+        assert all(row.r == (row.lang == left_out) for row in found)
+
+
 def test_secrets(spark):
     # credentials made up for the test
     hexadecimal, key = "0123456789abcdef" * 2, "AKIA" + "Q7" * 8
