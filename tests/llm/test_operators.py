@@ -164,6 +164,13 @@ def test_forward_recursion_equals_the_sum_over_all_state_paths():
         assert counts == pytest.approx(expected)
 
 
+def test_language_model_does_not_depend_on_which_texts_are_stored_first(spark):
+    rows = [(i, " ".join(f"{'ab'[i >= 320]}{random.Random(i * 99 + j).randrange(30)}" for j in range(20)), "") for i in range(400)]
+    first, second = (hidden_markov.score_texts(spark.createDataFrame(r, DOCS).coalesce(1), "doc_id % 5 != 1").toPandas()
+                     .set_index("doc_id")["score"].sort_index() for r in (rows, rows[::-1]))
+    assert first.to_numpy() == pytest.approx(second.to_numpy(), rel=1e-5)
+
+
 def test_every_word_has_its_own_probability_in_each_state(spark):
     rows = [(i, " ".join(f"w{j}" for j in range(300 * i, 300 * i + 600)), "") for i in range(80)]
     docs = frame(spark, rows).selectExpr("doc_id AS node", "text", "true AS training")
