@@ -164,6 +164,13 @@ def test_forward_recursion_equals_the_sum_over_all_state_paths():
         assert counts == pytest.approx(expected)
 
 
+def test_moves_are_counted_over_the_whole_of_a_long_text():
+    states, lengths = hidden_markov.STATES, np.array([200, 70])
+    model = hidden_markov.Model(np.full(states, 1 / states), np.full((states, states), 1 / states), np.ones(states), 270, 5)
+    first, moves, uses, _ = hidden_markov.expected_counts(model, np.full((5, states), 0.2), np.arange(270) % 5, lengths)
+    assert (first.sum(), moves.sum(), uses.sum()) == pytest.approx((2, 199 + 69, 270))
+
+
 def test_language_model_does_not_depend_on_which_texts_are_stored_first(spark):
     rows = [(i, " ".join(f"{'ab'[i >= 320]}{random.Random(i * 99 + j).randrange(30)}" for j in range(20)), "") for i in range(400)]
     first, second = (hidden_markov.score_texts(spark.createDataFrame(r, DOCS).coalesce(1), "doc_id % 5 != 1").toPandas()
