@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlens.llm import (decontamination, hidden_markov, language, near_duplicates, packing, pages, repeats,
-                           secret_scan, sharding, vectors)
+from fieldlens.llm import (decontamination, hidden_markov, language, near_duplicates, packing, pages,
+                           quality_rules, repeats, secret_scan, sharding, vectors)
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -72,6 +72,14 @@ def document_secrets(spark: SparkSession, base: str) -> DataFrame:
                         F.sha2("found.base", 256).alias("base_sha256"), "found.spans")
 
 
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's length, symbols and repetitions, and whether it meets all quality rules."""
+    judged = quality_rules.judge(read(spark, base, "documents").select("doc_id", "text"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *(F.col(f"quality.{c}") for c in counts),
+                         (F.size("quality.base_failed") > 0).alias("base_failed"), "quality.kept")
+
+
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every document's group of near duplicates, by shingles of four words."""
     return near_duplicates.near_duplicates(read(spark, base, "documents"), shingle_words=4)
