@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlens.llm import (decontamination, hidden_markov, language, near_duplicates, packing, pages,
-                           quality_rules, repeats, secret_scan, sharding, vectors)
+                           periodic_runs, quality_rules, repeats, secret_scan, sharding, vectors)
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -97,6 +97,23 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     return found.select("doc_id", "repeats.n_words", "repeats.n_removed", F.sha2("repeats.kept", 256).alias("kept_sha256"))
 
 
+def longest_runs(docs: DataFrame) -> DataFrame:
+    """For every document of ``docs (doc_id, text)``, its runs of repeated words, the longest one, and digests.
+
+    Of runs of equal length, the first counts, and of these the one with the smallest period.
+    """
+    found = docs.select("doc_id", periodic_runs.periodic_runs(F.col("text")).alias("found"))
+    longest = F.array_max(F.transform("found.runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    listed = F.array_join(F.transform("found.runs", lambda r: F.concat(F.concat_ws(
+        ",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return (found.withColumn("longest", longest)
+            .withColumns({"start": -F.col("longest.start"), "length": F.col("longest.length"), "period": -F.col("longest.period")})
+            .select("doc_id", F.size("found.runs").cast("long").alias("n_runs"), "start", "length", "period",
+                    F.expr("1000 * length div period").alias("exponent_milli"), F.sha2(listed, 256).alias("runs_sha256"),
+                    F.sha2("found.collapsed", 256).alias("collapsed_sha256")))
+
+
 def page_texts(spark: SparkSession, base: str) -> DataFrame:
     """Every page's main text and its length in code points."""
     found = pages.extract_text(read(spark, base, "pages"))
