@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlens.llm import (decontamination, hidden_markov, language, near_duplicates, packing, pages,
-                           periodic_runs, quality_rules, repeats, secret_scan, sharding, vectors)
+from fieldlens.llm import (conversations, decontamination, hidden_markov, language, near_duplicates, packing,
+                           pages, periodic_runs, quality_rules, repeats, secret_scan, sharding, vectors)
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -55,6 +55,14 @@ def packed_documents(spark: SparkSession, base: str) -> DataFrame:
     return packing.pack_documents(read(spark, base, "documents"), tokenizer_path())
 
 
+def conversation_repairs(messages: DataFrame) -> DataFrame:
+    """For every conversation of ``messages``, its faults, its cheapest repair and a digest of the result."""
+    reports, repaired = conversations.repair_conversations(messages)
+    digests = conversations.digests(repaired).withColumnRenamed("conv_id", "same_id")
+    return reports.join(digests, F.col("conv_id").eqNullSafe(F.col("same_id")), "left").select(
+        *reports.columns, F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
+
+
 def document_languages(spark: SparkSession, base: str) -> DataFrame:
     """Every document's language as told by dictionaries of two thirds of the labelled documents."""
     docs = read(spark, base, "documents")
