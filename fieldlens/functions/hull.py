@@ -62,50 +62,34 @@ def _edge_sum(hull: str, term: str) -> str:
 _TWICE_AREA = "(p.x * NX.y - NX.x * p.y)"
 
 
-def hull_points(coords: str = "coords") -> Column:
-    """The hull's vertices of the distinct points in ``coords``, counter-clockwise."""
-    return F.expr(_hull(coords))
+def _center(axis: str) -> str:
+    """One coordinate of the centre, given the points ``s.c``, their hull ``s.h`` and twice its area ``s.w``."""
+    moment = _edge_sum("s.h", f"(p.{axis} + NX.{axis}) * {_TWICE_AREA}")
+    return (f"CASE WHEN size(s.c) = 1 THEN get(s.c, 0).{axis} "
+            f"WHEN size(s.c) = 2 THEN (get(s.c, 0).{axis} + get(s.c, 1).{axis}) / 2.0 "
+            f"WHEN s.w != 0 THEN {moment} / (3.0 * s.w) "
+            f"WHEN size(s.c) > 2 THEN (array_min(s.c).{axis} + array_max(s.c).{axis}) / 2.0 END")
 
 
-def area_from_hull(hull: str, coords: str) -> Column:
-    """Area in square yards from a ``hull_points`` column; lists under three points give 0."""
-    expr = f"abs({_edge_sum(hull, _TWICE_AREA)}) / 2.0"
-    return F.when(F.size(F.expr(_complete(coords))) < 3, F.lit(0.0)).otherwise(F.expr(expr))
+def hull_shape(coords: str = "coords") -> Column:
+    """Area in square yards and centre of a formation as ``struct<area, center: struct<x, y>>``.
 
-
-def _centroid_from_hull(hull: str, axis: str) -> Column:
-    w = _edge_sum(hull, _TWICE_AREA)
-    m = _edge_sum(hull, f"(p.{axis} + NX.{axis}) * {_TWICE_AREA}")
-    return F.expr(f"CASE WHEN {w} = 0 THEN CAST(NULL AS DOUBLE) ELSE {m} / (3.0 * {w}) END")
-
-
-def center_from_hull(hull: str, coords: str) -> Column:
-    """Centre of a formation as ``struct<x, y>`` from its point list and its ``hull_points`` column.
-
-    See the module notes for degenerate lists.
+    See the module notes for degenerate lists.  The hull is an element of an array with
+    this one element, which gives it a name: an expression that is only written out
+    again would be computed again for every vertex.
     """
-    c = F.expr(_complete(coords))
-    n = F.size(c)
-    first, second = F.get(c, F.lit(0)), F.get(c, F.lit(1))
-    extremes = F.array_sort(F.array_distinct(c))
-    lo, hi = F.get(extremes, F.lit(0)), F.get(extremes, F.size(extremes) - 1)
-    cx, cy = _centroid_from_hull(hull, "x"), _centroid_from_hull(hull, "y")
-
-    def mid(a, b, axis):
-        return (a[axis] + b[axis]) / F.lit(2.0)
-
-    x = (F.when(n == 1, first["x"]).when(n == 2, mid(first, second, "x"))
-         .when(cx.isNotNull(), cx).when(n > 2, mid(lo, hi, "x")))
-    y = (F.when(n == 1, first["y"]).when(n == 2, mid(first, second, "y"))
-         .when(cy.isNotNull(), cy).when(n > 2, mid(lo, hi, "y")))
-    return F.struct(x.alias("x"), y.alias("y"))
+    hull = f"array(named_struct('c', {_complete(coords)}, 'h', {_hull(coords)}))"
+    sized = f"transform({hull}, b -> named_struct('c', b.c, 'h', b.h, 'w', {_edge_sum('b.h', _TWICE_AREA)}))"
+    shape = (f"named_struct('area', CASE WHEN size(s.c) < 3 THEN CAST(0 AS DOUBLE) ELSE abs(s.w) / 2.0 END, "
+             f"'center', named_struct('x', {_center('x')}, 'y', {_center('y')}))")
+    return F.expr(f"get(transform({sized}, s -> {shape}), 0)")
 
 
 def hull_area(coords: str = "coords") -> Column:
     """Area in square yards of the convex hull of the distinct points in ``coords``."""
-    return area_from_hull(f"({_hull(coords)})", coords)
+    return hull_shape(coords)["area"]
 
 
 def hull_center(coords: str = "coords") -> Column:
     """Centre of a formation as ``struct<x, y>`` (see the module notes for degenerate lists)."""
-    return center_from_hull(f"({_hull(coords)})", coords)
+    return hull_shape(coords)["center"]

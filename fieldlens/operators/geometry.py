@@ -66,12 +66,12 @@ def play_formations(runners: DataFrame) -> DataFrame:
 
 def with_hulls(formations: DataFrame) -> DataFrame:
     """Hull area and centre per stage; each stage's hull is built once and read twice."""
-    hulls = formations.withColumns({f"_{s}_hull": H.hull_points(f"{s}_coords") for s in STAGES})
+    shapes = formations.withColumns({f"_{s}_shape": H.hull_shape(f"{s}_coords") for s in STAGES})
     cols = {}
     for s in STAGES:
-        cols[f"{s}_coord_area"] = H.area_from_hull(f"_{s}_hull", f"{s}_coords")
-        cols[f"{s}_coord_center"] = H.center_from_hull(f"_{s}_hull", f"{s}_coords")
-    df = hulls.withColumns(cols).drop(*[f"_{s}_hull" for s in STAGES])
+        cols[f"{s}_coord_area"] = F.col(f"_{s}_shape.area")
+        cols[f"{s}_coord_center"] = F.col(f"_{s}_shape.center")
+    df = shapes.withColumns(cols).drop(*[f"_{s}_shape" for s in STAGES])
     more = {}
     for s in STAGES:
         more[f"{s}_coord_center_x"] = F.col(f"{s}_coord_center.x")
@@ -100,17 +100,18 @@ def completion_features(geometry: DataFrame) -> DataFrame:
                              for c in FEATURE_COLUMNS])
 
 
-def play_cohorts(features: DataFrame) -> DataFrame:
-    """Receiver-count and time-to-throw flags, and the cohort of the hull-area fit; NULL gives false."""
+COHORTS = ("one_receiver", "two_receivers", "three_plus", "over_1s", "under_4s", "area_cohort")
+
+
+def with_cohorts(features: DataFrame) -> DataFrame:
+    """Add receiver-count and time-to-throw flags, and the cohort of the hull-area fit; NULL gives false."""
     n, t = F.col("receiver_count"), F.col("pass_time")
+    flags = {"one_receiver": n == 1, "two_receivers": n == 2, "three_plus": n > 2, "over_1s": t > 1, "under_4s": t < 4}
+    flags["area_cohort"] = (flags["over_1s"] & flags["under_4s"] & flags["three_plus"]
+                            & (F.col("pass_coord_area") > 0) & (F.col("down") == 1))
+    return features.withColumns({name: F.coalesce(c, F.lit(False)) for name, c in flags.items()})
 
-    def flag(c):
-        return F.coalesce(c, F.lit(False))
 
-    df = features.select(
-        *PLAY,
-        flag(n == 1).alias("one_receiver"), flag(n == 2).alias("two_receivers"),
-        flag(n > 2).alias("three_plus"), flag(t > 1).alias("over_1s"), flag(t < 4).alias("under_4s"),
-        flag((F.col("pass_coord_area") > 0) & (F.col("down") == 1)).alias("_area_down"))
-    return df.withColumn("area_cohort", F.col("over_1s") & F.col("under_4s") & F.col("three_plus")
-                         & F.col("_area_down")).drop("_area_down")
+def play_cohorts(features: DataFrame) -> DataFrame:
+    """The flags of ``with_cohorts`` for each play."""
+    return with_cohorts(features).select(*PLAY, *COHORTS)

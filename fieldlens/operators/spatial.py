@@ -214,27 +214,25 @@ PAIR_MEASURES = ("x_rel", "y", "speed", "direction_rel", "velocity_x_rel", "velo
 def target_pairs(df: DataFrame, corrected: bool = False) -> DataFrame:
     """Every targeted receiver paired with every targeted defender of the same attempt.
 
-    Both sides are filtered to the flagged rows (about one per side per play)
-    before the equi-join on the play key, so the join is bounded by the ties.
+    The flagged players of a play, about one on each side, are gathered in one
+    aggregate and paired there, so ``df`` is read once and not joined to itself.
     Inputs and differences are rounded to 3 decimals; heading differences are
     absolute and, when corrected, take the shorter arc.
     """
-    def side(flag, prefix, carry):
-        cols = [F.col("game_id"), F.col("play_id"),
-                F.col("nfl_id").alias(f"{prefix}_nfl_id"),
-                F.col("display_name").alias(f"{prefix}_display_name"),
-                F.col("jersey_number").cast("bigint").alias(f"{prefix}_jersey_number")]
-        for stage in ("pass", "arrived"):
-            for m in PAIR_MEASURES:
-                cols.append(C.round_half_away(F.col(f"{stage}_{m}"), 3).alias(f"{prefix}_{stage}_{m}"))
-        cols += [F.col(c) for c in carry]
-        return df.where(F.col(flag) == 1).select(*cols)
+    def player(prefix):
+        fields = [F.col("nfl_id").alias(f"{prefix}_nfl_id"), F.col("display_name").alias(f"{prefix}_display_name"),
+                  F.col("jersey_number").cast("bigint").alias(f"{prefix}_jersey_number")]
+        return fields + [C.round_half_away(F.col(f"{stage}_{m}"), 3).alias(f"{prefix}_{stage}_{m}")
+                         for stage in ("pass", "arrived") for m in PAIR_MEASURES]
 
     carry = ["time_to_pass", "pass_complete_flag", "play_epa", "play_air_epa", "play_yac_epa",
              "play_comp_air_epa", "play_comp_yac_epa"]
-    rec = side("targeted_receiver_flag", "rec", carry)
-    dfn = side("targeted_defender_flag", "def", [])
-    pairs = rec.join(dfn, PLAY, "inner")
+    receiver, defender = F.col("targeted_receiver_flag") == 1, F.col("targeted_defender_flag") == 1
+    sides = df.where(receiver | defender).groupBy(*PLAY).agg(
+        F.collect_list(F.when(receiver, F.struct(*carry, *player("rec")))).alias("_receivers"),
+        F.collect_list(F.when(defender, F.struct(*player("def")))).alias("_defenders"))
+    pairs = (sides.select(*PLAY, F.explode("_receivers").alias("_receiver"), "_defenders")
+             .select(*PLAY, "_receiver.*", F.explode("_defenders").alias("_defender")).select("*", "_defender.*"))
     diffs = {}
     for stage in ("pass", "arrived"):
         for m in PAIR_MEASURES:

@@ -76,10 +76,11 @@ def kernel_density(values: DataFrame, points: int = 100, group_col: str = "group
 
     Bandwidth ``h = s n^(-1/5)`` with ``s`` the sample standard deviation; the
     grid runs from ``min - 3h`` to ``max + 3h``.  Groups with fewer than two
-    values or no spread give no rows.  Each value meets each grid point once,
-    so the work is ``values x points`` and is aggregated per grid point.
+    values or no spread give no rows.  Equal values are counted first and then meet each
+    grid point once, so the work follows the number of distinct values.
     """
     keys = ["feature", group_col]
+    counted = values.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("times"))
     stats = (values.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.stddev_samp("value").alias("s"),
         F.min("value").alias("vmin"), F.max("value").alias("vmax"))
@@ -89,14 +90,14 @@ def kernel_density(values: DataFrame, points: int = 100, group_col: str = "group
         .withColumn("step", (F.col("vmax") + F.lit(3.0) * F.col("h") - F.col("lo"))
                     / F.lit(float(points - 1))))
     # One stats row per (feature, group): a handful of rows, broadcast by size at run time.
-    grid = values.join(stats.select(*keys, "h", "lo", "step"), keys, "inner")
-    grid = grid.select(*keys, "value", "h", "lo", "step",
+    grid = counted.join(stats.select(*keys, "n", "h", "lo", "step"), keys, "inner")
+    grid = grid.select(*keys, "value", "times", "n", "h", "lo", "step",
                        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
     x = F.col("lo") + F.col("point") * F.col("step")
     z = (x - F.col("value")) / F.col("h")
     kernel = F.exp(F.lit(-0.5) * z * z) / (F.col("h") * F.lit(math.sqrt(2.0 * math.pi)))
     return (grid.groupBy(*keys, "point").agg(
-        F.first(x).alias("x"), F.avg(kernel).alias("density"))
+        F.first(x).alias("x"), (F.sum(F.col("times") * kernel) / F.first("n")).alias("density"))
         .select("feature", group_col, F.col("point").cast("int").alias("point"), "x", "density"))
 
 

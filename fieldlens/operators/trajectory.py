@@ -1,11 +1,11 @@
 """Trajectory operators over the tracking table.
 
 A trajectory is one entity's rows within one play, ordered by ``frame_id``.
-Frame-to-frame work (velocity, acceleration) is a window partitioned by
-``(game_id, play_id, nfl_id)``, so the tracking rows are shuffled once by
-trajectory; copied rows are collapsed first (see ``with_kinematics``).  The per-player stage snapshots aggregate only tagged
-rows, partially before their shuffle.  The ball's rows are collapsed per play
-and frame separately.
+Velocity and acceleration of every row come from a window partitioned by
+``(game_id, play_id, nfl_id)``, before which copied rows are collapsed (see
+``with_kinematics``).  Feature views need them at a few tagged rows only, so they
+gather each trajectory as a sorted array, which takes one shuffle (see
+``stage_snapshots``).  The ball's rows are collapsed per play and frame separately.
 
 Stages are named sets of event tags.  A tagged frame carries the same tag on
 every entity of that frame, but dirty data can drop an entity at a tagged
@@ -161,37 +161,71 @@ def stage_columns(stage: str) -> list[str]:
     return [f"{stage}_{v}" for v in SNAPSHOT_VALUES]
 
 
-def wide_snapshots(kinematic_rows: DataFrame, stages: dict, earliest_row: bool = False,
-                   snap_stage: str = "snap") -> DataFrame:
-    """Each player's snapshots side by side, one row per player and play.
-
-    One grouped aggregate of conditional minima replaces a join per stage.  The
-    snap stage also carries the minimum jersey number, name and team.  A
-    player missing any stage is dropped.
+def _acceleration(now: Column, before: Column, corrected: bool) -> tuple[Column, Column]:
+    """The change in velocity from the row before, under the rules of ``with_kinematics``."""
+    seconds = F.lit(C.FRAME_SECONDS)
+    if corrected:
+        frames = now["frame_id"] - before["frame_id"]
+        seconds = F.when(frames > 0, frames * seconds)
+    changes = (v - u for v, u in zip(C.velocity(now["speed"], now["direction"], corrected),
+                                     C.velocity(before["speed"], before["direction"], corrected)))
+    return tuple(F.coalesce(change / seconds, F.lit(0.0)) for change in changes)
+
+
+def _moments(path: Column, tags: list[str], corrected: bool) -> Column:
+    """The tagged rows of a sorted trajectory with their velocity and acceleration."""
+    def moment(pair: Column) -> Column:
+        now = pair["now"]
+        vx, vy = C.velocity(now["speed"], now["direction"], corrected)
+        ax, ay = _acceleration(now, pair["before"], corrected)
+        values = (now["time"], now["frame_id"], now["x"], now["y"], now["speed"], now["direction"], vx, vy, ax, ay)
+        return F.struct(now["event"].alias("event"), *(v.alias(name) for v, name in zip(values, SNAPSHOT_VALUES)))
+
+    pairs = F.transform(path, lambda now, i: F.struct(now.alias("now"), F.get(path, i - 1).alias("before")))
+    return F.transform(F.filter(pairs, lambda pair: pair["now"]["event"].isin(*tags)), moment)
+
+
+def stage_snapshots(rows: DataFrame, stages: dict, corrected: bool = False, snap_stage: str = "snap") -> DataFrame:
+    """Each player's snapshots side by side, one row per player and play, from one shuffle of ``rows``.
+
+    A trajectory's distinct rows are gathered as a set, partly before the shuffle, and
+    sorted by frame.  So a row's acceleration comes from the one before it in the
+    array, and only tagged rows are worked on.  By default every value is its own
+    minimum over the stage's rows; a repeated row stands still, so it counts with an
+    acceleration of 0.  Corrected, all values come from the stage's earliest row, and
+    ``snap_direction_min`` is added.  The snap stage also carries the minimum jersey
+    number, name and team.  A player missing any stage is dropped.
     """
-    aggs = []
-    for stage, tags in stages.items():
-        cond = F.col("event").isin(*tags)
-        if earliest_row:
-            ordered = F.struct(F.col("frame_id").alias("o_frame"), F.col("time").alias("o_time"),
-                               F.col("speed").alias("o_speed"), F.col("direction").alias("o_dir"),
-                               *[_value(v).alias(v) for v in SNAPSHOT_VALUES])
-            aggs.append(F.min(F.when(cond, ordered)).alias(f"_{stage}"))
-        else:
-            aggs += [F.min(F.when(cond, _value(v))).alias(f"{stage}_{v}") for v in SNAPSHOT_VALUES]
-        if stage == snap_stage:
-            aggs += [F.min(F.when(cond, F.col(c))).alias(c)
-                     for c in ("jersey_number", "display_name", "team")]
-    df = kinematic_rows.groupBy(*TRAJECTORY).agg(*aggs)
-    if earliest_row:
-        df = df.select(*TRAJECTORY, "jersey_number", "display_name", "team",
-                       *[F.col(f"_{s}.{v}").alias(f"{s}_{v}")
-                         for s in stages for v in SNAPSHOT_VALUES])
-    present = None
+    event, identity = F.col("event"), ("jersey_number", "display_name", "team")
+    step = F.struct("frame_id", "time", "speed", "direction", event.isNull().alias("untagged"), "event", "x", "y")
+    seen = {stage: f"_{stage}_rows" for stage in stages}
+    paths = rows.groupBy(*TRAJECTORY).agg(
+        F.sort_array(F.collect_set(step)).alias("_path"),
+        *(F.count_if(event.isin(*tags)).alias(seen[stage]) for stage, tags in stages.items()),
+        *(F.min(F.when(event.isin(*stages[snap_stage]), F.col(c))).alias(c) for c in identity))
+    every = [tag for tags in stages.values() for tag in tags]
+    moments = paths.where(" AND ".join(f"`{c}` > 0" for c in seen.values())).withColumn(
+        "_moments", _moments(F.col("_path"), every, corrected))
+    split = moments.withColumns({f"_{stage}": F.filter("_moments", lambda m: m["event"].isin(*tags))
+                                 for stage, tags in stages.items()})
+    values = {}
     for stage in stages:
-        cond = F.col(f"{stage}_frame").isNotNull()
-        present = cond if present is None else present & cond
-    return df.where(present)
+        own = F.col(f"_{stage}")
+        if corrected:
+            earliest = F.array_min(F.transform(own, lambda m: F.struct(
+                m["frame"].alias("o_frame"), m["time"].alias("o_time"), m["speed"].alias("o_speed"),
+                m["direction"].alias("o_direction"), *(m[v].alias(v) for v in SNAPSHOT_VALUES))))
+            values |= {f"{stage}_{v}": earliest[v] for v in SNAPSHOT_VALUES}
+            continue
+        for v in SNAPSHOT_VALUES:
+            least = F.array_min(F.transform(own, lambda m: m[v]))
+            if v.startswith("accel"):
+                least = F.when(F.col(seen[stage]) > F.size(own), F.least(least, F.lit(0.0))).otherwise(least)
+            values[f"{stage}_{v}"] = least
+    if corrected:
+        values[f"{snap_stage}_direction_min"] = F.array_min(F.transform(f"_{snap_stage}", lambda m: m["direction"]))
+    return (split.select(*TRAJECTORY, *identity, *(c.alias(name) for name, c in values.items()))
+            .where(" AND ".join(f"`{stage}_frame` IS NOT NULL" for stage in stages)))
 
 
 def ball_track(tracking: DataFrame) -> DataFrame:
@@ -205,9 +239,9 @@ def attach_ball(players: DataFrame, ball: DataFrame, stages) -> DataFrame:
 
     The ball's positions are gathered by frame for each play, at most one for each
     frame, so one join serves every stage.  A player with a stage frame that has no
-    ball row is dropped.
+    ball row is dropped.  Ball rows without a frame number are left out.
     """
-    frames = ball.groupBy(*PLAY).agg(F.map_from_entries(F.collect_list(F.struct(
+    frames = ball.where("frame_id IS NOT NULL").groupBy(*PLAY).agg(F.map_from_entries(F.collect_list(F.struct(
         F.col("frame_id"), F.struct("ball_x", "ball_y")))).alias("_ball"))
     out = players.join(frames, PLAY, "inner")
     at = {stage: F.try_element_at("_ball", F.col(f"{stage}_frame")) for stage in stages}

@@ -30,9 +30,7 @@ LABEL = "pass_complete_flag"
 
 def features_with_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Completion features with cohort flags, stored once for the repeated passes over it."""
-    feats = R.features_frame(Tables.load(spark, base_dir))
-    cohorts = G.play_cohorts(feats)
-    return materialize(feats.join(cohorts, ["game_id", "play_id"], "inner"))
+    return materialize(G.with_cohorts(R.features_frame(Tables.load(spark, base_dir))))
 
 
 def pass_time_histogram(spark: SparkSession, base_dir: str) -> DataFrame:

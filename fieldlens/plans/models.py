@@ -274,7 +274,7 @@ def class_quality(tables: dict[str, DataFrame]) -> DataFrame:
 def completion_over_expected(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per passer and per targeted receiver, completions against those the logistic model expected."""
     tables = Tables.load(spark, base_dir)
-    view = S.with_target_flags(V.pass_view(tables, dedupe_games=True), tie_break=True)
+    view = S.with_target_flags(V.pass_view(tables), tie_break=True)
     roles = view.groupBy("game_id", "play_id").agg(
         F.min(F.when(F.col("position") == "QB", F.col("nfl_id"))).alias("passer"),
         F.min(F.when(F.col("targeted_receiver_flag") == 1, F.col("nfl_id"))).alias("receiver"))

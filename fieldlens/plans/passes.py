@@ -1,9 +1,7 @@
 """Pass-play jobs: each takes ``(spark, base_dir)`` and returns a DataFrame.
 
-``base_dir`` is the folder holding the five Parquet tables.  The per-player
-jobs read the pass view with repeated game rows removed, so they return one
-row per attempt and kept player; the view jobs themselves keep the view's
-behaviour of repeating rows for a repeated game row.
+``base_dir`` is the folder holding the five Parquet tables.  Repeated game
+rows count once, so the per-player jobs return one row per play and kept player.
 """
 
 from __future__ import annotations
@@ -99,7 +97,7 @@ def tracking_frame_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- pass view parts
 
 def pass_rows(spark, base_dir, corrected=False) -> DataFrame:
-    return V.pass_view(_tables(spark, base_dir), corrected=corrected, dedupe_games=True)
+    return V.pass_view(_tables(spark, base_dir), corrected=corrected)
 
 
 STAGE_POSITION_COLUMNS = (
@@ -118,7 +116,7 @@ def pass_player_stages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def play_direction(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per attempt, the quarterbacks' votes on the direction of attack (NULL without a quarterback)."""
-    base = V.stage_players(_tables(spark, base_dir), V.PASS_VIEW, dedupe_games=True)
+    base = V.stage_players(_tables(spark, base_dir), V.PASS_VIEW)
     vote = S.qb_vote("position", "snap_direction")
     return base.groupBy(*PLAY).agg(
         F.count_if(vote == 1).cast("bigint").alias("qb_votes_up"),
@@ -296,7 +294,7 @@ def passes_enhanced(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def passes_enhanced_corrected(spark: SparkSession, base_dir: str) -> DataFrame:
     """The pass view under the corrected angle, motion, snapshot and tie rules."""
-    return V.pass_view(_tables(spark, base_dir), corrected=True, dedupe_games=True)
+    return V.pass_view(_tables(spark, base_dir), corrected=True)
 
 
 def passes_base(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -328,17 +326,14 @@ def expected_completion_corrected(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def relative_speed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Targeted receiver and defender pairs with both states at pass and arrival (63 columns).
-
-    Both sides come from the published view, so a game listed k times gives each pair k * k times.
-    """
+    """Targeted receiver and defender pairs with both states at pass and arrival (63 columns)."""
     return S.target_pairs(passes_enhanced(spark, base_dir))
 
 
 def target_separation_track(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per frame of a pass in the air, the targeted receiver's distance to the ball and the nearest defender."""
     t = _tables(spark, base_dir)
-    players = materialize(S.with_target_flags(V.pass_view(t, dedupe_games=True), tie_break=True).select(
+    players = materialize(S.with_target_flags(V.pass_view(t), tie_break=True).select(
         *PLAYER_KEY, "player_side", "pass_frame", "arrived_frame", "targeted_receiver_flag"))
     return S.separation_track(t.tracking, players)
 
@@ -348,14 +343,14 @@ def run_features(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     # A play's rows may disagree on who has the ball; sides go by all of them, not only those of the run filter.
     possession = t.plays.groupBy(*PLAY).agg(F.max("possession_team").alias("possession_team"))
-    rows = V.run_view(t, dedupe_games=True).drop("possession_team").join(possession, PLAY, "left")
+    rows = V.run_view(t).drop("possession_team").join(possession, PLAY, "left")
     return S.run_summary(rows.withColumn(
         "player_side", C.player_side("team", "possession_team", "home_team_abbr")))
 
 
 def downfield_pass_stages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Players of the exploratory downfield-pass view with stage, ball and play context."""
-    rows = V.exploratory_view(_tables(spark, base_dir), dedupe_games=True)
+    rows = V.exploratory_view(_tables(spark, base_dir))
     return rows.select(
         "event_id", "game_id", "play_id", "nfl_id", "position", "player_side",
         *[c for c in STAGE_POSITION_COLUMNS], "play_direction_multiplier", "pass_result",
@@ -365,7 +360,7 @@ def downfield_pass_stages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_play_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     """Players of each designed run with their positions and the ball's at snap, handoff and tackle."""
-    rows = V.run_view(_tables(spark, base_dir), dedupe_games=True)
+    rows = V.run_view(_tables(spark, base_dir))
     return rows.select(
         "event_id", "game_id", "play_id", "nfl_id", "position", "team", "snap_frame",
         "handoff_frame", "tackled_frame", "snap_x", "snap_y", "handoff_x", "handoff_y",

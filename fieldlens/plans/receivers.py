@@ -1,6 +1,6 @@
 """Receiver-geometry jobs on downfield passes; each takes ``(spark, base_dir)``.
 
-The chain is: exploratory per-player view (repeated game rows removed) ->
+The chain is: exploratory per-player view ->
 route runners -> one row per play with extents and point lists -> hull area
 and centre -> the per-play completion feature matrix.
 """
@@ -21,7 +21,7 @@ PLAY = list(C.PLAY)
 
 
 def runner_rows(tables: Tables) -> DataFrame:
-    return G.route_runners(V.exploratory_view(tables, dedupe_games=True))
+    return G.route_runners(V.exploratory_view(tables))
 
 
 def geometry_frame(tables: Tables) -> DataFrame:
@@ -36,7 +36,7 @@ def features_frame(tables: Tables) -> DataFrame:
 def corrected_features_frame(tables: Tables) -> DataFrame:
     """The feature matrix from the corrected pass view, for attempts that are also downfield passes."""
     downfield = P.filter_downfield_passes(tables.plays).select(*PLAY)
-    rows = V.pass_view(tables, corrected=True, dedupe_games=True).join(downfield, PLAY, "left_semi")
+    rows = V.pass_view(tables, corrected=True).join(downfield, PLAY, "left_semi")
     return G.completion_features(G.with_hulls(G.play_formations(G.route_runners(rows))))
 
 

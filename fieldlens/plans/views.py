@@ -7,8 +7,7 @@
 * run view: designed runs, stages snap / handoff / tackled.
 
 Plan shape: the tracking rows of the selected plays are shuffled once by
-trajectory for the lag window, and the per-player stage aggregate reuses that
-exchange.  The ball's rows are collapsed per play and frame once and joined at
+trajectory, as sorted arrays that give every stage's snapshot.  The ball's rows are collapsed per play and frame once and joined at
 each stage frame.  Everything after that works on one row per player per play
 (about 1/60 of tracking).  Small dimension tables are joined without hints:
 adaptive execution measures them at run time and broadcasts only those under
@@ -89,31 +88,22 @@ def play_columns(spec: ViewSpec) -> tuple:
     return P.RUN_PLAY_COLUMNS if spec.plays == "runs" else P.PASS_PLAY_COLUMNS
 
 
-def stage_players(tables: Tables, spec: ViewSpec, corrected: bool = False,
-                  dedupe_games: bool = True) -> DataFrame:
+def stage_players(tables: Tables, spec: ViewSpec, corrected: bool = False) -> DataFrame:
     """The joined base of a view: one row per kept player per play.
 
     Kept players have every stage, a ``players`` row and a ball row at each of
-    their stage frames.  Columns: the key, the play's columns, the game's, the
+    their stage frames.  Repeated games count once.  Columns: the key, the play's columns, the game's, the
     player's dimension, snap identity, every stage snapshot, the ball at each
     stage and the play values.
     """
     plays = selected_plays(tables, spec)
-    games = P.unique_games(tables.games) if dedupe_games else tables.games
-    plays_games = plays.join(games, "game_id", "inner")
+    plays_games = plays.join(P.unique_games(tables.games), "game_id", "inner")
 
-    # Only the tracking rows of selected plays are shuffled for the window.
+    # Only the tracking rows of selected plays are shuffled.
     play_keys = plays.select(*PLAY)
     tracking = tables.tracking.select(*TRACKING_COLUMNS).join(play_keys, PLAY, "left_semi")
 
-    kin = TR.with_kinematics(TR.player_rows(tracking), corrected=corrected, copies=1 if corrected else 2)
-    snaps = TR.wide_snapshots(kin, spec.stage_tags, earliest_row=corrected)
-    if corrected:
-        # The direction of attack is voted on the snap heading minima in both rule sets.
-        snap_tags = spec.stage_tags["snap"]
-        votes = (kin.where(F.col("event").isin(*snap_tags)).groupBy(*TR.TRAJECTORY)
-                 .agg(F.min("direction").alias("snap_direction_min")))
-        snaps = snaps.join(votes, TR.TRAJECTORY, "left")
+    snaps = TR.stage_snapshots(TR.player_rows(tracking), spec.stage_tags, corrected=corrected)
     ball = TR.ball_track(tracking)
 
     base = plays_games.join(snaps, PLAY, "inner")
@@ -161,9 +151,9 @@ CORRECTED_EXTRA = tuple(f"{s}_{m}" for m in ("y_rel", "velocity_y_rel", "accel_y
                         for s in ("snap", "pass", "arrived"))
 
 
-def pass_view(tables: Tables, corrected: bool = False, dedupe_games: bool = False) -> DataFrame:
+def pass_view(tables: Tables, corrected: bool = False) -> DataFrame:
     """The per-player pass view (132 columns; corrected adds the mirrored y columns)."""
-    base = stage_players(tables, PASS_VIEW, corrected=corrected, dedupe_games=dedupe_games)
+    base = stage_players(tables, PASS_VIEW, corrected=corrected)
     df = _common_derived(base)
     df = S.with_durations(df)
     df = S.with_ball_distances(df)
@@ -192,9 +182,9 @@ EXPLORATORY_EXTRA = (
 )
 
 
-def exploratory_view(tables: Tables, dedupe_games: bool = False) -> DataFrame:
+def exploratory_view(tables: Tables) -> DataFrame:
     """The exploratory per-player view of downfield passes (118 columns)."""
-    base = stage_players(tables, EXPLORATORY_VIEW, dedupe_games=dedupe_games)
+    base = stage_players(tables, EXPLORATORY_VIEW)
     df = base.withColumn("play_direction_multiplier", S.ball_direction())
     df = _common_derived(df)
     df = S.with_durations(df)
@@ -206,6 +196,6 @@ def exploratory_view(tables: Tables, dedupe_games: bool = False) -> DataFrame:
     return df.select(*base.columns, *EXPLORATORY_EXTRA)
 
 
-def run_view(tables: Tables, dedupe_games: bool = False) -> DataFrame:
+def run_view(tables: Tables) -> DataFrame:
     """The per-player run view (90 columns)."""
-    return stage_players(tables, RUN_VIEW, dedupe_games=dedupe_games)
+    return stage_players(tables, RUN_VIEW)

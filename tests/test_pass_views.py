@@ -11,8 +11,8 @@ import os
 
 import pytest
 
-from fieldlens.operators import spatial
-from fieldlens.plans import pass_sql, passes, receivers, storage
+from fieldlens.operators import spatial, trajectory
+from fieldlens.plans import pass_sql, passes, receivers, storage, views
 
 START = dt.datetime(2030, 1, 1)
 TAGS = {1: "ball_snap", 21: "pass_forward", 31: "pass_outcome_caught"}
@@ -45,7 +45,10 @@ def tracking_of(play, without_ball_at=None, repeated=False, second_passer=False,
 
 @pytest.fixture(scope="module")
 def league(spark, sf001, tmp_path_factory):
-    """Play 1 is plain, 2 repeats all rows, 3 lacks the ball at the arrival, 4 has a second quarterback, and 5 is a run."""
+    """The game is listed twice, and a ball row of play 1 lacks its frame number.
+
+    Play 1 is plain, 2 repeats all rows, 3 lacks the ball at the arrival, 4 has a second quarterback, and 5 is a run.
+    """
     folder = str(tmp_path_factory.mktemp("league"))
     play = {"game_id": 1, "quarter": 1, "game_clock": "10:00:00", "down": 1, "yards_to_go": 10.0, "possession_team": "AAA",
             "yardline_side": "AAA", "yardline_number": 40.0, "pass_result": "C", "pass_length": 20.0, "is_penalty": False,
@@ -57,7 +60,8 @@ def league(spark, sf001, tmp_path_factory):
         "plays": [{**play, "play_id": n} for n in (1, 2, 2, 3, 4)]
                  + [{**play, "play_id": 5, "pass_result": None, "pass_length": None, "number_of_pass_rushers": None}] * 2,
         "tracking": (tracking_of(5, repeated=True, tags=RUN_TAGS) + tracking_of(1) + tracking_of(2, repeated=True) + tracking_of(3, without_ball_at=31)
-                     + tracking_of(4, second_passer=True)),
+                     + tracking_of(4, second_passer=True)
+                     + [{"game_id": 1, "play_id": 1, "display_name": "football", "team": "ball", "x": 1.0, "y": 1.0}]),
         "play_by_play": [{"game_id": 1, "play_id": n, "epa": 1.5} for n in (1, 2, 2, 3, 4)],
     }
     for name, rows in tables.items():
@@ -122,11 +126,35 @@ def test_completion_features(spark, league):
 
 def test_player_view_keeps_players_seen_at_every_stage(spark, league):
     rows = passes.passes_enhanced(spark, league).select(
-        "play_id", "nfl_id", "arrived_pred_x", "arrived_pred_y", "arrived_pred_ball_distance").distinct().collect()
+        "play_id", "nfl_id", "arrived_pred_x", "arrived_pred_y", "arrived_pred_ball_distance").collect()
+    assert len(rows) == len({(r["play_id"], r["nfl_id"]) for r in rows})
     assert {(r["play_id"], r["nfl_id"]) for r in rows} == {(p, n) for p in COMPLETE for n in range(1, 6) if n < 5 or p == 4}
     assert {tuple(r)[2:] for r in rows if r["nfl_id"] == 3} == {(64.0, 13.0, 6.32)}
 
 
+def test_exploratory_and_run_views(spark, league):
+    """``pass_arrived`` is not tagged here, so only runs have all their stages."""
+    assert passes.passes_base(spark, league).count() == 0
+    rows = {r["nfl_id"]: r for r in passes.runs_enhanced(spark, league).collect()}
+    assert set(rows) == set(PLACES) and passes.runs_enhanced(spark, league).count() == len(PLACES)
+    assert {(r["event_id"], r["handoff_ball_x"], r["tackled_frame"], r["snap_accel_x"]) for r in rows.values()} == {("1-5", 44.0, 31, 0.0)}
+    assert (rows[3]["handoff_x"], rows[3]["tackled_y"], rows[3]["position"]) == (64.0, 12.0, "CB")
+
+
+def test_acceleration_comes_from_the_row_before(spark):
+    """One player speeds up from frame to frame; frame 3 is missing, and the row of frame 5 is there twice."""
+    speeds = {1: 1.0, 2: 3.0, 4: 4.0, 5: 8.0, 6: 9.0}
+    tags = {2: "ball_snap", 5: "pass_forward", 6: "pass_outcome_caught"}
+    rows = [(1, 1, 7, frame, START, float(frame), 2.0, speed, 90.0, tags.get(frame), "Player 7", 7, "home")
+            for frame, speed in speeds.items()]
+    tracking = spark.createDataFrame(rows + rows[3:4], "game_id long, play_id long, nfl_id long, frame_id long, time timestamp, x double, "
+                                     "y double, speed double, direction double, event string, display_name string, jersey_number long, team string")
+    for corrected, expected in ((False, {"snap": -20.0, "pass": -40.0, "arrived": -10.0}), (True, {"snap": 20.0, "pass": 40.0, "arrived": 10.0})):
+        (row,) = trajectory.stage_snapshots(tracking.repartition(3), dict(views.PASS_VIEW.stages), corrected).collect()
+        assert {s: row[f"{s}_accel_x"] for s in expected} == pytest.approx(expected)
+        assert (row["pass_frame"], row["pass_speed"], row["jersey_number"]) == (5, 8.0, 7)
+
+
 def test_separation_while_the_pass_is_in_the_air(spark, league):
     found = by_play(passes.target_separation_track(spark, league))
     assert set(found) == COMPLETE
@@ -178,8 +206,7 @@ def test_sql_files_agree_with_the_jobs(spark, league):
         return sorted([tuple(round(v, 2) + 0.0 if isinstance(v, float) else v for v in r) for r in df.collect()], key=str)
 
     counts = {r["table_name"]: tuple(r)[1:] for r in storage.run_pass_view_sql(spark, league).collect()}
-    # the game is listed twice, so each side of a pair is there twice
-    assert counts == {"expected_completion": (3, 3, 32), "relative_speed": (12, 3, 63)}
+    assert counts == {"expected_completion": (3, 3, 32), "relative_speed": (3, 3, 63)}
     assert storage.run_pass_view_sql(spark, league).count() == 2
     summary = passes.expected_completion(spark, league)
     assert rows(spark.table("expected_completion").select(*summary.columns)) == rows(summary)
