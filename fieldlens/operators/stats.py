@@ -2,21 +2,20 @@
 
 Each plot is re-aimed as the table it draws.  The work is grouped Spark
 aggregation; the driver only sees bounded results (a min and max per axis, a
-few fit parameters per feature, one parameter row per bootstrap replicate).
+few fit parameters per feature).
 
 * ``histogram``      - equal-width bin counts, empty bins included
 * ``kernel_density`` - Gaussian kernel density on a 100-point grid
 * ``pair_bins``      - 2-D bin counts and a mean value per bin
 * ``linear_fits``    - ordinary least squares lines
 * ``logistic_fits``  - one-variable logistic regression by Newton's method
-* ``bootstrap_bands``- percentile bands from Poisson-weighted resamples
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlens.functions import columns as C
@@ -239,47 +238,7 @@ def logistic_fits(long: DataFrame, tol: float = 1e-10, weight=None, group_cols=(
     return fitted
 
 
-# ------------------------------------------------------------------ bootstrap
-
-def _poisson_cdf(k_max: int = 12):
-    cdf, term, total = [], math.exp(-1.0), 0.0
-    for k in range(k_max):
-        total += term
-        cdf.append(total)
-        term /= (k + 1)
-    return cdf
-
-
-def poisson_weight(u):
-    """A Poisson(1) draw from a uniform ``u`` by inverting the CDF."""
-    expr = None
-    for k, c in enumerate(_poisson_cdf()):
-        expr = F.when(u < c, F.lit(float(k))) if expr is None else expr.when(u < c, F.lit(float(k)))
-    return expr.otherwise(F.lit(12.0))
-
-
-def replicate_uniform(keys, replicate: str, seed: int):
-    """A uniform in [0, 1) fixed by the row's keys, the replicate number and the seed."""
-    h = F.xxhash64(*[F.col(k) for k in keys], F.col(replicate), F.lit(seed))
-    return F.pmod(h, F.lit(1 << 30)).cast("double") / F.lit(float(1 << 30))
-
-
-def with_replicates(df: DataFrame, keys, replicates: int, seed: int) -> DataFrame:
-    """Each row once per replicate with its Poisson(1) resampling weight (zero weights dropped)."""
-    rep = df.withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))))
-    rep = rep.withColumn("w", poisson_weight(replicate_uniform(keys, "replicate", seed)))
-    return rep.where(F.col("w") > 0)
-
-
 def grid_points(lo: float, hi: float, points: int):
     if points == 1 or hi == lo:
         return [lo] * points
     return [lo + (hi - lo) * k / (points - 1) for k in range(points)]
-
-
-def band_percentiles(spark: SparkSession, preds: DataFrame, level: float = 0.95) -> DataFrame:
-    """Lower and upper percentiles of replicate predictions per (fit_name, point)."""
-    a = (1.0 - level) / 2.0
-    return preds.groupBy("fit_name", "point").agg(
-        F.percentile("pred", F.lit(a)).alias("lower"),
-        F.percentile("pred", F.lit(1.0 - a)).alias("upper"))

@@ -7,12 +7,14 @@ and bootstrap bands around those fits.
 
 from __future__ import annotations
 
-import math
+from functools import reduce
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldlens.operators import bootstrap as B
 from fieldlens.operators import geometry as G
 from fieldlens.operators import stats as ST
 from fieldlens.plans import receivers as R
@@ -94,83 +96,38 @@ def completion_logistic_curves(spark: SparkSession, base_dir: str) -> DataFrame:
         data, "feature string, n bigint, intercept double, slope double, log_likelihood double")
 
 
+def _fit_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(fit_name, x, y)`` of all rows of the lines, and of the logistic curves."""
+    lines = [rows.where(F.lit(True) if cond is None else cond).select(
+        F.lit(name).alias("fit_name"), F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
+        for name, x, y, cond in _linear_specs()]
+    curves = _logistic_long(rows).select(F.concat(F.lit(LABEL + "~"), "feature").alias("fit_name"), "x", F.col("y").cast("double"))
+    return reduce(DataFrame.unionByName, lines).where(F.col("x").isNotNull() & F.col("y").isNotNull()), curves
+
+
 def fit_confidence_bands(spark: SparkSession, base_dir: str, replicates: int = 1000,
                          points: int = 100, seed: int = 42) -> DataFrame:
     """95% bootstrap bands around the four lines and five logistic curves.
 
-    Each replicate reweights every row by a Poisson(1) count drawn from a hash
-    of the play key, replicate and seed, so replicates are reproducible and
-    need no driver-side sampling; fits per replicate are grouped aggregates.
+    Each resample has as many rows as its fit, drawn with replacement, and is refitted in
+    the same way.  Resamples depend on the seed only, not on how rows are stored.
     """
-    rows = features_with_cohorts(spark, base_dir)
-    keys = ["game_id", "play_id"]
-    # Linear fits: long rows (fit_name, x, y), replicated with weights.
-    parts = []
-    for name, x, y, cond in _linear_specs():
-        sel = rows if cond is None else rows.where(cond)
-        parts.append(sel.select(*keys, F.lit(name).alias("fit_name"),
-                                F.col(x).cast("double").alias("x"),
-                                F.col(y).cast("double").alias("y")))
-    lin = parts[0]
-    for p in parts[1:]:
-        lin = lin.unionByName(p)
-    lin = lin.where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    log_long = (_logistic_long(rows)
-                .withColumn("fit_name", F.concat(F.lit(LABEL + "~"), F.col("feature")))
-                .drop("feature"))
-
-    ranges = {r["fit_name"]: (r["lo"], r["hi"]) for r in
-              lin.unionByName(log_long).groupBy("fit_name")
-              .agg(F.min("x").alias("lo"), F.max("x").alias("hi")).collect()}
-    full_lin = {r["fit_name"]: (r["slope"], r["intercept"]) for r in
-                lin.groupBy("fit_name").agg(F.regr_slope("y", "x").alias("slope"),
-                                            F.regr_intercept("y", "x").alias("intercept")).collect()}
-    full_log = ST.logistic_fits(log_long, group_cols=("fit_name",))
-
-    w = F.col("w")
-    rep_lin = ST.with_replicates(lin, keys, replicates, seed)
-    sums = rep_lin.groupBy("fit_name", "replicate").agg(
-        F.sum(w).alias("sw"), F.sum(w * F.col("x")).alias("sx"), F.sum(w * F.col("y")).alias("sy"),
-        F.sum(w * F.col("x") * F.col("x")).alias("sxx"),
-        F.sum(w * F.col("x") * F.col("y")).alias("sxy"),
-        F.min("x").alias("lowest"), F.max("x").alias("highest"))
-    var = F.col("sxx") - F.col("sx") * F.col("sx") / F.col("sw")
-    slope = (F.col("sxy") - F.col("sx") * F.col("sy") / F.col("sw")) / var
-    lin_params = sums.where("lowest < highest").select(
-        "fit_name", "replicate", slope.alias("b1"),
-        ((F.col("sy") - slope * F.col("sx")) / F.col("sw")).alias("b0"),
-        F.lit(False).alias("logistic"))
-
-    # Replicate weights are re-derived from the hash on every Newton pass rather than
-    # stored: storing would write rows x fits x replicates, recomputing costs one explode.
-    rep_log = ST.with_replicates(log_long, keys, replicates, seed + 1)
-    boot = ST.logistic_fits(rep_log, weight=F.col("w"), group_cols=("fit_name", "replicate"))
-    log_params = spark.createDataFrame(
-        [(g[0], g[1], v[2], v[1], True) for g, v in boot.items() if v[1] is not None],
-        "fit_name string, replicate int, b1 double, b0 double, logistic boolean")
-
-    grid_rows = []
-    for name, (lo, hi) in ranges.items():
-        for k, x in enumerate(ST.grid_points(lo, hi, points)):
-            grid_rows.append((name, k, float(x)))
-    grid = spark.createDataFrame(grid_rows, "fit_name string, point int, x double")
-    params = lin_params.unionByName(log_params)
-    z = F.col("b0") + F.col("b1") * F.col("x")
-    preds = (params.join(grid, "fit_name", "inner")
-             .select("fit_name", "point", F.when(F.col("logistic"), F.lit(1.0) / (1.0 + F.exp(-z)))
-                     .otherwise(z).alias("pred")))
-    bands = ST.band_percentiles(spark, preds)
-
-    fitted_rows = []
-    for name, k, x in grid_rows:
-        if name in full_lin:
-            b1, b0 = full_lin[name]
-            fitted = None if b1 is None else b0 + b1 * x
-        else:
-            n, b0, b1, _ = full_log.get((name,), (0, None, None, None))
-            fitted = None if b1 is None else 1.0 / (1.0 + math.exp(-(b0 + b1 * x)))
-        fitted_rows.append((name, k, x, fitted))
-    fitted = spark.createDataFrame(fitted_rows,
-                                   "fit_name string, point int, x double, fitted double")
-    return (fitted.join(bands, ["fit_name", "point"], "left")
-            .select("fit_name", "point", "x", "fitted", "lower", "upper"))
+    found = []
+    for logistic, long in enumerate(_fit_rows(features_with_cohorts(spark, base_dir))):
+        resamples = B.Resamples(long, replicates, seed)
+        parameters = B.curve_fits(resamples) if logistic else B.line_fits(resamples)
+        full = {r["fit_name"]: r for r in long.groupBy("fit_name").agg(
+            F.min("x").alias("low"), F.max("x").alias("high"), F.regr_slope("y", "x").alias("slope"),
+            F.regr_intercept("y", "x").alias("intercept")).collect()}
+        curves = ST.logistic_fits(long, group_cols=("fit_name",)) if logistic else {}
+        for name, row in sorted(full.items()):
+            x = np.array(ST.grid_points(row["low"], row["high"], points))
+            intercept, slope = curves[(name,)][1:3] if logistic else (row["intercept"], row["slope"])
+            fitted = np.full(len(x), np.nan)
+            if slope is not None:
+                z = intercept + slope * x
+                fitted = 1 / (1 + np.exp(-np.clip(z, -700, 700))) if logistic else z
+            lower, upper = B.bands(parameters[name], x, bool(logistic))
+            found += [(name, k, *(None if np.isnan(v) else float(v) for v in values))
+                      for k, values in enumerate(zip(x, fitted, lower, upper))]
+    return spark.createDataFrame(found, "fit_name string, point int, x double, fitted double, lower double, upper double")

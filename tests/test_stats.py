@@ -125,10 +125,3 @@ def test_logistic_fits_steep_curves_are_finite(spark):
     x, y = np.array([r[1] for r in data]), np.array([r[2] for r in data])
     p = 1 / (1 + np.exp(-np.clip(b0 + b1 * x, -700, 700)))
     assert b1 > 200 and abs(np.sum(y - p)) < 1e-4 and abs(np.sum((y - p) * x)) < 1e-4 and loglik < 0
-
-
-def test_poisson_weights_have_mean_one(spark):
-    df = spark.range(2000).select(F.col("id").alias("k"))
-    rep = ST.with_replicates(df, ["k"], 5, seed=9)
-    total = rep.agg(F.sum("w")).first()[0]
-    assert abs(total / (2000 * 5) - 1.0) < 0.05
