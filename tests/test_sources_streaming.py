@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 import pytest
@@ -38,17 +39,39 @@ def csv_folder():
 
 def test_read_csv_with_spec_aligns_columns(spark):
     root = csv_folder()
-    files = CSV.list_files(spark, root)
-    assert len(files) == 3
-    got = sorted(CSV.read_csv_with_spec(spark, files, SPEC, empty_as_null=False).collect(),
+    got = sorted(CSV.read_csv_with_spec(spark, root, SPEC, empty_as_null=False).collect(),
                  key=lambda r: (r.game_id, r.frame_id))
     assert [tuple(r) for r in got] == [
         (1, 2, 0.5, "plain"), (1, 3, None, 'a, "quoted" note'),
         (2, 7, 1.25, "Zoë "), (2, 8, None, ""), (3, 9, None, None)]
-    nulls = CSV.read_csv_with_spec(spark, files, SPEC, empty_as_null=True)
+    nulls = CSV.read_csv_with_spec(spark, root, SPEC, empty_as_null=True)
     assert nulls.where(F.col("note").isNull()).count() == 2
 
 
+def test_quoted_line_breaks_in_a_file_that_many_tasks_read(spark, tmp_path):
+    draw, rows = random.Random(1), []
+    for i in range(3000):
+        text = "".join(draw.choices(["a", " ", ",", '"', "\n", "\n\n", "\r\n", "é"], k=draw.randrange(1, 40)))
+        rows.append((str(i), text * draw.choice([1, 1, 1, 30])))
+    for name, columns, part in (("x", ("id", "note"), rows[:2000]), ("y", ("note", "id"), [r[::-1] for r in rows[2000:]])):
+        lines = [",".join('"' + v.replace('"', '""') + '"' for v in row) for row in [columns, *part]]
+        write(f"{tmp_path}/{name}.csv", "\n".join(lines) + "\n")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        found = CSV.read_raw_files(spark, str(tmp_path))
+        assert spark.read.text(f"{tmp_path}/x.csv").rdd.getNumPartitions() > 20
+        assert sorted(map(tuple, found.select("id", "note").collect())) == sorted(rows)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_a_row_with_too_many_cells_is_refused(spark, tmp_path):
+    write(f"{tmp_path}/a.csv", "id,note\n1,x\n2,y,z\n")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        CSV.read_raw_files(spark, str(tmp_path), multi_line=False).collect()
+
+
 def test_rename_passes_unlisted_columns(spark):
     df = spark.createDataFrame([(1, 2, "x")], "`frame.id` bigint, gameId bigint, extra string")
     out = CSV.rename_to_declared(df, SPEC)
@@ -131,7 +154,7 @@ def test_streams_handle_late_rows_and_restarts(spark):
 def test_column_types_follow_from_the_values(spark, tmp_path):
     (tmp_path / "a.csv").write_text('flag,whole,number,text,none,big\nTrue, 7 ,1.5,6-2,NA,1\nfalse,NA,-2,"say ""a, b""",,99999999999999999999\n')
     (tmp_path / "b.csv").write_text("whole,flag,number,text,none,big\n-3,TRUE,1e3,7,NaN,2\n")
-    table, columns = CSV.read_csv_inferred(spark, CSV.list_files(spark, str(tmp_path)))
+    table, columns = CSV.read_csv_inferred(spark, str(tmp_path))
     assert {c.column_name: (c.data_type, c.non_null_rows, c.rows) for c in columns} == {
         "flag": ("boolean", 3, 3), "whole": ("bigint", 2, 3), "number": ("double", 3, 3),
         "text": ("string", 3, 3), "none": ("string", 0, 3), "big": ("double", 3, 3)}
