@@ -2,32 +2,24 @@
 
 Everything runs as Spark aggregations over the feature rows.  What reaches the
 driver is bounded by the model, never by the data: one row of column
-statistics per scaler, quantile split points per feature, and per boosting
-level a histogram of at most ``nodes x features x bins`` gradient sums.
+statistics per scaler, and the weights or trees of a model.
 
 * ``model_rows``     - feature rows with every model feature and the label present
 * ``scale``          - standard, min-max or max-abs scaling with statistics over all rows
 * ``holdout_split``  - a reproducible hash-based train/test assignment
 * ``fit_logistic``   - no-intercept L2 logistic regression (MLlib)
 * ``fit_forest``     - random forest (MLlib)
-* ``fit_boosted``    - depth-limited tree boosting on gradient histograms
-* ``fit_adaboost``   - real AdaBoost over decision stumps on weighted histograms
 * ``score_*``        - the fitted models as Spark column expressions
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass, field
-
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldlens.session import materialize
-
 FEATURES = ("yardline_true", "snap_y_diff", "pass_x_diff", "pass_coord_area", "pass_time")
 LABEL = "pass_complete_flag"
 KEYS = ("game_id", "play_id")
@@ -141,251 +133,3 @@ def score_forest(fitted, rows: DataFrame) -> DataFrame:
     out = model.transform(assembler.transform(rows))
     return out.withColumn("score", vector_to_array("probability")[1]).drop(
         "_features", "rawPrediction", "probability", "prediction")
-
-
-# ------------------------------------------------------------------ histogram trees
-
-def split_points(rows: DataFrame, features=FEATURES, bins: int = 32,
-                 rel_error: float = 1e-3) -> dict[str, list[float]]:
-    """Candidate thresholds per feature: its distinct approximate quantiles."""
-    probs = [i / bins for i in range(1, bins)]
-    qs = rows.approxQuantile(list(features), probs, rel_error)
-    return {f: sorted(set(q)) for f, q in zip(features, qs)}
-
-
-def with_buckets(rows: DataFrame, points: dict[str, list[float]]) -> DataFrame:
-    """Add ``_b_<feature>``: the bucket ``j`` with ``t[j-1] <= x < t[j]`` of the thresholds ``t``."""
-    feats = list(points)
-    splits = [[-math.inf, *points[f], math.inf] for f in feats]
-    return Bucketizer(splitsArray=splits, inputCols=feats,
-                      outputCols=[f"_b_{f}" for f in feats]).transform(rows)
-
-
-@dataclass
-class Tree:
-    """A binary tree: a leaf holds ``value``; an inner node sends ``x[feature] < threshold`` left."""
-
-    value: float = 0.0
-    feature: str | None = None
-    threshold: float | None = None
-    left: "Tree | None" = None
-    right: "Tree | None" = None
-
-    def column(self) -> Column:
-        if self.feature is None:
-            return F.lit(float(self.value))
-        return F.when(F.col(self.feature) < F.lit(self.threshold), self.left.column()).otherwise(
-            self.right.column())
-
-
-@dataclass
-class Ensemble:
-    base: float
-    rate: float
-    trees: list = field(default_factory=list)
-
-    def margin(self) -> Column:
-        m = F.lit(float(self.base))
-        for t in self.trees:
-            m = m + F.lit(float(self.rate)) * t.column()
-        return m
-
-
-def _node_column(tree: Tree, node_id: int = 0) -> Column:
-    """Node number (heap order) reached by each row in a partly grown tree."""
-    if tree.feature is None:
-        return F.lit(node_id)
-    return F.when(F.col(tree.feature) < F.lit(tree.threshold),
-                  _node_column(tree.left, 2 * node_id + 1)).otherwise(
-        _node_column(tree.right, 2 * node_id + 2))
-
-
-def _histograms(data: DataFrame, node: Column, features, stats: dict[str, Column]):
-    """Sums of ``stats`` per (node, feature, bucket), collected: bounded by the tree's size."""
-    items = F.array(*[F.struct(F.lit(i).alias("fi"), F.col(f"_b_{f}").cast("int").alias("bucket"))
-                      for i, f in enumerate(features)])
-    exploded = data.select(node.alias("node"), *[v.alias(k) for k, v in stats.items()],
-                           F.explode(items).alias("fb"))
-    rows = (exploded.groupBy("node", "fb.fi", "fb.bucket")
-            .agg(*[F.sum(k).alias(k) for k in stats]).collect())
-    hist: dict[int, dict[int, dict[int, dict]]] = {}
-    for r in rows:
-        hist.setdefault(r["node"], {}).setdefault(r["fi"], {})[r["bucket"]] = {k: r[k] for k in stats}
-    return hist
-
-
-def _best_split(per_feature, features, points, score_fn, valid_fn, names):
-    """Scan each feature's buckets in order; return (gain, feature, threshold, left, right)."""
-    best = None
-    for fi, buckets in per_feature.items():
-        order = sorted(buckets)
-        total = {k: sum(buckets[b][k] for b in order) for k in names}
-        parent = score_fn(total)
-        left = {k: 0.0 for k in names}
-        for b in order[:-1]:
-            for k in names:
-                left[k] += buckets[b][k]
-            right = {k: total[k] - left[k] for k in names}
-            if not (valid_fn(left) and valid_fn(right)):
-                continue
-            gain = score_fn(left) + score_fn(right) - parent
-            # the bucket after ``b`` starts at threshold ``points[b]``: rows below go left
-            nxt = order[order.index(b) + 1]
-            threshold = points[features[fi]][nxt - 1]
-            if best is None or gain > best[0] + 1e-12:
-                best = (gain, features[fi], threshold, dict(left), right)
-    return best
-
-
-def _grow(data: DataFrame, features, points, depth: int, stats: dict[str, Column],
-          gain_fn, valid_fn, leaf_fn) -> Tree:
-    """Grow one tree level by level; each level is one Spark aggregation."""
-    names = list(stats)
-    root = Tree()
-    frontier = {0: root}
-    totals: dict[int, dict] = {}
-    for _ in range(depth):
-        hist = _histograms(data, _node_column(root), features, stats)
-        next_frontier = {}
-        for node_id, leaf in frontier.items():
-            per_feature = hist.get(node_id)
-            if not per_feature:
-                continue
-            first = next(iter(per_feature.values()))
-            totals[node_id] = {k: sum(v[k] for v in first.values()) for k in names}
-            best = _best_split(per_feature, features, points, gain_fn, valid_fn, names)
-            if best is None or best[0] <= 1e-12:
-                continue
-            _, feat, threshold, left_sums, right_sums = best
-            leaf.feature, leaf.threshold = feat, threshold
-            leaf.left, leaf.right = Tree(), Tree()
-            next_frontier[2 * node_id + 1] = leaf.left
-            next_frontier[2 * node_id + 2] = leaf.right
-            totals[2 * node_id + 1], totals[2 * node_id + 2] = left_sums, right_sums
-        if not next_frontier:
-            break
-        frontier = next_frontier
-
-    def assign(tree: Tree, node_id: int):
-        if tree.feature is None:
-            tree.value = leaf_fn(totals.get(node_id, {k: 0.0 for k in names}))
-        else:
-            assign(tree.left, 2 * node_id + 1)
-            assign(tree.right, 2 * node_id + 2)
-
-    assign(root, 0)
-    return root
-
-
-def _store(data: DataFrame, previous: DataFrame | None = None) -> DataFrame:
-    """Write the rows to the checkpoint folder and keep the read-back copy in executor memory.
-
-    Every tree level scans these rows; a lost cached block is re-read from the
-    stored Parquet, never recomputed from the whole chain.
-    """
-    stored = materialize(data).persist()
-    if previous is not None:
-        previous.unpersist()
-    return stored
-
-
-def _prepare(train: DataFrame, features, label: str, bins: int):
-    points = split_points(train, features, bins)
-    data = with_buckets(train.select(*features, F.col(label).cast("double").alias("_y")), points)
-    return _store(data), points
-
-
-def fit_boosted(train: DataFrame, features=FEATURES, label: str = LABEL, trees: int = 100,
-                depth: int = 3, rate: float = 0.1, second_order: bool = True, l2: float = 1.0,
-                min_child_hessian: float = 1.0, bins: int = 32, checkpoint_every: int = 10) -> Ensemble:
-    """Tree boosting of log loss on gradient histograms.
-
-    ``second_order=True`` (Newton boosting): splits maximise
-    ``G_L^2/(H_L+l2) + G_R^2/(H_R+l2) - G^2/(H+l2)`` under a minimum child
-    Hessian, leaves are ``-G/(H+l2)``, and the start is score 0.5.
-    ``second_order=False`` (gradient boosting): regression trees on the
-    gradient chosen by squared-error reduction, leaves take one Newton step
-    ``-G/H``, and the start is the log-odds of the training completion share.
-    The running margin is stored with the rows and checkpointed every few
-    trees so the plan never grows with the number of trees.
-    """
-    data, points = _prepare(train, features, label, bins)
-    if second_order:
-        base = 0.0
-    else:
-        share = data.agg(F.avg("_y")).first()[0] or 0.0
-        share = min(max(share, 1e-12), 1 - 1e-12)
-        base = math.log(share / (1 - share))
-    model = Ensemble(base=base, rate=rate)
-    stored = data
-    data = data.withColumn("_m", F.lit(base))
-    p = sigmoid(F.col("_m"))
-    stats = {"g": p - F.col("_y"), "h": p * (F.lit(1.0) - p), "n": F.lit(1.0)}
-    if second_order:
-        def gain(s):
-            return s["g"] ** 2 / (s["h"] + l2)
-
-        def valid(s):
-            return s["h"] >= min_child_hessian
-
-        def leaf(s):
-            return -s["g"] / (s["h"] + l2)
-    else:
-        def gain(s):
-            return s["g"] ** 2 / s["n"] if s["n"] > 0 else 0.0
-
-        def valid(s):
-            return s["n"] >= 1
-
-        def leaf(s):
-            return -s["g"] / s["h"] if s["h"] > 1e-12 else 0.0
-    for t in range(trees):
-        tree = _grow(data, features, points, depth, stats, gain, valid, leaf)
-        model.trees.append(tree)
-        data = data.withColumn("_m", F.col("_m") + F.lit(rate) * tree.column())
-        if (t + 1) % checkpoint_every == 0:
-            data = _store(data, stored)
-            stored = data
-    stored.unpersist()
-    return model
-
-
-def fit_adaboost(train: DataFrame, features=FEATURES, label: str = LABEL, rounds: int = 200,
-                 bins: int = 32, checkpoint_every: int = 20) -> Ensemble:
-    """Real AdaBoost (SAMME.R) over stumps; the ensemble margin is ``sum h`` and score ``sigmoid(2 sum h)``.
-
-    Each round is one aggregation of weights ``w = exp(-y* F)`` (``y*`` = +-1,
-    ``F`` the running sum of stump outputs) per feature bucket.  The stump of
-    lowest weighted Gini impurity is chosen and each leaf scores
-    ``0.5 ln(p / (1 - p))`` of its weighted completion share, clipped off 0 and 1.
-    """
-    data, points = _prepare(train, features, label, bins)
-    stored = data
-    data = data.withColumn("_m", F.lit(0.0))
-    signed = F.lit(2.0) * F.col("_y") - F.lit(1.0)
-    w = F.exp(-signed * F.col("_m"))
-    stats = {"w": w, "wy": w * F.col("_y")}
-    eps = 2.220446049250313e-16  # float64 machine epsilon, the clip of the leaf shares
-
-    def impurity_drop(s):
-        # minus the weighted Gini impurity W * 2 p (1 - p) = 2 wy (w - wy) / w
-        return -2.0 * s["wy"] * (s["w"] - s["wy"]) / s["w"] if s["w"] > 0 else 0.0
-
-    def valid(s):
-        return s["w"] > 0
-
-    def leaf(s):
-        p = s["wy"] / s["w"] if s["w"] > 0 else 0.5
-        p = min(max(p, eps), 1.0 - eps)
-        return 0.5 * math.log(p / (1.0 - p))
-
-    model = Ensemble(base=0.0, rate=1.0)
-    for r in range(rounds):
-        stump = _grow(data, features, points, 1, stats, impurity_drop, valid, leaf)
-        model.trees.append(stump)
-        data = data.withColumn("_m", F.col("_m") + stump.column())
-        if (r + 1) % checkpoint_every == 0:
-            data = _store(data, stored)
-            stored = data
-    stored.unpersist()
-    return model

@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldlens.operators import boosting as B
 from fieldlens.operators import learn as L
 from fieldlens.operators import metrics as M
 from fieldlens.operators import spatial as S
@@ -147,9 +148,9 @@ def _model_scores(rows: DataFrame, model: str, scaling: bool = True, scale_on_tr
     if model == "random_forest":
         return _labelled(L.score_forest(L.fit_forest(train), test))
     if model == "adaboost":
-        ens = L.fit_adaboost(train)
+        ens = B.fit_adaboost(train)
         return _labelled(test.withColumn("score", L.sigmoid(F.lit(2.0) * ens.margin())))
-    ens = L.fit_boosted(train, second_order=(model == "newton_boosting"))
+    ens = B.fit_boosted(train, second_order=(model == "newton_boosting"))
     return _labelled(test.withColumn("score", L.sigmoid(ens.margin())))
 
 

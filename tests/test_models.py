@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fieldlens.operators import boosting as B
 from fieldlens.operators import learn as L
 from fieldlens.operators import metrics as M
 from fieldlens.plans import models as P
@@ -137,15 +138,55 @@ def test_learners_rank_held_out_rows(spark, kind):
     if kind == "forest":
         out = L.score_forest(L.fit_forest(train), test)
     elif kind == "adaboost":
-        ens = L.fit_adaboost(train, rounds=30)
+        ens = B.fit_adaboost(train, rounds=30)
         out = test.withColumn("score", L.sigmoid(F.lit(2.0) * ens.margin()))
     else:
-        ens = L.fit_boosted(train, trees=20, second_order=(kind == "newton"))
+        ens = B.fit_boosted(train, trees=20, second_order=(kind == "newton"))
         out = test.withColumn("score", L.sigmoid(ens.margin()))
     rows = out.select("score", L.LABEL).collect()
     assert auc_np([r.score for r in rows], [r[L.LABEL] for r in rows]) > 0.7
 
 
+def plain_boosting(x, y, points, trees, rate=0.3):
+    """Depth-2 Newton boosting by trying every split of every node on the rows themselves."""
+    margin = np.zeros(len(y))
+    for _ in range(trees):
+        p = 1 / (1 + np.exp(-margin))
+        g, h = p - y, p * (1 - p)
+        worth = lambda rows: g[rows].sum() ** 2 / (h[rows].sum() + 1)
+
+        def grow(rows, depth):
+            best = (1e-12, None)
+            for f, cuts in enumerate(points if depth else []):
+                for cut in cuts:
+                    low, high = rows[x[rows, f] < cut], rows[x[rows, f] >= cut]
+                    if len(low) and len(high) and min(h[low].sum(), h[high].sum()) >= 1:
+                        gain = worth(low) + worth(high) - worth(rows)
+                        best = (gain, (low, high)) if gain > best[0] + 1e-12 else best
+            if best[1]:
+                grow(best[1][0], depth - 1), grow(best[1][1], depth - 1)
+            else:
+                margin[rows] += rate * -g[rows].sum() / (h[rows].sum() + 1)
+
+        grow(np.arange(len(y)), 2)
+    return margin
+
+
+@pytest.mark.parametrize("per_task", [10_000, 100])
+def test_boosting_equals_trying_every_split(spark, monkeypatch, per_task):
+    monkeypatch.setattr(B, "ROWS_PER_TASK", per_task)
+    df, x, y = synthetic(spark, 350)
+    points = list(B.split_points(df, bins=8).values())
+    model = B.fit_boosted(df, trees=6, depth=2, rate=0.3, bins=8)
+    found = {r["play_id"]: r["m"] for r in df.select("play_id", model.margin().alias("m")).collect()}
+    assert [found[i] for i in range(350)] == pytest.approx(plain_boosting(x, y, points, 6).tolist())
+
+
+def test_boosting_without_rows(spark):
+    df, _, _ = synthetic(spark, 10)
+    assert not B.fit_boosted(df.limit(0)).trees and not B.fit_adaboost(df.limit(0)).trees
+
+
 def test_quality_tables_keep_models_apart(spark):
     schema = "game_id long, play_id long, label int, score double, prediction int"
     right = spark.createDataFrame([(1, 1, 1, 0.9, 1), (1, 2, 0, 0.2, 0), (1, 3, 1, 0.8, 1)], schema)
