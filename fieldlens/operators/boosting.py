@@ -17,6 +17,7 @@ from __future__ import annotations
 import base64
 import json
 import math
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -36,33 +37,32 @@ LEAST_GAIN = 1e-12
 
 
 @dataclass
-class Tree:
-    """A binary tree: a leaf holds ``value``; an inner node sends ``x[feature] < threshold`` left."""
-
-    value: float = 0.0
-    feature: str | None = None
-    threshold: float | None = None
-    left: "Tree | None" = None
-    right: "Tree | None" = None
-
-    def column(self) -> Column:
-        if self.feature is None:
-            return F.lit(float(self.value))
-        return F.when(F.col(self.feature) < F.lit(self.threshold), self.left.column()).otherwise(
-            self.right.column())
+class Ensemble:
+    """Boosted trees of one depth.  A tree's inner nodes are numbered like a heap, and its leaves from left to right.
 
+    Node ``n`` sends ``x[features[n]] < thresholds[n]`` to the left; ``values`` are those of the leaves.
+    """
 
-@dataclass
-class Ensemble:
     base: float
     rate: float
-    trees: list = field(default_factory=list)
+    names: tuple[str, ...] = ()
+    depth: int = 0
+    trees: list[dict[str, list]] = field(default_factory=list)
 
     def margin(self) -> Column:
-        m = F.lit(float(self.base))
-        for t in self.trees:
-            m = m + F.lit(float(self.rate)) * t.column()
-        return m
+        """The score before the sigmoid, as an expression whose size doesn't depend on the number of trees."""
+        if not self.trees:
+            return F.lit(float(self.base))
+        stored = F.from_json(F.lit(json.dumps(self.trees)),
+                             "array<struct<features: array<int>, thresholds: array<double>, values: array<double>>>")
+
+        def value(tree: Column, x: Column) -> Column:
+            leaf = F.aggregate(F.sequence(F.lit(1), F.lit(self.depth)), F.lit(0), lambda node, _: 2 * node + F.when(
+                F.get(x, F.get(tree["features"], node)) < F.get(tree["thresholds"], node), 1).otherwise(2))
+            return F.get(tree["values"], leaf - (2 ** self.depth - 1))
+
+        return F.transform(F.array(F.array(*(F.col(f).cast("double") for f in self.names))), lambda x: F.aggregate(
+            stored, F.lit(float(self.base)), lambda sum_, tree: sum_ + F.lit(float(self.rate)) * value(tree, x)))[0]
 
 
 @dataclass(frozen=True)
@@ -187,15 +187,22 @@ def _train(train: DataFrame, features, label: str, bins: int, trees: int, depth:
             yield pa.RecordBatch.from_arrays([pa.array(range(trees), pa.int32()), pa.array(found)], names=["number", "tree"])
 
     grown = rows.repartition(tasks).mapInArrow(learn, "number int, tree string", barrier=tasks > 1).orderBy("number").collect()
-    return Ensemble(base, rate, [_as_tree({int(k): v for k, v in json.loads(r["tree"]).items()}, features, points) for r in grown])
-
-
-def _as_tree(nodes: dict[int, list], features, points: dict[str, list[float]], at: int = 0) -> Tree:
-    if len(nodes[at]) == 1:
-        return Tree(nodes[at][0])
-    name = features[nodes[at][0]]
-    return Tree(0.0, name, points[name][nodes[at][1] - 1],
-                _as_tree(nodes, features, points, 2 * at + 1), _as_tree(nodes, features, points, 2 * at + 2))
+    return Ensemble(base, rate, tuple(features), depth, [
+        _padded({int(k): v for k, v in json.loads(r["tree"]).items()}, depth, [points[f] for f in features]) for r in grown])
+
+
+def _padded(nodes: dict[int, list], depth: int, points: list[list[float]]) -> dict[str, list]:
+    """A tree with all leaves at full depth; nodes below an earlier leaf send every row to the left."""
+    inner = 2 ** depth - 1
+    tree = {"features": [0] * inner, "thresholds": [sys.float_info.max] * inner, "values": [0.0] * (inner + 1)}
+    for at, node in nodes.items():
+        if len(node) == 2:
+            tree["features"][at], tree["thresholds"][at] = node[0], points[node[0]][node[1] - 1]
+            continue
+        while at < inner:
+            at = 2 * at + 1
+        tree["values"][at - inner] = node[0]
+    return tree
 
 
 def _ratio(over: np.ndarray, under: np.ndarray) -> np.ndarray:
