@@ -10,7 +10,6 @@ the languages, and the choice is marked as rejected.
 from __future__ import annotations
 
 import functools
-import re
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +30,6 @@ LEAST_SAVING = 0.03
 #: A text of fewer bytes says too little for a small saving to mean a foreign language.
 LEAST_EVIDENCE = 200
 
-_LETTER = re.compile(r"[^\W\d_]")
 #: ASCII letters and all bytes of other letters stay; digits, signs and white space become spaces.
 _LETTERS_ONLY = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256))
 
@@ -96,8 +94,8 @@ def identify(text: Column, dictionaries: dict[str, bytes], least_saving: float =
     ``score`` is the saving against the runner-up as a share of the runner-up's
     size, from 0 to 1, and 1 where only one language was learned.  ``rejected`` is
     set where the saving against the runner-up, if any, and that against no dictionary
-    add up to less than ``least_saving`` although the text is long enough to tell.  A null text, or one without letters, is undetermined with score 0 and
-    rejected, as is every text when no language was learned.  Ties go to the language
+    add up to less than ``least_saving`` although the text is long enough to tell.  A
+    null text, or one without letters, is undetermined with score 0 and rejected, as is every text when no language was learned.  Ties go to the language
     that comes first in ``dictionaries``.
     """
     learned = tuple(dictionaries.items())
@@ -105,7 +103,7 @@ def identify(text: Column, dictionaries: dict[str, bytes], least_saving: float =
     def classify(texts: pa.Array) -> pa.Array:
         langs, scores, rejected = [], [], []
         for value in texts.to_pylist():
-            if not learned or value is None or not _LETTER.search(value):
+            if not learned or value is None or not any(map(str.isalpha, value)):
                 langs.append(UNDETERMINED), scores.append(0.0), rejected.append(True)
                 continue
             data = letters(value)

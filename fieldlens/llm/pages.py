@@ -4,8 +4,10 @@ The elements of all pages of a host are merged into one tree, by their paths of
 and class names.  A node of the tree is important if its content differs from page to
 page: its importance is the entropy of its texts over the pages that have it, as a
 share of the most that it could be.  Branches that most pages share with much the same
-text, and branches whose presentation marks them as menus, adverts, forms and the like,
-are removed from each page.  Where a page marks its article, only text inside it stays.
+text, such as menus and footers, are removed from each page.  The tree can't tell an
+advert that changes with every page from an article, nor judge a page without others of its
+site.  There the presentation decides: names that mark menus, adverts, forms and the
+like, and the article's own mark, outside of which nothing stays.
 """
 
 from __future__ import annotations
@@ -41,16 +43,17 @@ CLOSED_BY = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": (
              "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
              "option": ({"option"}, {"select"}), "body": ({"head"}, set())}
 
-#: A branch is judged if so many different pages, and this share of the host's pages, have it.
-LEAST_PAGES, LEAST_SHARE = 10, 0.5
-LEAST_IMPORTANCE = 0.1
+#: A branch is judged if two different pages or more, and this share of the host's pages, have it.
+LEAST_SHARE = 0.5
+#: Below this share of the possible entropy, a branch tells more about the site than about its pages.
+LEAST_IMPORTANCE = 0.3
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)(?:>|\Z)""",
                      re.DOTALL)
 _ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role|hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?(?=\s|/|$)""", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
 
-Block = tuple[int, bool, str]
+Block = tuple[int, bool, bool, str]
 
 
 class _Page:
@@ -79,14 +82,14 @@ class _Page:
         self._flush()
 
     def _add(self, text: str) -> None:
-        if text and not self.open[-1][2]:
+        if text:
             self.text.append(text)
 
     def _flush(self) -> None:
         if self.text:
             words = html.unescape("".join(self.text)).split()
             if words:
-                self.blocks.append((self.open[-1][1], self.open[-1][3], " ".join(words)))
+                self.blocks.append((self.open[-1][1], self.open[-1][3], self.open[-1][2], " ".join(words)))
             self.text = []
 
     def _pop_to(self, tags: set[str], within: set[str] = frozenset()) -> None:
@@ -117,12 +120,12 @@ class _Page:
                 else:
                     words.update(_WORD.findall(value.lower()))
             names = " ".join([tag, *sorted(words)])
-        if inline and words & NOISE_WORDS or inline and noise and not self.open[-1][2]:
-            self._flush()
         noise = noise or tag in NOISE_TAGS or bool(words & NOISE_WORDS) or (
             not main and (tag == "header" or bool(words & HEADER_WORDS)))
         main = not noise and (main or tag in MAIN_TAGS or "role" in attributes.lower() and "main" in words)
-        if not inline:
+        if inline and noise and not self.open[-1][2]:
+            self._flush()
+        if not inline or noise:
             path = xxhash.xxh64_intdigest(names, path & 0xFFFFFFFFFFFFFFFF)
         self.open.append((tag, path, noise, main))
 
@@ -138,9 +141,15 @@ class _Page:
 
 
 def page_blocks(source: str | None) -> list[Block]:
-    """``(path, whether in the article, text)`` of the page's blocks that may belong to its main text."""
-    blocks = _Page(source or "").blocks
-    return [b for b in blocks if b[1]] if any(b[1] for b in blocks) else blocks
+    """``(path, whether in the article, whether marked as no part of it, text)`` of all blocks of the page."""
+    return _Page(source or "").blocks
+
+
+def main_text(blocks: list[Block], unimportant: set[int] = frozenset()) -> str:
+    """The blocks that the site's tree leaves and that the presentation doesn't mark as something else."""
+    marked = any(main for _, main, _, _ in blocks)
+    return " ".join(text for path, main, noise, text in blocks
+                    if (main or _signed(path) not in unimportant) and not noise and main >= marked)
 
 
 def _signed(value: int) -> int:
@@ -152,9 +161,9 @@ def _nodes(pages: pa.Array) -> pa.Array:
     found = []
     for page in pages.to_pylist():
         blocks = page_blocks(page)
-        whole = _signed(xxhash.xxh64_intdigest("\n".join(text for _, _, text in blocks)))
+        whole = _signed(xxhash.xxh64_intdigest(main_text(blocks)))
         texts: dict[int, list[str]] = {}
-        for path, _, text in blocks:
+        for path, _, _, text in blocks:
             texts.setdefault(path, []).append(text)
         found.append([{"path": 0, "content": whole, "page": whole}] + [
             {"path": _signed(path), "content": _signed(xxhash.xxh64_intdigest("\n".join(t))), "page": whole}
@@ -165,8 +174,7 @@ def _nodes(pages: pa.Array) -> pa.Array:
 def _extract(pages: pa.Array, unimportant: pa.Array) -> pa.Array:
     found = []
     for page, paths in zip(pages.to_pylist(), unimportant.to_pylist(), strict=True):
-        removed = set(paths or ())
-        found.append(" ".join(text for path, _, text in page_blocks(page) if _signed(path) not in removed))
+        found.append(main_text(page_blocks(page), set(paths or ())))
     return pa.array(found, pa.string())
 
 
@@ -188,7 +196,7 @@ def unimportant_branches(pages: DataFrame, host: str, source: str) -> DataFrame:
         F.sum("count").alias("pages"), F.sum(F.col("count") * F.log("count")).alias("together")))
     entropy = F.log("pages") - F.col("together") / F.col("pages")
     roots = tree.where("path = 0").select("host", F.col("pages").alias("all_pages"))
-    judged = tree.where((F.col("path") != 0) & (F.col("pages") >= LEAST_PAGES)
+    judged = tree.where((F.col("path") != 0) & (F.col("pages") > 1)
                         & (entropy < LEAST_IMPORTANCE * F.log("pages")))
     return (judged.join(roots, "host").where(F.col("pages") >= LEAST_SHARE * F.col("all_pages"))
             .groupBy("host").agg(F.collect_set("path").alias("unimportant")))
@@ -201,9 +209,10 @@ def extract_text(pages: DataFrame, url: str = "url", source: str = "html", name:
     blocks are joined by one space in page order.  A null page is empty.  Pages without
     a usable address form one site.
     """
-    hosted = pages.withColumn("site_host", host_of(F.col(url)))
+    site = next(c for c in map("site_host{}".format, range(len(pages.columns) + 1)) if c not in pages.columns)
+    hosted = pages.withColumn(site, host_of(F.col(url)))
     # Stored before the join, so that Spark can split the pages of a very large site over tasks.
-    removed = materialize(unimportant_branches(hosted, "site_host", source))
-    joined = hosted.join(removed, hosted["site_host"] == removed["host"], "left")
+    removed = materialize(unimportant_branches(hosted, site, source))
+    joined = hosted.join(removed, hosted[site] == removed["host"], "left")
     text = F.arrow_udf(_extract, "string")(hosted[source], removed["unimportant"])
     return joined.select(*(hosted[c] for c in pages.columns if c != name), text.alias(name))

@@ -69,7 +69,7 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     held_out = id_remainder("doc_id", 3) == 1
     dictionaries = language.learn_dictionaries(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), language.identify(F.col("text"), dictionaries).alias("found"))
-    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")
 
 
 def document_secrets(spark: SparkSession, base: str) -> DataFrame:

@@ -90,6 +90,9 @@ def test_page_text(spark):
     found = by_id(pages.extract_text(frame(spark, rows, "page_id long, url string, html string")), "page_id")
     assert [found[i].text for i in (1, 2, 3, 4)] == ["A & B one twos three", "", "", "a < b c"]
     assert all(found[10 + i].text == sentence(i, 5) for i in range(12))
+    two = [(i, "http://pair/", f"<div class=top>Start Shop</div><div>{sentence(i, 5)}<span class=ad>buy {i}</span></div>") for i in (1, 2, 2)]
+    rows = pages.extract_text(frame(spark, two, "site_host long, url string, html string")).collect()
+    assert sorted((r.site_host, r.text) for r in rows) == sorted((i, sentence(i, 5)) for i in (1, 2, 2))
 
 
 def test_repeated_windows_are_removed_everywhere(spark):
@@ -217,7 +220,7 @@ def test_language_by_compression(spark):
     labelled = frame(spark, [(i, speak(i, parts), name) for n, (name, parts) in enumerate(tongues.items()) for i in range(n, 60, 2)]
                      + [(70, "no label", None), (71, None, "xx")], "doc_id long, text string, lang string")
     learned = language.learn_dictionaries(labelled)
-    rows = [(i, speak(500 + i, tongues["xy"[i % 2] * 2]), "") for i in range(20)] + [(800, "12 34!", ""), *ODD]
+    rows = [(i, speak(500 + i, tongues["xy"[i % 2] * 2]), "") for i in range(20)] + [(800, "12 34! ½", ""), *ODD]
     found = by_id(frame(spark, rows).select("doc_id", language.identify(F.col("text"), learned).alias("l")))
     assert all(found[i].l.lang == "xy"[i % 2] * 2 and not found[i].l.rejected and 0 < found[i].l.score <= 1 for i in range(20))
     assert all(found[i].l.lang == "und" and found[i].l.rejected for i in (800, 900, 901, 902))
