@@ -294,3 +294,31 @@ def over_expected(scores: DataFrame, roles: DataFrame, tracking: DataFrame) -> D
     return totals.join(players, "nfl_id", "left").select(
         "role", "nfl_id", "player_name", "plays", "completions", "expected_completions",
         (F.col("completions") - F.col("expected_completions")).alias("over_expected"))
+
+
+def weekly_completion_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each week's completions as predicted by a model of all earlier weeks."""
+    games = Tables.load(spark, base_dir).games.groupBy("game_id").agg(F.max("week").alias("week")).where("week IS NOT NULL")
+    return forecast_weeks(materialize(feature_rows(spark, base_dir).join(games, "game_id")))
+
+
+def forecast_weeks(rows: DataFrame) -> DataFrame:
+    """Score the rows of each ``week`` with the logistic model trained on the rows of earlier weeks.
+
+    Features are scaled with statistics of the training rows alone.  The first week has no
+    model and gives no rows.  The models, one for each week of a season, are trained side by side.
+    """
+    sizes = sorted((r["week"], r["count"]) for r in rows.groupBy("week").count().collect())
+
+    def score(at: int) -> DataFrame:
+        week, before = sizes[at][0], F.col("week") < sizes[at][0]
+        scaled = materialize(L.scale(rows.where(F.col("week") <= week), "standard", fit_on=rows.where(before)))
+        weights = L.fit_logistic(scaled.where(before))
+        return scaled.where(F.col("week") == week).select(
+            "game_id", "play_id", "week", F.lit(sum(n for _, n in sizes[:at])).cast("long").alias("training_rows"),
+            F.col(L.LABEL).alias("label"), L.score_linear(weights).alias("score"))
+
+    with ThreadPoolExecutor(4) as pool:
+        scored = list(pool.map(score, range(1, len(sizes))))
+    schema = "game_id long, play_id long, week long, training_rows long, label int, score double"
+    return reduce(DataFrame.unionByName, scored) if scored else rows.sparkSession.createDataFrame([], schema)

@@ -187,6 +187,22 @@ def test_boosting_without_rows(spark):
     assert not B.fit_boosted(df.limit(0)).trees and not B.fit_adaboost(df.limit(0)).trees
 
 
+def test_weeks_are_forecast_from_earlier_ones(spark):
+    df, x, y = synthetic(spark, 240)
+    week = np.arange(240) % 4 + 2 * (np.arange(240) % 4 > 1)
+    rows = df.withColumn("week", (F.col("play_id") % 4 + F.when(F.col("play_id") % 4 > 1, 2).otherwise(0)).cast("long"))
+    found = {r["play_id"]: r for r in P.forecast_weeks(rows).collect()}
+    assert set(found) == set(np.flatnonzero(week > 0).tolist())
+    for w in (1, 4, 5):
+        past = week < w
+        mean, deviation = x[past].mean(axis=0), x[past].std(axis=0)
+        weights = newton_logistic((x[past] - mean) / deviation, y[past])
+        for i in np.flatnonzero(week == w).tolist():
+            assert found[i]["score"] == pytest.approx(1 / (1 + np.exp(-(x[i] - mean) / deviation @ weights)), abs=1e-5)
+            assert (found[i]["training_rows"], found[i]["label"], found[i]["week"]) == (past.sum(), y[i], w)
+    assert P.forecast_weeks(rows.where("week = 1")).count() == 0
+
+
 def test_quality_tables_keep_models_apart(spark):
     schema = "game_id long, play_id long, label int, score double, prediction int"
     right = spark.createDataFrame([(1, 1, 1, 0.9, 1), (1, 2, 0, 0.2, 0), (1, 3, 1, 0.8, 1)], schema)
