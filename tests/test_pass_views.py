@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pandas as pd
 import pytest
 
 from fieldlens.operators import spatial, trajectory
@@ -82,6 +83,38 @@ def by_play(df):
 COMPLETE = {1, 2, 4}
 
 
+def test_attempts_and_sides(spark, league):
+    attempts = {r["play_id"]: tuple(r) for r in passes.pass_attempt_plays(spark, league).collect()}
+    assert attempts == {n: (f"1-{n}", 1, n, "AAA", "AAA", 1, 600, 3300, 60.0, "C", 1, "conventional") for n in range(1, 5)}
+    found = by_play(passes.player_side_and_group(spark, league))
+    sides = {1: ("home", "offense", "QB"), 2: ("home", "offense", "SKILL"), 3: ("away", "defense", "DB"), 4: ("away", "defense", "LB")}
+    for play in range(1, 6):
+        assert {r["nfl_id"]: tuple(r)[3:] for r in found[play]} == sides | ({5: ("home", "offense", "QB")} if play == 4 else {})
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_attempts_and_sides_of_whole_tables(spark, data_root, folder):
+    """Both jobs again in pandas, where each team's name tells who attacks."""
+    t = {n: pd.read_parquet(f"{data_root}/{folder}/{n}.parquet") for n in ("games", "plays", "tracking")}
+    key = ["game_id", "play_id"]
+    homes = t["games"].drop_duplicates("game_id").set_index("game_id").home_team_abbr
+    chosen = t["plays"][t["plays"].pass_result.isin(["C", "I", "IN"]) & (t["plays"].down > 0) & t["plays"].is_penalty.eq(False)]
+    chosen = chosen[chosen.game_id.isin(homes.index)]
+    away_half = chosen.yardline_side != chosen.possession_team
+    yards = chosen.yardline_number.where(away_half, 100 - chosen.yardline_number).where(chosen.yardline_side.notna(), 50)
+    attempts = passes.pass_attempt_plays(spark, f"{data_root}/{folder}").toPandas().set_index(key)
+    assert attempts.yardline_true.dropna().to_dict() == yards.groupby([chosen.game_id, chosen.play_id]).max().dropna().to_dict()
+    assert len(attempts) == len(chosen.drop_duplicates(key)) > 20
+    team = t["plays"].groupby(key).possession_team.max()
+    snap = t["tracking"][(t["tracking"].event == "ball_snap") & t["tracking"].display_name.ne("football") & t["tracking"].display_name.notna()]
+    sides = passes.player_side_and_group(spark, f"{data_root}/{folder}").toPandas()
+    assert len(sides) == len(snap.drop_duplicates([*key, "nfl_id"])) > 500
+    for r in sides.itertuples():
+        ball, home = team.get((r.game_id, r.play_id)), homes.get(r.game_id)
+        known = isinstance(ball, str) and isinstance(home, str) and r.team in ("home", "away")
+        assert r.player_side == ("other" if not known else "offense" if (ball == home) == (r.team == "home") else "defense")
+
+
 def test_distances_to_the_ball(spark, league):
     found = by_play(passes.player_ball_distances(spark, league))
     assert set(found) == COMPLETE
