@@ -4,9 +4,10 @@ The packing is planned on the number of pieces of each length, which has no more
 entries than a sequence has tokens, however many documents there are.  Large
 lengths are sorted into groups of equal cardinality and rounded up to the largest
 in their group.  Configurations of these few sizes are then chosen to fill
-sequences, actual lengths take the place of the rounded ones, and small pieces go
-where they fit best.  The plan says which sequence the n-th piece of each length
-joins, and documents meet it in one join.
+sequences, and actual lengths take the place of the rounded ones.  Sequences that
+these leave with a gap are opened again: their pieces go where they fit best, the
+longest first, and the small ones after them.  The plan says which sequence the
+n-th piece of each length joins, and documents meet it in one join.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ END_TOKEN = 2
 #: Lengths above this share of a sequence are large, and are rounded within so many groups.
 LARGE_SHARE = 1 / 16
 GROUPS = 256
+#: Pieces of one length are numbered in parts of about so many.
+PART_PIECES = 100_000
 PIECES = "array<struct<piece: int, start: long, length: long, ids_crc32: long>>"
 
 Run = tuple[int, tuple[int, ...]]
@@ -107,7 +110,14 @@ def plan_sequences(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS, grou
             if not demand[size]:
                 del demand[size]
         runs += _substitute(slots, times, actual)
-    return _fit_small({n: c for n, c in counts.items() if n <= least and c}, runs, capacity)
+    full, loose = [], {n: c for n, c in counts.items() if n <= least and c}
+    for times, lengths in runs:
+        if sum(lengths) == capacity:
+            full.append((times, lengths))
+            continue
+        for length in lengths:
+            loose[length] = loose.get(length, 0) + times
+    return _best_fit(loose, full, capacity)
 
 
 def _substitute(slots: list[int], times: int, actual: dict[int, list[list[int]]]) -> list[Run]:
@@ -134,8 +144,8 @@ def _substitute(slots: list[int], times: int, actual: dict[int, list[list[int]]]
     return runs
 
 
-def _fit_small(counts: dict[int, int], runs: list[Run], capacity: int) -> list[Run]:
-    """Put each small piece, the longest first, where it leaves the least room."""
+def _best_fit(counts: dict[int, int], runs: list[Run], capacity: int) -> list[Run]:
+    """Put each piece, the longest first, where it leaves the least room."""
     open_runs = sorted((capacity - sum(lengths), times, lengths) for times, lengths in runs)
     for length in sorted(counts, reverse=True):
         left = counts[length]
@@ -172,12 +182,13 @@ def pack_pieces(pieces: DataFrame, keys: list[str], capacity: int = SEQUENCE_TOK
 
     Offsets in a sequence have no gaps.  ``keys`` tell pieces apart.  ``pieces`` is read
     several times, so it should be a stored table.  No pieces give an empty result.
+    The plan that every task gets has a few thousand slots, however many pieces there are.
     """
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     places = pieces.sparkSession.createDataFrame(
         _places(plan_sequences(counts, capacity)),
         "place_length long, first_rank long, end_rank long, first_sequence long, offset long")
-    ranked = number_rows(pieces, ["length"], keys, "rank", parts=256)
+    ranked = number_rows(pieces, ["length"], keys, "rank", parts=max(256, sum(counts.values()) // PART_PIECES))
     at = ((F.col("length") == F.col("place_length")) & (F.col("rank") >= F.col("first_rank"))
           & (F.col("rank") < F.col("end_rank")))
     return ranked.join(F.broadcast(places), at).select(

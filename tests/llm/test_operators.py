@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import bisect
 import itertools
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -123,6 +125,16 @@ def test_packing_plan_holds_every_piece_once(counts):
     assert sum(times for times, _ in runs) <= 1.02 * least + 1
 
 
+def test_packing_takes_no_more_sequences_than_best_fit():
+    for seed in range(5):
+        lengths = [min(1024, int(random.Random(seed * 999 + i).lognormvariate(5.5, 1.2)) + 1) for i in range(1500)]
+        rooms: list[int] = []
+        for n in sorted(lengths, reverse=True):
+            at = bisect.bisect_left(rooms, n)
+            bisect.insort(rooms, (rooms.pop(at) if at < len(rooms) else 1024) - n)
+        assert sum(times for times, _ in packing.plan_sequences(Counter(lengths))) <= len(rooms)
+
+
 def test_tokens_added_to_the_vocabulary_keep_their_ids():
     end, path = "<|endoftext|>", tokenizer_path()
     whole = Tokenizer.from_file(path)
