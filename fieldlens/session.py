@@ -72,3 +72,32 @@ def materialize(df):
     path = scratch_folder(spark, "stored")
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+#: Lets go of a query's shuffle files when the query ends, not when its plan is collected as garbage.
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+class Successive:
+    """Stores the tables of an iteration in turn, so that it takes the disk space of one step.
+
+    Each table is written like those of ``materialize`` and replaces the one before,
+    whose folder, made here, is removed once the new one is complete.  So only the
+    table stored last can be read.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._last = spark, None
+
+    def store(self, df):
+        path, before = scratch_folder(self._spark, "step"), self._spark.conf.get(_SHUFFLE_CLEANUP, "false")
+        self._spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self._spark.conf.set(_SHUFFLE_CLEANUP, before)
+        if self._last:
+            folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._last)
+            folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self._last = path
+        return self._spark.read.parquet(path)
