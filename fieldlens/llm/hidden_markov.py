@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlens.llm.words import WHITE_SPACE, byte_values, slices
-from fieldlens.session import materialize
+from fieldlens.session import Successive, materialize
 
 STATES = 8
 #: Texts are stored together until they have so many tokens.
@@ -38,7 +38,7 @@ END = np.uint64(0x2545F4914F6CDD1D)
 #: Expected counts are rows of one value for each state.  Those of a word have this cell;
 #: cell 0 has the first states, the next cells the moves from each state, the last the texts' log10 probability.
 WORD_CELL = -1
-COUNTS = "cell int, word long, times long, " + ", ".join(f"s{i} double" for i in range(STATES))
+COUNTS = "cell int, word long, times long, " + ", ".join(f"s{i} float" for i in range(STATES))
 _STATE_COLUMNS = [f"s{i}" for i in range(STATES)]
 
 
@@ -185,7 +185,7 @@ def _with_words(blocks: DataFrame, table: DataFrame):
     used = blocks.select(F.col("block").alias("home"), F.posexplode("words").alias("slot", "word"))
     met = used.join(table, "word", "left").select(
         "home", "slot", "word", F.coalesce("times", F.lit(0)).alias("times"),
-        *(F.coalesce(c, F.lit(0.0)).alias(c) for c in _STATE_COLUMNS))
+        *(F.coalesce(c, F.lit(0.0).cast("float")).alias(c) for c in _STATE_COLUMNS))
     return blocks.drop("words", "uses").groupBy("block").cogroup(met.groupBy("home"))
 
 
@@ -201,17 +201,17 @@ def _one_pass(blocks: DataFrame, table: DataFrame, model: Model) -> DataFrame:
         none = [None] * (STATES + 2)
         return pa.table([pa.array([WORD_CELL] * len(hashes) + list(range(STATES + 2)), pa.int32()),
                          pa.array(hashes.tolist() + none, pa.int64()), pa.array(times.tolist() + none, pa.int64()),
-                         *(pa.array(v) for v in values.T)], names=["cell", "word", "times", *_STATE_COLUMNS])
+                         *(pa.array(v, pa.float32()) for v in values.T.astype(np.float32))], names=["cell", "word", "times", *_STATE_COLUMNS])
 
-    return materialize(_with_words(blocks, table).applyInArrow(expect, COUNTS).groupBy("cell", "word").agg(
-        F.max("times").alias("times"), *(F.sum(c).alias(c) for c in _STATE_COLUMNS)))
+    return _with_words(blocks, table).applyInArrow(expect, COUNTS).groupBy("cell", "word").agg(
+        F.max("times").alias("times"), *(F.sum(c).cast("float").alias(c) for c in _STATE_COLUMNS))
 
 
 def _starting_table(counted: DataFrame) -> DataFrame:
     """Expected counts to begin with: every word leans to one state, by its hash."""
     state = F.pmod(F.xxhash64("word"), F.lit(STATES))
     return counted.select("word", "times", *(
-        (F.col("times") * F.when(state == i, 0.5 + 0.5 / STATES).otherwise(0.5 / STATES)).alias(c)
+        (F.col("times") * F.when(state == i, 0.5 + 0.5 / STATES).otherwise(0.5 / STATES)).cast("float").alias(c)
         for i, c in enumerate(_STATE_COLUMNS)))
 
 
@@ -220,14 +220,15 @@ def train(blocks: DataFrame, counted: DataFrame) -> tuple[Model, DataFrame]:
 
     ``counted (word, times)`` are the counts of all words of the blocks.
     """
-    table = materialize(_starting_table(counted))
+    steps = Successive(blocks.sparkSession)
+    table = steps.store(_starting_table(counted))
     sums = table.agg(F.sum("times"), F.count("*"), *(F.sum(c) for c in _STATE_COLUMNS)).first()
     tokens, types = sums[0] or 0, sums[1]
     model = Model(np.full(STATES, 1 / STATES), np.full((STATES, STATES), 0.5 / STATES) + 0.5 * np.eye(STATES),
                   np.array([s or 0.0 for s in sums[2:]]), tokens, types)
     last = -np.inf
     while tokens:
-        counts = _one_pass(blocks, table, model)
+        counts = steps.store(_one_pass(blocks, table, model))
         cells = counts.groupBy("cell").agg(*(F.sum(c).alias(c) for c in _STATE_COLUMNS)).orderBy("cell").toArrow()
         values = _columns(cells, _STATE_COLUMNS)
         first, moves, score = values[1] + 0.1, values[2:-1] + 0.1, values[-1][0] / tokens

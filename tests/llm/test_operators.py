@@ -196,7 +196,7 @@ def test_language_model_does_not_depend_on_which_texts_are_stored_first(spark):
 def test_every_word_has_its_own_probability_in_each_state(spark):
     rows = [(i, " ".join(f"w{j}" for j in range(300 * i, 300 * i + 600)), "") for i in range(80)]
     docs = frame(spark, rows).selectExpr("doc_id AS node", "text", "true AS training")
-    blocks = docs.mapInArrow(hidden_markov._blocks, hidden_markov.block_schema("bigint")).localCheckpoint()
+    blocks = docs.mapInArrow(hidden_markov._blocks, hidden_markov.block_schema("bigint")).checkpoint()
     model, table = hidden_markov.train(blocks, hidden_markov.word_counts(blocks))
     found = table.toPandas()
     assert len(found) == found["word"].nunique() == model.types == 300 * 81 + 1
