@@ -1,4 +1,4 @@
-"""Gapless numbering of rows within groups, whatever the size of a group."""
+"""Gapless numbering of rows within groups, whatever the size of a group, and names for added columns."""
 
 from __future__ import annotations
 
@@ -9,6 +9,14 @@ from pyspark.sql import functions as F
 PARTS = 1024
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, with as many underscores after it as it takes to differ from all columns of ``rows``."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def number_rows(rows: DataFrame, groups: list[str], keys: list[str], name: str, parts: int = PARTS) -> DataFrame:
     """Add ``name``: numbers from 0 without gaps within each combination of ``groups``.
 
