@@ -1,10 +1,10 @@
 """Session helpers: a tuned local session for tests and tools, and shared scratch folders.
 
 Jobs that must cut lineage or materialise intermediate tables write under the
-cluster's shared checkpoint folder (``spark.checkpoint.dir``).  When a session
-has none set, as in local tests, a folder under the SQL warehouse is used and
-registered as the checkpoint folder, so the same code runs unchanged on a
-cluster where the setting points at shared storage.
+cluster's shared checkpoint folder (``spark.checkpoint.dir``).  When a local session
+has none set, as in tests, a folder under the SQL warehouse is used and
+registered as the checkpoint folder.  On a cluster the setting is required, as the
+warehouse may be a folder that executors don't share.
 """
 
 from __future__ import annotations
@@ -39,11 +39,13 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, setting one under the warehouse if unset."""
+    """The shared checkpoint folder of the session; a local one without it gets one under the warehouse."""
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         current = warehouse.rstrip("/") + "/_fieldlens_checkpoints"
         spark.sparkContext.setCheckpointDir(current)

@@ -1,8 +1,11 @@
-"""Stored intermediates of iterations."""
+"""Where intermediate tables are stored, and for how long."""
 
 from __future__ import annotations
 
 import os
+from unittest.mock import MagicMock
+
+import pytest
 
 from fieldlens.session import Successive, checkpoint_root
 
@@ -16,3 +19,11 @@ def test_each_step_replaces_the_table_before(spark):
         rows = steps.store(rows.groupBy((rows.id + 1).alias("id")).count().select("id"))
         assert len(stored() - before) == 1
     assert sorted(r.id for r in rows.collect()) == list(range(3, 13))
+
+
+def test_a_cluster_needs_a_shared_checkpoint_folder():
+    cluster = MagicMock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "spark://host:7077"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_root(cluster)
