@@ -213,3 +213,17 @@ def test_hull_uses_points_as_given_and_skips_incomplete_ones(spark):
     for row, (_, area) in zip(df.select(H.hull_area("coords").alias("a"), H.hull_center("coords").alias("c")).collect(), points):
         assert row.a == pytest.approx(area, abs=1e-12)
         assert row.c.x is not None and row.c.y is not None
+
+
+def _tracking(spark):
+    from fieldlens.sources import schemas as S
+    return spark.createDataFrame([], S.struct_type(S.TRACKING))
+
+
+def _shuffles(rows):
+    return rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_kinematics_shuffle_tracking_once(spark):
+    from fieldlens.operators import trajectory as TR
+    assert _shuffles(TR.player_kinematics(_tracking(spark))) == 1
