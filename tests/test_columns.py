@@ -227,3 +227,8 @@ def _shuffles(rows):
 def test_kinematics_shuffle_tracking_once(spark):
     from fieldlens.operators import trajectory as TR
     assert _shuffles(TR.player_kinematics(_tracking(spark))) == 1
+
+
+def test_corrected_kinematics_shuffle_tracking_once(spark):
+    from fieldlens.operators import trajectory as TR
+    assert _shuffles(TR.player_kinematics(_tracking(spark), corrected=True)) == 1
