@@ -90,7 +90,7 @@ def kinematics_stream(spark: SparkSession, source: str, table: str, work: str) -
 
 
 def snapshots_of(tracking: DataFrame) -> DataFrame:
-    return TR.event_snapshots(TR.with_kinematics(TR.player_rows(tracking), copies=2))
+    return TR.tracking_snapshots(tracking)
 
 
 def snapshot_stream(spark: SparkSession, source: str, table: str, work: str) -> StreamingQuery:

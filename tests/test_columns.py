@@ -232,3 +232,8 @@ def test_kinematics_shuffle_tracking_once(spark):
 def test_corrected_kinematics_shuffle_tracking_once(spark):
     from fieldlens.operators import trajectory as TR
     assert _shuffles(TR.player_kinematics(_tracking(spark), corrected=True)) == 1
+
+
+def test_snapshots_shuffle_tracking_once(spark):
+    from fieldlens.operators import trajectory as TR
+    assert _shuffles(TR.tracking_snapshots(_tracking(spark))) == 1
