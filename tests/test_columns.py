@@ -237,3 +237,8 @@ def test_corrected_kinematics_shuffle_tracking_once(spark):
 def test_snapshots_shuffle_tracking_once(spark):
     from fieldlens.operators import trajectory as TR
     assert _shuffles(TR.tracking_snapshots(_tracking(spark))) == 1
+
+
+def test_snapshots_of_the_earliest_row_shuffle_tracking_once(spark):
+    from fieldlens.operators import trajectory as TR
+    assert _shuffles(TR.tracking_snapshots(_tracking(spark), corrected=True)) == 1
