@@ -1,7 +1,7 @@
 """Repairing tracking: one row for each player or ball and frame, with gaps filled.
 
-A play's entities are the ball and every player with an id.  An entity's distinct rows
-are gathered in one shuffle as an array, which covers one play; gaps are filled there, and
+A play's entities are the ball and every player with an id.  Rows are shuffled once, by play.  An
+entity's distinct rows are gathered as an array, which covers one play; gaps are filled there, and
 the array is turned into rows again.
 """
 
@@ -80,14 +80,16 @@ def _fill(paths: pa.Array) -> pa.Array:
                                     pa.StructArray.from_arrays(made, names=["frame_id", "time", *MEASURES, "filled"]))
 
 
-def repaired_frames(tracking: DataFrame) -> DataFrame:
-    """One row per entity and frame from its first to its last; see ``repair_tracking``."""
+def repaired_paths(tracking: DataFrame) -> DataFrame:
+    """One row per entity with ``path``, the array of its frames from first to last; see ``repair_tracking``.
+
+    The result stays partitioned by play, so values of a play can be joined to it without another shuffle of all rows.
+    """
     rows, _ = _entities(tracking)
     names = ("display_name", "jersey_number", "team")
-    paths = rows.groupBy(*ENTITY).agg(F.sort_array(F.collect_set(F.struct("frame_id", "time", *MEASURES))).alias("_path"),
-                                      *(F.min(c).alias(c) for c in names))
-    return (paths.withColumn("_frame", F.explode(F.arrow_udf(_fill, FRAMES)("_path")))
-            .select(*ENTITY, "_frame.*", *names))
+    paths = rows.select(*ENTITY, "frame_id", "time", *MEASURES, *names).repartition(*PLAY).groupBy(*ENTITY).agg(
+        F.sort_array(F.collect_set(F.struct("frame_id", "time", *MEASURES))).alias("_path"), *(F.min(c).alias(c) for c in names))
+    return paths.select(*ENTITY, F.arrow_udf(_fill, FRAMES)("_path").alias("path"), *names)
 
 
 def repair_tracking(tracking: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -98,7 +100,10 @@ def repair_tracking(tracking: DataFrame) -> tuple[DataFrame, DataFrame]:
     the last it stays null.  ``filled`` marks frames without a row.  ``event`` is the play's smallest
     tag of the frame.  Name, number and team are the entity's smallest in the play.
     """
-    tags = (tracking.where("event IS NOT NULL AND frame_id IS NOT NULL").groupBy(*PLAY, "frame_id").agg(F.min("event").alias("event")))
-    repaired = repaired_frames(tracking).join(tags, [*PLAY, "frame_id"], "left").select(
-        *ENTITY, "frame_id", "time", *MEASURES, "event", "display_name", "jersey_number", "team", "filled")
+    tags = (tracking.where("event IS NOT NULL AND frame_id IS NOT NULL").groupBy(*PLAY, "frame_id").agg(F.min("event").alias("event"))
+            .groupBy(*PLAY).agg(F.map_from_entries(F.collect_list(F.struct("frame_id", "event"))).alias("_tags")))
+    frames = repaired_paths(tracking).join(tags, PLAY, "left").withColumn("_frame", F.explode("path"))
+    repaired = frames.select(*ENTITY, "_frame.frame_id", "_frame.time", *(f"_frame.{m}" for m in MEASURES),
+                             F.try_element_at("_tags", F.col("_frame.frame_id")).alias("event"),
+                             "display_name", "jersey_number", "team", "_frame.filled")
     return repaired, _entities(tracking)[1]

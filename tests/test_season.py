@@ -137,3 +137,14 @@ def test_space_on_the_field(spark, data_root):
         assert {n: [found[*play, n, "pass"][c] for c in ("cells", "cells_5yd")] for n in group.nfl_id} == expected
     (r,) = season.space(spark.createDataFrame([(1, 1, 1, "offense", None, 2.0)], "game_id long, play_id long, nfl_id long, player_side string, snap_x double, snap_y double"), ("snap",)).collect()
     assert r["cells"] == 0
+
+
+def test_repaired_frames_are_not_shuffled_again(spark):
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        repaired, _ = repair.repair_tracking(spark.createDataFrame([], TRACKING))
+        plan = repaired._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+    assert "Exchange" not in plan[:plan.index("ArrowEvalPython")]
