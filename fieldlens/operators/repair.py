@@ -80,16 +80,19 @@ def _fill(paths: pa.Array) -> pa.Array:
                                     pa.StructArray.from_arrays(made, names=["frame_id", "time", *MEASURES, "filled"]))
 
 
-def repaired_paths(tracking: DataFrame) -> DataFrame:
+def repaired_paths(tracking: DataFrame, plays: DataFrame | None = None) -> DataFrame:
     """One row per entity with ``path``, the array of its frames from first to last; see ``repair_tracking``.
 
-    The result stays partitioned by play, so values of a play can be joined to it without another shuffle of all rows.
+    Columns of ``plays``, one row per play, are added before the gaps are filled, while rows are still
+    partitioned by play, so this takes no further shuffle of them.
     """
     rows, _ = _entities(tracking)
     names = ("display_name", "jersey_number", "team")
     paths = rows.select(*ENTITY, "frame_id", "time", *MEASURES, *names).repartition(*PLAY).groupBy(*ENTITY).agg(
         F.sort_array(F.collect_set(F.struct("frame_id", "time", *MEASURES))).alias("_path"), *(F.min(c).alias(c) for c in names))
-    return paths.select(*ENTITY, F.arrow_udf(_fill, FRAMES)("_path").alias("path"), *names)
+    if plays is not None:
+        paths = paths.join(plays, PLAY, "left")
+    return paths.withColumn("path", F.arrow_udf(_fill, FRAMES)("_path")).drop("_path")
 
 
 def repair_tracking(tracking: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -102,7 +105,8 @@ def repair_tracking(tracking: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     tags = (tracking.where("event IS NOT NULL AND frame_id IS NOT NULL").groupBy(*PLAY, "frame_id").agg(F.min("event").alias("event"))
             .groupBy(*PLAY).agg(F.map_from_entries(F.collect_list(F.struct("frame_id", "event"))).alias("_tags")))
-    frames = repaired_paths(tracking).join(tags, PLAY, "left").withColumn("_frame", F.explode("path"))
+    # No path is empty.  Spark would check that before the join too for a plain explode, and fill all gaps twice.
+    frames = repaired_paths(tracking, tags).withColumn("_frame", F.explode_outer("path"))
     repaired = frames.select(*ENTITY, "_frame.frame_id", "_frame.time", *(f"_frame.{m}" for m in MEASURES),
                              F.try_element_at("_tags", F.col("_frame.frame_id")).alias("event"),
                              "display_name", "jersey_number", "team", "_frame.filled")

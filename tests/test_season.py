@@ -148,3 +148,5 @@ def test_repaired_frames_are_not_shuffled_again(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
     assert "Exchange" not in plan[:plan.index("ArrowEvalPython")]
+    # one shuffle of all rows, and two for the tags
+    assert plan.count("Exchange hashpartitioning") == 3
