@@ -102,7 +102,7 @@ def identify(text: Column, dictionaries: dict[str, bytes], least_saving: float =
 
     def classify(texts: pa.Array) -> pa.Array:
         langs, scores, rejected = [], [], []
-        for value in texts.to_pylist():
+        for value in (t.as_py() for t in texts):  # one text at a time, as a batch of them takes much memory
             if not learned or value is None or not any(map(str.isalpha, value)):
                 langs.append(UNDETERMINED), scores.append(0.0), rejected.append(True)
                 continue

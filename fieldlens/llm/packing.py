@@ -45,7 +45,7 @@ def pieces_of(text: Column, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end
 
     def cut(texts: pa.Array) -> pa.Array:
         found = []
-        for text in texts.to_pylist():
+        for text in (t.as_py() for t in texts):
             ids = token_bytes(text or "", tokenizer) + end
             total = len(ids) // 4
             edges = [0, *range((total - 1) % capacity + 1, total + 1, capacity)]

@@ -121,7 +121,7 @@ def find_secrets(text: Column, models: Models) -> Column:
     """
     def scan(texts: pa.Array) -> pa.Array:
         counts, bases, spans, redacted = [], [], [], []
-        for value in texts.to_pylist():
+        for value in (t.as_py() for t in texts):
             base = pattern_spans(value or "")
             more = [s for s in random_spans(value or "", models) if not any(s[0] < b[2] and b[0] < s[2] for b in base)]
             every = sorted(base + more)

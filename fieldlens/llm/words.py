@@ -17,8 +17,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Texts of one batch are worked on in slices of about so many bytes, which bounds memory.
-SLICE_BYTES = 4_000_000
+#: Texts of one batch are worked on in slices of about so many bytes.  Their words take some twenty times that much memory.
+SLICE_BYTES = 1_000_000
 CHUNK_BYTES = 1 << 18
 BYTE_BASE = np.uint64(0x9E3779B97F4A7C17)
 WORD_BASE = np.uint64(0xD6E8FEB86659FD93)

@@ -6,16 +6,18 @@ import bisect
 import itertools
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from fieldlens.llm import (decontamination, groups, hidden_markov, language, near_duplicates, packing, pages, repeats,
-                           secret_scan, sharding, vectors)
+                           secret_scan, sharding, vectors, words)
 from fieldlens.llm.queries import tokenizer_path
 from fieldlens.llm.tokens import token_bytes
 
@@ -59,6 +61,16 @@ def test_near_duplicates_link_at_the_bar(spark):
     assert near_duplicates.near_duplicates(frame(spark, rows).limit(0)).count() == 0
 
 
+def test_shingles_of_many_texts_take_little_memory():
+    texts = pa.array(["words made up for this test " * 40] * 12_000)
+    tracemalloc.start()
+    for part in words.slices(texts, near_duplicates._VALUES):
+        near_duplicates.shingle_hashes(part, 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40_000_000
+
+
 def test_one_row_of_each_group_stays_with_repeated_and_missing_ids(spark):
     rows = [(1, sentence(1), "a"), (1, sentence(1), "a"), (1, sentence(2), "a"), (None, sentence(3), "b"), (None, sentence(3), "b"),
             (None, sentence(4), "c"), (5, sentence(4), "d"), (3, sentence(4), "e"), (7, sentence(5), "f")]
