@@ -35,6 +35,8 @@ from fieldlens.sources import catalog as K
 from fieldlens.sources import schemas as S
 
 GAME = "game_id"
+#: Tracking files of one batch.  They are read side by side, and a game whose rows are spread over them is recomputed once.
+BATCH_FILES = 16
 
 
 def _write_games(spark: SparkSession, result: DataFrame, table: str) -> None:
@@ -68,7 +70,7 @@ def recompute_touched_games(compute: Callable[[DataFrame], DataFrame],
     return run
 
 
-def tracking_stream(spark: SparkSession, source: str, max_files: int = 1,
+def tracking_stream(spark: SparkSession, source: str, max_files: int = BATCH_FILES,
                     fmt: str = "parquet") -> DataFrame:
     """Tracking files under ``source`` as a stream, read with the declared schema."""
     return (spark.readStream.schema(S.struct_type(S.TRACKING)).format(fmt)

@@ -151,6 +151,21 @@ def test_streams_handle_late_rows_and_restarts(spark):
     assert got_s.exceptAll(want_s).count() == 0 and want_s.exceptAll(got_s).count() == 0
 
 
+def test_files_that_have_landed_are_taken_together(spark, tmp_path):
+    spark.sql("DROP TABLE IF EXISTS stream_check_batches")
+    spark.createDataFrame(tracking_rows(), S.struct_type(S.TRACKING)).repartition(5).write.parquet(f"{tmp_path}/src/chunk")
+    INC.kinematics_stream(spark, f"{tmp_path}/src/*", "stream_check_batches", f"{tmp_path}/work")
+    assert len(list(tmp_path.glob("src/chunk/*.parquet"))) == 5 and len(list(tmp_path.glob("work/history/batch_id=*"))) == 1
+
+
+def test_headers_are_found_after_blank_lines(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\n\nx,y\n1,2\n")
+    (tmp_path / "b.csv").write_text("\ufeffy,x\n4,3\n")
+    for multi_line in (False, True):
+        rows = CSV.read_raw_files(spark, str(tmp_path), multi_line).select("x", "y").collect()
+        assert sorted(map(tuple, rows)) == [("1", "2"), ("3", "4")]
+
+
 def test_column_types_follow_from_the_values(spark, tmp_path):
     (tmp_path / "a.csv").write_text('flag,whole,number,text,none,big\nTrue, 7 ,1.5,6-2,NA,1\nfalse,NA,-2,"say ""a, b""",,99999999999999999999\n')
     (tmp_path / "b.csv").write_text("whole,flag,number,text,none,big\n-3,TRUE,1e3,7,NaN,2\n")
