@@ -109,9 +109,11 @@ def linked_within(sets: list[np.ndarray], registers: np.ndarray, least_percent:
     bar = least_percent / 100
     floor = bar - ERRORS_BELOW * np.sqrt(bar * (1 - bar) / REGISTERS)
     sizes = np.array([len(s) for s in sets])
-    _, ids = np.unique(np.concatenate(sets), return_inverse=True)
-    owned = np.split(ids, np.cumsum(sizes)[:-1])
-    marked = np.zeros(ids.max() + 1, bool)
+    distinct = np.unique(np.concatenate(sets))
+    # Looked up set by set, as numbering all hashes at once takes several times their memory.
+    owned = [np.searchsorted(distinct, s) for s in sets]
+    marked = np.zeros(len(distinct), bool)
+    del distinct
     label, left = np.full(len(sets), -1), np.arange(len(sets))
     for seed in range(len(sets)):
         if label[seed] >= 0:

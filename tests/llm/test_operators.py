@@ -71,6 +71,16 @@ def test_shingles_of_many_texts_take_little_memory():
     assert peak < 40_000_000
 
 
+def test_comparing_a_large_block_takes_little_memory():
+    sets = [np.arange(i, i + 2000, dtype=np.uint64) for i in range(0, 500_000, 1000)]
+    registers = np.tile(np.arange(near_duplicates.REGISTERS, dtype=np.uint16), (len(sets), 1)) + np.arange(len(sets), dtype=np.uint16)[:, None]
+    tracemalloc.start()
+    label = near_duplicates.linked_within(sets, registers, 80)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert label.tolist() == list(range(len(sets))) and peak < 4 * sum(s.nbytes for s in sets)
+
+
 def test_one_row_of_each_group_stays_with_repeated_and_missing_ids(spark):
     rows = [(1, sentence(1), "a"), (1, sentence(1), "a"), (1, sentence(2), "a"), (None, sentence(3), "b"), (None, sentence(3), "b"),
             (None, sentence(4), "c"), (5, sentence(4), "d"), (3, sentence(4), "e"), (7, sentence(5), "f")]
