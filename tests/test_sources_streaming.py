@@ -166,6 +166,16 @@ def test_headers_are_found_after_blank_lines(spark, tmp_path):
         assert sorted(map(tuple, rows)) == [("1", "2"), ("3", "4")]
 
 
+def test_a_record_is_parsed_once_whatever_its_width(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'x,y\r\n1,"a\rb"\r\r\n')
+    (tmp_path / "b.csv").write_bytes(b"z,y,x\n5,4,NA\n")
+    rows = CSV.read_raw_files(spark, str(tmp_path), multi_line=False).select("x", "y", "z")
+    assert sorted(rows.collect(), key=lambda r: r.y) == [(None, "4", "5"), ("1", "a\rb", None)]
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    # one parser for the headers and one for each width, without a function called for every record
+    assert plan.count("from_csv(") == 3 and "transform(" not in plan
+
+
 def test_column_types_follow_from_the_values(spark, tmp_path):
     (tmp_path / "a.csv").write_text('flag,whole,number,text,none,big\nTrue, 7 ,1.5,6-2,NA,1\nfalse,NA,-2,"say ""a, b""",,99999999999999999999\n')
     (tmp_path / "b.csv").write_text("whole,flag,number,text,none,big\n-3,TRUE,1e3,7,NaN,2\n")
