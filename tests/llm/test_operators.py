@@ -208,6 +208,35 @@ def test_moves_are_counted_over_the_whole_of_a_long_text():
     assert (first.sum(), moves.sum(), uses.sum()) == pytest.approx((2, 199 + 69, 270))
 
 
+def test_long_texts_are_read_in_stretches_with_the_same_result():
+    random_, states, size = np.random.default_rng(2), 3, 6
+    model = hidden_markov.Model(random_.dirichlet(np.ones(states)), random_.dirichlet(np.ones(states), states), np.ones(states), 7, size)
+    drawn, lengths = random_.dirichlet(np.ones(size), states).T, np.array([3 * hidden_markov.STRETCH + 5, 4, 2 * hidden_markov.STRETCH])
+    symbols = random_.integers(0, size, lengths.sum())
+    assert len(hidden_markov._Forward(model, drawn, symbols, lengths).places) == hidden_markov.STRETCH
+    first, moves, uses, total = hidden_markov.expected_counts(model, drawn, symbols, lengths)
+    expected, scores = [np.zeros(states), np.zeros((states, states)), np.zeros((size, states))], []
+    for text in np.split(symbols, np.cumsum(lengths)[:-1]):
+        ahead, scales = [model.first * drawn[text[0]]], []
+        for i, word in enumerate(text):
+            if i:
+                ahead.append(ahead[-1] @ model.moves * drawn[word])
+            scales.append(ahead[-1].sum())
+            ahead[-1] = ahead[-1] / scales[-1]
+        scores.append(np.log10(scales).sum())
+        back = np.ones(states)
+        for i in range(len(text) - 1, -1, -1):
+            expected[2][text[i]] += ahead[i] * back
+            if i:
+                onward = drawn[text[i]] * back / scales[i]
+                expected[1] += ahead[i - 1][:, None] * model.moves * onward
+                back = model.moves @ onward
+        expected[0] += ahead[0] * back
+    assert hidden_markov.forward_scores(model, drawn, symbols, lengths) == pytest.approx(scores) and total == pytest.approx(sum(scores))
+    for found, right in zip((first, moves, uses), expected):
+        assert found == pytest.approx(right)
+
+
 def test_language_model_does_not_depend_on_which_texts_are_stored_first(spark):
     rows = [(i, " ".join(f"{'ab'[i >= 320]}{random.Random(i * 99 + j).randrange(30)}" for j in range(20)), "") for i in range(400)]
     first, second = (hidden_markov.score_texts(spark.createDataFrame(r, DOCS).coalesce(1), "doc_id % 5 != 1").toPandas()
