@@ -394,7 +394,7 @@ def _fit(blocks: DataFrame, counted: DataFrame, bits: int) -> tuple[Model, DataF
             first, moves = cells[:STATES] + 0.1, cells[STATES:-1].reshape(STATES, STATES) + 0.1
             score += cells[-1] / tokens
             model = Model(first / first.sum(), moves / moves.sum(axis=1, keepdims=True), totals, tokens, types)
-        if score - last < LEAST_RISE:
+        if not score - last >= LEAST_RISE:  # also where the score is not a number
             break
         last = score
     return model, _words_of(stored)
